@@ -5,11 +5,11 @@ functions, so it stays inside whole-stage code generation and gives the
 same answer whether ``spark.sql.ansi.enabled`` is on or off.
 """
 
-from aerolith.functions.dates import flight_date_parts, utc_date, utc_micros_day
+from aerolith.functions.dates import parse_flight_date, utc_date
 from aerolith.functions.numbers import to_number
 from aerolith.functions.flags import on_time_flag
 from aerolith.functions import kpis
 
 __all__ = [
-    "flight_date_parts", "utc_date", "utc_micros_day", "to_number", "on_time_flag", "kpis",
+    "parse_flight_date", "utc_date", "to_number", "on_time_flag", "kpis",
 ]

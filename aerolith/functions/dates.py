@@ -12,58 +12,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Year, month, day, then optional hh, mm, ss and zone designator.
+# The whole accepted shape: yyyy-m-d, then optionally [ T]hh:mm:ss and a zone.
 FLIGHT_DATE_PATTERN = (
-    r"^(\d{4})-(\d{1,2})-(\d{1,2})"
-    r"(?:[ T](\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^\d{4}-\d{1,2}-\d{1,2}(?:[ T]\d{2}:\d{2}:\d{2}(?:Z|[+-]\d{2}:\d{2})?)?$"
 )
+# Text that already ends in a zone designator.
+ZONE_SUFFIX = r"(?:Z|[+-]\d{2}:\d{2})$"
+# Datetime pattern for the normalised text; the zone is always present.
+NORMALISED_FORMAT = "yyyy-M-d[ HH:mm:ss]XXX"
 
 
-def _part(text: Column, idx: int) -> Column:
-    # regexp_extract gives '' for a group that did not take part; the
-    # try_cast then yields NULL without failing under strict casting.
-    return F.regexp_extract(text, FLIGHT_DATE_PATTERN, idx).try_cast("int")
+def parse_flight_date(text: Column) -> Column:
+    """The flight's instant (TimestampType), NULL when the text is not a valid date.
 
-
-def flight_date_parts(text: Column) -> dict[str, Column]:
-    """Parse flight date text.
-
-    Returns two columns:
-    ``fl_ts``    - the instant (TimestampType), NULL when the text is not a date;
-    ``fl_utc``   - the same instant as a UTC wall clock (TimestampNTZType), from
-                   which calendar fields are read independently of the
-                   session time zone.
+    The text is checked against the accepted shape, 'T' becomes a space and
+    'Z' is appended when no zone is given, so parsing never depends on the
+    session time zone.  ``try_to_timestamp`` rejects impossible dates
+    instead of failing, whatever the session's casting mode.
     """
-    matched = text.rlike(FLIGHT_DATE_PATTERN)
-    y, m, d = _part(text, 1), _part(text, 2), _part(text, 3)
-    has_time = F.regexp_extract(text, FLIGHT_DATE_PATTERN, 4) != F.lit("")
-    hh = F.when(has_time, _part(text, 4)).otherwise(F.lit(0))
-    mi = F.when(has_time, _part(text, 5)).otherwise(F.lit(0))
-    ss = F.when(has_time, _part(text, 6)).otherwise(F.lit(0))
-    zone = F.regexp_extract(text, FLIGHT_DATE_PATTERN, 7)
-    zone_id = F.when((zone == F.lit("")) | (zone == F.lit("Z")), F.lit("UTC")).otherwise(zone)
-    # Offset in minutes east of UTC, 0 without a designator.
-    sign = F.when(F.substring(zone, 1, 1) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
-    off_min = F.when(
-        F.length(zone) == F.lit(6),
-        sign * (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")),
-    ).otherwise(F.lit(0))
-
-    local = F.try_make_timestamp_ntz(y, m, d, hh, mi, ss.cast("decimal(16,6)"))
-    instant = F.try_make_timestamp(y, m, d, hh, mi, ss.cast("decimal(16,6)"), zone_id)
-    utc = local - F.make_dt_interval(F.lit(0), F.lit(0), off_min, F.lit(0))
-    valid = matched & instant.isNotNull() & local.isNotNull()
-    return {
-        "fl_ts": F.when(valid, instant),
-        "fl_utc": F.when(valid, utc),
-    }
+    spaced = F.regexp_replace(text, "T", " ")
+    zoned = F.when(text.rlike(ZONE_SUFFIX), spaced).otherwise(F.concat(spaced, F.lit("Z")))
+    return F.when(text.rlike(FLIGHT_DATE_PATTERN), F.try_to_timestamp(zoned, F.lit(NORMALISED_FORMAT)))
 
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
-    return F.date_from_unix_date(utc_micros_day(ts))
-
-
-def utc_micros_day(ts: Column) -> Column:
-    """Days since 1970-01-01 of an instant, counted in UTC."""
-    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal or scientific number, or NaN, with optional surrounding white space.
-NUMBER_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN)\s*$"
+# Characters a decimal or scientific number may consist of, white space included.
+NUMBER_CHARS = "0123456789+-.eE \t\r\n"
 
 
 def to_number(text: Column) -> Column:
@@ -15,5 +15,13 @@ def to_number(text: Column) -> Column:
     '12', '12.0', '15.9', '-3', '0.25', '1e1' and ' 12' give their values and
     'NaN' gives NaN; anything else ('', 'NA', 'T', '--', error text) is NULL.
     Never fails, whatever the session's casting mode.
+
+    Text made only of digits, signs, points, exponent marks and white space
+    is handed to ``try_cast``, which yields NULL for malformed shapes such as
+    '--' or '1.2.3'; a character check is far cheaper than a regular
+    expression on every value of every measure.
     """
-    return F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double")
+    numeric_chars = F.translate(text, NUMBER_CHARS, "") == F.lit("")
+    is_nan = F.trim(text) == F.lit("NaN")
+    return (F.when(numeric_chars, text.try_cast("double"))
+            .when(is_nan, F.lit(float("nan"))))

@@ -1,7 +1,7 @@
 """From raw text rows to typed, flagged flights.
 
 ``prepare_flights`` adds typed columns next to the raw text: the parsed
-date (``fl_ts`` instant and ``fl_utc`` UTC wall clock), calendar ``year``
+date (``fl_ts`` instant and ``fl_day`` its UTC date), calendar ``year``
 and ``month``, each measure as a ``num_<measure>`` double column and the two
 on-time flags.  Spark resolves names case-insensitively, so typed columns
 carry their own names and never shadow the raw text.  Columns a query never reads are pruned by the optimizer,
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.functions.dates import flight_date_parts
+from aerolith.functions.dates import parse_flight_date, utc_date
 from aerolith.functions.flags import ON_TIME_MINUTES, on_time_flag
 from aerolith.functions.numbers import to_number
 from aerolith.schema import MEASURES
@@ -25,10 +25,10 @@ def numeric_name(raw: str) -> str:
 
 
 def parse_dates(raw: DataFrame) -> DataFrame:
-    parts = flight_date_parts(F.col("FL_DATE"))
-    return raw.withColumns(parts).withColumns(
-        {"year": F.year("fl_utc"), "month": F.month("fl_utc")}
-    )
+    """Add ``fl_ts`` (instant), ``fl_day`` (its UTC date), ``year`` and ``month``."""
+    with_ts = raw.withColumn("fl_ts", parse_flight_date(F.col("FL_DATE")))
+    with_day = with_ts.withColumn("fl_day", utc_date(F.col("fl_ts")))
+    return with_day.withColumns({"year": F.year("fl_day"), "month": F.month("fl_day")})
 
 
 def coerce_measures(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:

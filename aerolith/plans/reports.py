@@ -259,7 +259,7 @@ FROM {F_SQL} GROUP BY ALL
 
 
 def daily_departures_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fl = flights(spark, tables_dir).withColumn("flight_day", F.to_date("fl_utc"))
+    fl = flights(spark, tables_dir).withColumnRenamed("fl_day", "flight_day")
     return aggregate(fl, ["ORIGIN", "flight_day"], {
         "flights": F.count(F.lit(1)), "on_time_dep_pct": pct("on_time_dep")})
 
@@ -271,8 +271,8 @@ FROM {F_SQL} GROUP BY ALL
 
 
 def weekday_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fl = flights(spark, tables_dir).where(F.col("fl_utc").isNotNull())
-    fl = fl.withColumn("weekday", F.weekday(F.to_date("fl_utc")) + 1)
+    fl = flights(spark, tables_dir).where(F.col("fl_ts").isNotNull())
+    fl = fl.withColumn("weekday", F.weekday("fl_day") + 1)
     return aggregate(fl, ["OP_CARRIER", "weekday"], {
         "flights": F.count(F.lit(1)), "on_time_arr_pct": pct("on_time_arr"),
         "avg_arr_delay": mean("num_arr_delay")})
