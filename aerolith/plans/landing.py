@@ -142,16 +142,27 @@ WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
 # ---------------------------------------------------------------- row quality
 
 def raw_file_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per raw file: rows and the defects the gold build tolerates without a word."""
+    """Per raw file: rows and the defects the gold build tolerates without a word.
+
+    Rows are first grouped on their full content: identical lines collapse
+    into one row with a count (their defect flags are identical too), so the
+    per-file totals and the distinct-line count come from one further,
+    small aggregation.
+    """
     typed = _typed(spark, tables_dir)
     null_code = F.col("ORIGIN").isNull() | F.col("DEST").isNull() | F.col("OP_CARRIER").isNull()
-    whole_row = F.struct(*[F.col(c) for c in FLIGHT_ROW_COLUMNS])
-    per = typed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("fl_ts").isNull()).alias("bad_dates"),
-        F.count_if(null_code).alias("null_codes"),
-        F.count_if(unreadable_measure(typed)).alias("bad_numbers"),
-        F.count_distinct(whole_row).alias("_distinct"))
+    flagged = typed.select(*FLIGHT_ROW_COLUMNS,
+                           F.col("fl_ts").isNull().cast("int").alias("bad_date"),
+                           null_code.cast("int").alias("null_code"),
+                           unreadable_measure(typed).cast("int").alias("bad_number"))
+    lines = flagged.groupBy(*FLIGHT_ROW_COLUMNS, "bad_date", "null_code", "bad_number").agg(
+        F.count(F.lit(1)).alias("c"))
+    per = lines.groupBy("source_file").agg(
+        F.sum("c").alias("rows"),
+        F.sum(F.col("c") * F.col("bad_date")).alias("bad_dates"),
+        F.sum(F.col("c") * F.col("null_code")).alias("null_codes"),
+        F.sum(F.col("c") * F.col("bad_number")).alias("bad_numbers"),
+        F.count(F.lit(1)).alias("_distinct"))
     listing = read_table(spark, tables_dir, "raw_files").select(
         F.col("object_key").alias("source_file"), "landed_at")
     return per.join(bounded_broadcast(listing), "source_file", "left").select(

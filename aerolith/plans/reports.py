@@ -540,8 +540,10 @@ def taxi_out_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = ref.groupBy("ORIGIN", "year", "month").agg(
         F.avg(t).alias("group_mean"), F.stddev_samp(t).alias("group_sd")).where(
         F.col("group_sd").isNotNull())
-    # Statistics have one row per airport and month; a hub's flights stay
-    # where they are when the statistics are broadcast.
+    # Statistics have one row per airport and month.  They are materialised
+    # once (so the size check does not recompute them) and broadcast, so a
+    # hub's flights stay where they are instead of converging on one task.
+    stats = stats.checkpoint(eager=True)
     joined = ref.join(bounded_broadcast(stats), ["ORIGIN", "year", "month"])
     return joined.where(t > F.col("group_mean") + F.lit(3.0) * F.col("group_sd")).select(
         "source_file", "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "year", "month",
