@@ -62,7 +62,7 @@ LOOKUPS = {
     "carrier": ("OP_CARRIER", "carrier_full_name", "Airline Name"),
 }
 
-# File names of the lookup CSVs in the reference folder of the lake.
+# File names of the three lookup CSVs in the lake's lookup folder.
 LOOKUP_FILE_NAMES = {
     "origin": "ORIGIN .csv",
     "dest": "DEST Airport.csv",
