@@ -55,7 +55,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def weighted_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-                  rounds: int = 200, rel_tol: float = 1e-5) -> DataFrame:
+                  rounds: int = 200, rel_tol: float = 1e-4) -> DataFrame:
     """(id, rank): flight-weighted PageRank with uniform teleport and dangling mass.
 
     r(b) = (1 - d) / N + d x (sum over a of r(a) w(a, b) / W(a) + dangling / N),
