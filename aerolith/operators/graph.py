@@ -3,31 +3,45 @@
 The graph is built by aggregation: one edge per distinct (origin,
 destination) pair with its flight count, so its size follows the number of
 routes, not flights.  Each algorithm iterates joins and aggregations over
-that edge table; lineage is cut with ``checkpoint()`` into the shared
-checkpoint folder so long iterations neither grow the plan nor depend on
-lost executors' shuffle files.
+that edge table; the iterated state is checkpointed into the shared
+checkpoint folder (``cut_lineage``), so long iterations neither grow the plan
+nor depend on lost executors' shuffle files.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from aerolith.session import cut_lineage
+
+log = logging.getLogger(__name__)
+
 # Checkpoint the iterated state every this many rounds.
 CHECKPOINT_EVERY = 5
 
 
-def route_edges(raw: DataFrame) -> DataFrame:
-    """Directed weighted edges (src, dst, w): rows per (ORIGIN, DEST), both non-NULL, distinct."""
+def route_pairs(raw: DataFrame) -> DataFrame:
+    """Rows per (ORIGIN, DEST) as they appear, NULLs and same-airport rows included.
+
+    One partially aggregated pass over the flights; nodes and edges are both
+    derived from this small table, so the flights are read once.
+    """
+    return raw.groupBy("ORIGIN", "DEST").agg(F.count(F.lit(1)).alias("n"))
+
+
+def route_edges(pairs: DataFrame) -> DataFrame:
+    """Directed weighted edges (src, dst, w): both codes non-NULL and different."""
     ok = F.col("ORIGIN").isNotNull() & F.col("DEST").isNotNull() & (F.col("ORIGIN") != F.col("DEST"))
-    return (raw.where(ok).groupBy(F.col("ORIGIN").alias("src"), F.col("DEST").alias("dst"))
-            .agg(F.count(F.lit(1)).alias("w")))
+    return pairs.where(ok).select(F.col("ORIGIN").alias("src"), F.col("DEST").alias("dst"), F.col("n").alias("w"))
 
 
-def airports(raw: DataFrame) -> DataFrame:
+def airports(pairs: DataFrame) -> DataFrame:
     """Nodes: distinct non-NULL codes appearing as ORIGIN or DEST."""
-    ends = raw.select(F.explode(F.array("ORIGIN", "DEST")).alias("id"))
+    ends = pairs.select(F.explode(F.array("ORIGIN", "DEST")).alias("id"))
     return ends.where(F.col("id").isNotNull()).distinct()
 
 
@@ -39,13 +53,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     number is bounded by the network's diameter.
     """
     both = edges.select("src", "dst").unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    both = cut_lineage(both.distinct())
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label")
         best = labels.unionAll(offers).groupBy("id").agg(F.min("label").alias("label"))
-        best = best.checkpoint(eager=True)
+        best = cut_lineage(best)
         changed = best.join(labels.withColumnRenamed("label", "old"), "id").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = best
@@ -69,30 +83,36 @@ def weighted_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = float(nodes.count())
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_total"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_total")).alias("p"))
-    trans = trans.checkpoint(eager=True)
-    ids = nodes.select("id").checkpoint(eager=True)
+    trans = cut_lineage(trans)
+    ids = cut_lineage(nodes.select("id"))
     ranks = ids.select("id", F.lit(1.0 / n).alias("r"))
     everything = Window.partitionBy()
+    zero = ids.select("id", F.lit(0.0).alias("x"))
+    done = 0
     for i in range(1, rounds + 1):
-        flow = trans.join(ranks.select(F.col("id").alias("src"), "r"), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.sum(F.col("r") * F.col("p")).alias("inflow"))
-        u = ids.join(flow, "id", "left").select("id", (F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("u"))
+        # Every node receives at least a zero contribution, so one aggregation
+        # yields the inflow of all nodes without a join back onto the node list.
+        flow = trans.join(ranks.select(F.col("id").alias("src"), "r"), "src").select(
+            F.col("dst").alias("id"), (F.col("r") * F.col("p")).alias("x"))
+        u = flow.unionAll(zero).groupBy("id").agg((F.lit(damping) * F.sum("x")).alias("u"))
         new = u.select("id", (F.col("u") + (F.lit(1.0) - F.sum("u").over(everything)) / F.lit(n)).alias("r"))
         if i % CHECKPOINT_EVERY == 0 or i == rounds:
-            new = new.checkpoint(eager=True)
+            new = cut_lineage(new)
             moved = new.join(ranks.select("id", F.col("r").alias("old")), "id").select(
                 F.max(F.abs(F.col("r") - F.col("old")) / F.col("r"))).first()[0]
             ranks = new
+            done = i
             if moved is not None and moved < rel_tol:
                 break
         else:
             ranks = new
+    log.info("weighted rank stopped after %d rounds", done)
     return ranks.select("id", F.col("r").alias("rank"))
 
 
 def hops_from(source: str, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(id, hops): fewest directed edges from ``source`` to every reachable node."""
-    pairs = edges.select("src", "dst").distinct().checkpoint(eager=True)
+    pairs = cut_lineage(edges.select("src", "dst").distinct())
     spark = edges.sparkSession
     reached = spark.createDataFrame([(source, 0)], "id string, hops int")
     frontier = reached
@@ -100,9 +120,10 @@ def hops_from(source: str, edges: DataFrame, max_rounds: int = 1000) -> DataFram
         nxt = (frontier.select(F.col("id").alias("src")).join(pairs, "src")
                .select(F.col("dst").alias("id")).distinct()
                .join(reached, "id", "left_anti")
-               .withColumn("hops", F.lit(step))).checkpoint(eager=True)
+               .withColumn("hops", F.lit(step)))
+        nxt = cut_lineage(nxt)
         if nxt.limit(1).count() == 0:
             break
-        reached = reached.unionAll(nxt).checkpoint(eager=True)
+        reached = cut_lineage(reached.unionAll(nxt))
         frontier = nxt
     return reached

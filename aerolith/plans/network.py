@@ -6,35 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aerolith.operators.graph import airports, connected_components, hops_from, route_edges, weighted_rank
+from aerolith.operators.graph import (
+    airports, connected_components, hops_from, route_edges, route_pairs, weighted_rank,
+)
+from aerolith.session import cut_lineage
 from aerolith.sources.tables import read_flight_rows
 
 
+def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Route pairs with their flight counts, materialised once for the iterations."""
+    return cut_lineage(route_pairs(read_flight_rows(spark, tables_dir)))
+
+
 def airport_network_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each airport's connected part of the undirected route network and its size."""
-    raw = read_flight_rows(spark, tables_dir)
-    comp = connected_components(airports(raw), route_edges(raw))
+    pairs = _pairs(spark, tables_dir)
+    comp = connected_components(airports(pairs), route_edges(pairs))
     sized = comp.withColumn("component_size", F.count(F.lit(1)).over(Window.partitionBy("component")))
     return sized.select(F.col("id").alias("airport"), "component", sized["component_size"].cast("bigint"))
 
 
 def airport_hub_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flight-weighted random-walk importance of each airport."""
-    raw = read_flight_rows(spark, tables_dir)
-    return weighted_rank(airports(raw), route_edges(raw)).select(F.col("id").alias("airport"), "rank")
+    pairs = _pairs(spark, tables_dir)
+    return weighted_rank(airports(pairs), route_edges(pairs)).select(F.col("id").alias("airport"), "rank")
 
 
-def busiest_origin(raw: DataFrame) -> str:
+def busiest_origin(pairs: DataFrame) -> str:
     """The non-NULL origin with most rows, ties to the smallest code (one value)."""
-    counts = raw.where(F.col("ORIGIN").isNotNull()).groupBy("ORIGIN").agg(F.count(F.lit(1)).alias("n"))
+    counts = pairs.where(F.col("ORIGIN").isNotNull()).groupBy("ORIGIN").agg(F.sum("n").alias("n"))
     return counts.select(F.min(F.struct(-F.col("n"), F.col("ORIGIN"))).getField("ORIGIN")).first()[0]
 
 
 def hops_from_hub_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fewest route legs from the busiest origin to every reachable airport."""
-    raw = read_flight_rows(spark, tables_dir)
-    hub = busiest_origin(raw)
-    edges = route_edges(raw)
+    pairs = _pairs(spark, tables_dir)
+    hub = busiest_origin(pairs)
+    edges = route_edges(pairs)
     return hops_from(hub, edges).select(F.col("id").alias("airport"), F.col("hops").cast("int"))
 
 

@@ -6,6 +6,7 @@ import logging
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +52,30 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
         return F.broadcast(df)
     log.info("join side has more than %d rows; not broadcasting", max_rows)
     return df
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but computes the plan a
+    single time (a reliable checkpoint of an unpersisted Dataset computes it
+    twice), and the copy survives the loss of any executor.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that computes ``df`` only once.
+
+    A reliable checkpoint of an unpersisted Dataset runs its plan twice (once
+    to count, once to write the checkpoint files); persisting first lets the
+    write reuse the computed blocks, which are released once the checkpoint
+    files exist.  Suited to the small state of iterative algorithms.
+    """
+    checkpoint_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut
