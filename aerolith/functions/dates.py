@@ -22,19 +22,57 @@ ZONE_SUFFIX = r"(?:Z|[+-]\d{2}:\d{2})$"
 NORMALISED_FORMAT = "yyyy-M-d[ HH:mm:ss]XXX"
 
 
-def parse_flight_date(text: Column) -> Column:
-    """The flight's instant (TimestampType), NULL when the text is not a valid date.
+def plain_date(text: Column) -> tuple[Column, Column]:
+    """Fast path for the common 'yyyy-MM-dd': (shape test, DATE or NULL).
 
-    The text is checked against the accepted shape, 'T' becomes a space and
-    'Z' is appended when no zone is given, so parsing never depends on the
-    session time zone.  ``try_to_timestamp`` rejects impossible dates
-    instead of failing, whatever the session's casting mode.
+    The date is assembled from its fields with plain arithmetic (the day is
+    checked against the month's last day), with no regular expression,
+    formatter or time-zone lookup per row.  Impossible dates give NULL.
     """
+    shape = ((F.length(text) == F.lit(10)) & (F.substring(text, 5, 1) == F.lit("-"))
+             & (F.substring(text, 8, 1) == F.lit("-"))
+             & (F.translate(text, "0123456789", "") == F.lit("--")))
+
+    def field(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).try_cast("int")
+
+    y, m, d = field(1, 4), field(6, 2), field(9, 2)
+    first = F.when(m.between(1, 12), F.make_date(y, m, F.lit(1)))
+    valid = d.between(F.lit(1), F.dayofmonth(F.last_day(first)))
+    return shape, F.when(valid, F.date_add(first, d - 1))
+
+
+def general_instant(text: Column) -> Column:
+    """Any accepted shape, parsed with an explicit zone ('Z' added when absent)."""
     spaced = F.regexp_replace(text, "T", " ")
     zoned = F.when(text.rlike(ZONE_SUFFIX), spaced).otherwise(F.concat(spaced, F.lit("Z")))
     return F.when(text.rlike(FLIGHT_DATE_PATTERN), F.try_to_timestamp(zoned, F.lit(NORMALISED_FORMAT)))
 
 
+def midnight_utc(day: Column) -> Column:
+    """The instant at 00:00 UTC of a DATE, by epoch arithmetic."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86_400))
+
+
+def parse_flight_date(text: Column) -> Column:
+    """The flight's instant (TimestampType), NULL when the text is not a valid date.
+
+    Plain 'yyyy-MM-dd' text takes a fast path.  Other text is checked against
+    the accepted shape, 'T' becomes a space and 'Z' is appended when no zone
+    is given, so parsing never depends on the session time zone.
+    ``try_to_timestamp`` rejects impossible dates instead of failing,
+    whatever the session's casting mode.
+    """
+    plain, day = plain_date(text)
+    return F.when(plain, midnight_utc(day)).otherwise(general_instant(text))
+
+
+def flight_day(text: Column) -> Column:
+    """The flight's UTC calendar date, NULL when the text is not a valid date."""
+    plain, day = plain_date(text)
+    return F.when(plain, day).otherwise(utc_date(general_instant(text)))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of an instant, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

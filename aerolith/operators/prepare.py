@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.functions.dates import parse_flight_date, utc_date
+from aerolith.functions.dates import flight_day, parse_flight_date
 from aerolith.functions.flags import ON_TIME_MINUTES, on_time_flag
 from aerolith.functions.numbers import to_number
 from aerolith.schema import MEASURES
@@ -25,9 +25,13 @@ def numeric_name(raw: str) -> str:
 
 
 def parse_dates(raw: DataFrame) -> DataFrame:
-    """Add ``fl_ts`` (instant), ``fl_day`` (its UTC date), ``year`` and ``month``."""
-    with_ts = raw.withColumn("fl_ts", parse_flight_date(F.col("FL_DATE")))
-    with_day = with_ts.withColumn("fl_day", utc_date(F.col("fl_ts")))
+    """Add ``fl_ts`` (instant), ``fl_day`` (its UTC date), ``year`` and ``month``.
+
+    ``fl_day`` does not go through ``fl_ts``: queries that need only the
+    calendar fields (the gold build) never compute the instant.
+    """
+    text = F.col("FL_DATE")
+    with_day = raw.withColumns({"fl_ts": parse_flight_date(text), "fl_day": flight_day(text)})
     return with_day.withColumns({"year": F.year("fl_day"), "month": F.month("fl_day")})
 
 
