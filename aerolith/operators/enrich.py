@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.schema import LOOKUPS
-from aerolith.session import bounded_broadcast
+from aerolith.session import bounded_broadcast, bounded_broadcast_all
 
 
 def project_lookup(lookup: DataFrame, which: str, code_col: str = "code", name_col: str = "name") -> DataFrame:
@@ -26,29 +26,37 @@ def _normalise(c: Column) -> Column:
     return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def attach_name(groups: DataFrame, lookup: DataFrame, which: str, normalise: bool = False) -> DataFrame:
+def attach_name(groups: DataFrame, lookup: DataFrame, which: str, normalise: bool = False,
+                checked: bool = False) -> DataFrame:
     """Left-join one lookup's name onto ``groups`` by its key column.
 
     With ``normalise`` the codes of both sides are compared after trimming
     white space and upper-casing, and the lookup is first reduced to distinct
-    (code, name) pairs; the group's key keeps its exact text.
+    (code, name) pairs; the group's key keeps its exact text.  ``checked``
+    means the caller has already size-checked (and marked) the lookup.
     """
     key, name_out, _ = LOOKUPS[which]
     side = project_lookup(lookup, which)
     if not normalise:
-        return groups.join(bounded_broadcast(side), on=key, how="left")
+        return groups.join(side if checked else bounded_broadcast(side), on=key, how="left")
     side = side.select(_normalise(F.col(key)).alias("_code"), F.col(name_out)).where(
         F.col("_code").isNotNull()
     ).distinct()
     joined = groups.join(
-        bounded_broadcast(side), on=_normalise(groups[key]) == F.col("_code"), how="left"
+        side if checked else bounded_broadcast(side), on=_normalise(groups[key]) == F.col("_code"), how="left"
     )
     return joined.drop("_code")
 
 
 def attach_names(groups: DataFrame, lookups: dict[str, DataFrame], normalise: bool = False) -> DataFrame:
     """Origin, then destination, then carrier names, as in the gold build."""
+    if normalise:
+        out = groups
+        for which in ("origin", "dest", "carrier"):
+            out = attach_name(out, lookups[which], which, normalise=True)
+        return out
+    small = bounded_broadcast_all({w: lookups[w] for w in ("origin", "dest", "carrier")})
     out = groups
     for which in ("origin", "dest", "carrier"):
-        out = attach_name(out, lookups[which], which, normalise)
+        out = attach_name(out, small[which], which, checked=True)
     return out

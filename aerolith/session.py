@@ -79,3 +79,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     cut = kept.checkpoint(eager=True)
     kept.unpersist()
     return cut
+
+
+def bounded_broadcast_all(frames: dict[str, DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
+    """``bounded_broadcast`` for several small sides, checked together in one job."""
+    tagged = [df.select(F.lit(name).alias("_side")).limit(max_rows + 1) for name, df in frames.items()]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionAll(t)
+    sizes = {r["_side"]: r["n"] for r in union.groupBy("_side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = {}
+    for name, df in frames.items():
+        if sizes.get(name, 0) <= max_rows:
+            out[name] = F.broadcast(df)
+        else:
+            log.info("join side %s has more than %d rows; not broadcasting", name, max_rows)
+            out[name] = df
+    return out

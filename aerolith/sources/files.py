@@ -35,19 +35,25 @@ def _text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_csv_layout(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
+def read_csv_layout(spark: SparkSession, paths: list[str], columns: list[str], multi_line: bool = True) -> DataFrame:
     """Read files sharing one header; a file whose header differs fails the read."""
-    return (spark.read.options(**CSV_OPTIONS).schema(_text_schema(columns)).csv(paths)
+    options = {**CSV_OPTIONS, "multiLine": str(multi_line).lower()}
+    return (spark.read.options(**options).schema(_text_schema(columns)).csv(paths)
             .withColumn("_path", F.col("_metadata.file_path")))
 
 
-def read_raw_csv(spark: SparkSession, root: str, listing: DataFrame, columns: list[str]) -> DataFrame:
+def read_raw_csv(spark: SparkSession, root: str, listing: DataFrame, columns: list[str],
+                 multi_line: bool = True) -> DataFrame:
     """Every raw file under ``root`` as text fields bound by header name.
 
     ``listing`` has one row per file: ``object_key`` (path relative to
     ``root``) and ``header_line``.  Only the distinct layouts and their file
     names reach the driver; rows never do.  The result has ``source_file``
     (the key) and ``columns``; a column absent from a file's header is NULL.
+
+    ``multi_line`` (the default) parses quoted fields spanning line breaks,
+    which makes every file one task.  Landing zones whose files never quote
+    a line break can pass ``False`` so that Spark splits large files.
     """
     base = root.rstrip("/")
     by_layout: dict[str, list[str]] = defaultdict(list)
@@ -56,7 +62,7 @@ def read_raw_csv(spark: SparkSession, root: str, listing: DataFrame, columns: li
     parts = []
     for header, keys in by_layout.items():
         layout = header.split(",")
-        frame = read_csv_layout(spark, [f"{base}/{k}" for k in keys], layout)
+        frame = read_csv_layout(spark, [f"{base}/{k}" for k in keys], layout, multi_line)
         for c in columns:
             if c not in layout:
                 frame = frame.withColumn(c, F.lit(None).cast("string"))
