@@ -85,7 +85,12 @@ def weighted_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_total")).alias("p"))
     trans = cut_lineage(trans)
     ids = cut_lineage(nodes.select("id"))
-    ranks = ids.select("id", F.lit(1.0 / n).alias("r"))
+    # Warm start from each airport's share of arriving flights, which is
+    # close to the stationary rank on traffic networks and sums to 1.
+    arriving = edges.groupBy(F.col("dst").alias("id")).agg(F.sum("w").alias("a"))
+    share = arriving.select("id", (F.col("a") / F.sum("a").over(Window.partitionBy())).alias("s"))
+    ranks = cut_lineage(ids.join(share, "id", "left").select(
+        "id", (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("r")))
     everything = Window.partitionBy()
     zero = ids.select("id", F.lit(0.0).alias("x"))
     done = 0
