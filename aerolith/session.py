@@ -21,8 +21,9 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run or a test) is a private
-    folder created and set, so that lineage cutting still works.
+    Only a local-mode session that names none (a test, a laptop) gets a
+    private folder; a cluster session without one is refused, since a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -30,8 +31,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="aerolith-ckpt-")
-        log.warning("spark.checkpoint.dir is unset; using %s for this session", configured)
+        log.warning("spark.checkpoint.dir is unset; using %s for this local session", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
