@@ -10,7 +10,7 @@ so the cost of parsing is paid only for what is used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.functions.dates import flight_day, parse_flight_date
@@ -24,14 +24,40 @@ def numeric_name(raw: str) -> str:
     return "num_" + raw.lower()
 
 
+# Largest number of distinct date texts parsed once and broadcast as a
+# lookup; flight dates span a few thousand days in a handful of spellings.
+DATE_TEXT_LIMIT = 200_000
+
+
+def date_columns(text: Column) -> dict[str, Column]:
+    return {"fl_ts": parse_flight_date(text), "fl_day": flight_day(text)}
+
+
+def date_dimension(raw: DataFrame) -> DataFrame:
+    """One row per distinct date text: fl_ts, fl_day, year and month."""
+    texts = raw.select("FL_DATE").where(F.col("FL_DATE").isNotNull()).distinct()
+    typed = texts.withColumns(date_columns(F.col("FL_DATE")))
+    return typed.withColumns({"year": F.year("fl_day"), "month": F.month("fl_day")})
+
+
 def parse_dates(raw: DataFrame) -> DataFrame:
     """Add ``fl_ts`` (instant), ``fl_day`` (its UTC date), ``year`` and ``month``.
 
-    ``fl_day`` does not go through ``fl_ts``: queries that need only the
-    calendar fields (the gold build) never compute the instant.
+    Date texts repeat heavily, so each distinct text is parsed once: the
+    distinct texts (a partially aggregated pass over one column) form a
+    small dimension that is size-checked and broadcast back onto the rows
+    by exact text.  Per row this costs one hash lookup, and filters on the
+    calendar fields are evaluated against the dimension, not re-parsed per
+    flight.  Streams, and inputs with unexpectedly many date texts, parse
+    every row inline instead.
     """
+    if not raw.isStreaming:
+        dim = date_dimension(raw)
+        if dim.limit(DATE_TEXT_LIMIT + 1).count() <= DATE_TEXT_LIMIT:
+            return raw.join(F.broadcast(dim), on="FL_DATE", how="left").select(
+                *raw.columns, "fl_ts", "fl_day", "year", "month")
     text = F.col("FL_DATE")
-    with_day = raw.withColumns({"fl_ts": parse_flight_date(text), "fl_day": flight_day(text)})
+    with_day = raw.withColumns(date_columns(text))
     return with_day.withColumns({"year": F.year("fl_day"), "month": F.month("fl_day")})
 
 

@@ -31,8 +31,12 @@ def test_gold_plan_shape(spark):
         formatted = _plan(df, "formatted")
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, plan
-    assert plan.count("BroadcastHashJoin") == 3, plan
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    # Flight rows cross the network once, keyed by the group; the only other
+    # exchange de-duplicates date texts for the parsed-date dimension.
+    assert sorted(exchanges) == ["FL_DATE", "year"], plan
+    # Three name lookups and the date dimension are broadcast.
+    assert plan.count("BroadcastHashJoin") == 4, plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     read = re.search(r"flight_rows.parquet\]?\n(?:.*\n)*?ReadSchema: struct<(.*)>\n", formatted)
     columns = {c.split(":")[0].strip() for c in read.group(1).split(",")}
