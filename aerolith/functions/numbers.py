@@ -22,6 +22,6 @@ def to_number(text: Column) -> Column:
     expression on every value of every measure.
     """
     numeric_chars = F.translate(text, NUMBER_CHARS, "") == F.lit("")
-    is_nan = F.trim(text) == F.lit("NaN")
+    is_nan = F.btrim(text, F.lit(" \t\r\n")) == F.lit("NaN")
     return (F.when(numeric_chars, text.try_cast("double"))
             .when(is_nan, F.lit(float("nan"))))

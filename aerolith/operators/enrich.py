@@ -23,7 +23,7 @@ def project_lookup(lookup: DataFrame, which: str, code_col: str = "code", name_c
 
 
 def _normalise(c: Column) -> Column:
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(c, F.lit(" \t\n\r\f\u000b")))
 
 
 def attach_name(groups: DataFrame, lookup: DataFrame, which: str, normalise: bool = False,

@@ -10,14 +10,16 @@ from aerolith.schema import MEASURES
 
 # Weather markers that are not numbers but are expected: not available, trace.
 KNOWN_MARKERS = ["NA", "T"]
+# White space removed around a value before it is judged.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def trimmed(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def nonblank(c: Column) -> Column:
-    return c.isNotNull() & (trimmed(c) != F.lit(""))
+    return c.isNotNull() & (F.translate(c, WHITE_SPACE, "") != F.lit(""))
 
 
 def any_of(conds: list[Column]) -> Column:

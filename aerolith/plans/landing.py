@@ -22,7 +22,7 @@ from aerolith.operators.prepare import coerce_measures, parse_dates
 from aerolith.operators.quality import rejection_reason, unreadable_measure
 from aerolith.plans.sql_base import NUMBER_REGEX, PREPARED_FLIGHTS_SQL
 from aerolith.schema import FLIGHT_ROW_COLUMNS, LOOKUPS, MEASURES, USED_COLUMNS
-from aerolith.session import bounded_broadcast, work_dir
+from aerolith.session import bounded_broadcast, cut_lineage, work_dir
 from aerolith.sources.tables import read_flight_rows, read_lookups, read_table
 
 F_SQL = f"({PREPARED_FLIGHTS_SQL})"
@@ -238,17 +238,26 @@ SELECT * FROM (
 
 
 def repeated_flight_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flight identities found on more than one raw row."""
+    """Flight identities found on more than one raw row.
+
+    Identities are counted first, a light aggregation over four columns;
+    only the rows of identities seen twice or more (a small share) go on to
+    the exact distinct counts of files and content variants.
+    """
     typed = parse_dates(read_flight_rows(spark, tables_dir))
     ident = ["fl_ts", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN"]
     cond = F.lit(True)
     for c in ident:
         cond = cond & F.col(c).isNotNull()
+    keyed = typed.where(cond)
+    repeated = cut_lineage(keyed.groupBy(*ident).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+                           .select(*ident))
+    rows = keyed.join(bounded_broadcast(repeated), ident, "left_semi")
     content = F.struct(*[F.col(c) for c in FLIGHT_ROW_COLUMNS if c != "source_file"])
-    out = typed.where(cond).groupBy(*ident).agg(
+    out = rows.groupBy(*ident).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files"),
         F.count_distinct(content).alias("variants"))
-    return out.where(F.col("rows") >= 2).withColumnRenamed("fl_ts", "fl_date")
+    return out.withColumnRenamed("fl_ts", "fl_date")
 
 
 REPEATED_FLIGHT_KEYS_SQL = f"""
