@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from aerolith.operators.aggregate import mean, pct
 from aerolith.operators.prepare import prepare_flights
+from aerolith.session import materialize
 from aerolith.sources.tables import read_flight_rows
 
 # Share of usable flights (by date) used for training; the rest is scored.
@@ -81,8 +82,13 @@ def predict_on_time_arrival_job(spark: SparkSession, tables_dir: str) -> DataFra
     fl = prepare_flights(read_flight_rows(spark, tables_dir))
     a = F.col("num_arr_delay")
     usable = fl.where(F.col("fl_ts").isNotNull() & a.isNotNull() & ~F.isnan(a))
-    cutoff = date_cutoff(usable)
-    data = _features(usable).withColumn("label", F.col("on_time_arr").cast("double"))
+    # Features are derived once and kept in the shared folder: the cutoff,
+    # the indexers and every training iteration read this copy, not the raw text.
+    keep = ["source_file", "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "DEST", "fl_ts", "on_time_arr"]
+    featured = _features(usable).withColumn("label", F.col("on_time_arr").cast("double"))
+    data = materialize(featured.select(*keep, "label", *[c for c in featured.columns
+                                                         if c.startswith(("f_", "m_", "k_"))]), "arrival-features")
+    cutoff = date_cutoff(data)
     model = _pipeline().fit(data.where(F.col("fl_ts") < F.lit(cutoff)))
     scored = model.transform(data.where(F.col("fl_ts") >= F.lit(cutoff)))
     return scored.select(
