@@ -93,3 +93,35 @@ def test_failed_refresh_leaves_gold_unchanged(spark):
         spark.conf.unset("spark.sql.ansi.enabled")
     assert spark.read.parquet(os.path.join(root, "airline")).count() == 1
     assert spark.table("refresh_db.customers").count() == 1
+
+
+def test_month_refresh_equals_full_build_and_is_idempotent(spark):
+    from aerolith.plans.gold import add_scores, build_customers
+    from aerolith.plans.publish import replace_months
+    from aerolith.schema import AIRLINE_COLUMNS
+    from tests.compare import _norm
+
+    cols = ("source_file string, FL_DATE string, ORIGIN string, DEST string, OP_CARRIER string, DEP_DELAY string, "
+            "ARR_DELAY string, TAXI_OUT string, TAXI_IN string, AIR_TIME string, O_PRCP string, O_WSPD string, "
+            "D_PRCP string, D_WSPD string")
+    old = [("a", "2019-01-03", "AAA", "BBB", "C1", "5", "5", "9", "4", "60", "0", "1", "0", "1"),
+           ("a", "2019-02-03", "AAA", "BBB", "C1", "25", "30", "9", "4", "60", "0", "1", "0", "1")]
+    new = [("b", "2019-01-20", "AAA", "BBB", "C1", "50", "70", "9", "4", "60", "0", "1", "0", "1"),
+           ("b", "bad date", "AAA", "BBB", "C1", "1", "1", "9", "4", "60", "0", "1", "0", "1")]
+    raw_old, raw_new = spark.createDataFrame(old, cols), spark.createDataFrame(new, cols)
+    raw_all = raw_old.unionByName(raw_new)
+    lk = {k: spark.createDataFrame([("AAA", "x"), ("C1", "y")], "code string, name string")
+          for k in ("origin", "dest", "carrier")}
+    root = tempfile.mkdtemp()
+    refresh_gold(spark, raw_old, lk, root, "month_db", os.path.join(root, "db"))
+    feb_before = spark.read.parquet(os.path.join(root, "customers")).where("month = 2").collect()
+
+    def rows(df):
+        return sorted((tuple(_norm(v, 12) for v in r) for r in df.select(*AIRLINE_COLUMNS).collect()), key=repr)
+
+    # Returned frames read the gold folder lazily, so collect before the next run replaces it.
+    after = rows(replace_months(spark, raw_all, raw_new, lk, root, "month_db", os.path.join(root, "db")))
+    assert after == rows(add_scores(build_customers(raw_all, lk)))
+    assert spark.read.parquet(os.path.join(root, "customers")).where("month = 2").collect() == feb_before
+    again = replace_months(spark, raw_all, raw_new.limit(0), lk, root, "month_db", os.path.join(root, "db"))
+    assert rows(again) == after
