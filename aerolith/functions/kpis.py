@@ -20,26 +20,32 @@ HEALTH_BASE = 100
 
 
 def z(c: Column) -> Column:
+    """x, or 0 when x is NULL."""
     return F.coalesce(c, F.lit(0.0))
 
 
 def journey_friction(dep: Column, arr: Column, taxi_out: Column, taxi_in: Column) -> Column:
+    """Sum of mean departure delay, arrival delay, taxi-out and taxi-in; can be negative."""
     return z(dep) + z(arr) + z(taxi_out) + z(taxi_in)
 
 
 def airport_bottleneck(taxi_out: Column, taxi_in: Column, air_time: Column) -> Column:
+    """Mean taxi minutes over mean air time (1 when missing); NULL when the air time is 0."""
     return F.try_divide(z(taxi_out) + z(taxi_in), F.coalesce(air_time, F.lit(1.0)))
 
 
 def airline_reliability(on_time_arr_pct: Column, on_time_dep_pct: Column) -> Column:
+    """Arrival and departure punctuality weighted 60 to 40; between 0 and 100."""
     return on_time_arr_pct * F.lit(ARRIVAL_WEIGHT) + on_time_dep_pct * F.lit(DEPARTURE_WEIGHT)
 
 
 def weather_disruption(o_prcp: Column, o_wspd: Column, d_prcp: Column, d_wspd: Column) -> Column:
+    """Sum of mean precipitation and wind at origin and destination; units not normalised."""
     return z(o_prcp) + z(o_wspd) + z(d_prcp) + z(d_wspd)
 
 
 def operational_health(friction: Column, bottleneck: Column, reliability: Column, weather: Column) -> Column:
+    """100 - friction - 10 x bottleneck - 2 x weather + reliability; not clamped."""
     return (
         F.lit(float(HEALTH_BASE))
         - friction

@@ -30,6 +30,7 @@ DATE_TEXT_LIMIT = 200_000
 
 
 def date_columns(text: Column) -> dict[str, Column]:
+    """The parsed instant and UTC date of a date text column."""
     return {"fl_ts": parse_flight_date(text), "fl_day": flight_day(text)}
 
 
@@ -68,6 +69,7 @@ def coerce_measures(raw: DataFrame, columns: list[str] | None = None) -> DataFra
 
 
 def add_on_time_flags(df: DataFrame, threshold: int = ON_TIME_MINUTES, truncate: bool = True) -> DataFrame:
+    """Add 0/1 departure and arrival on-time flags from the numeric delays."""
     return df.withColumns({
         "on_time_dep": on_time_flag(F.col("num_dep_delay"), threshold, truncate),
         "on_time_arr": on_time_flag(F.col("num_arr_delay"), threshold, truncate),

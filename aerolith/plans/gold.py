@@ -56,6 +56,7 @@ def add_scores(customers: DataFrame) -> DataFrame:
 
 def build_airline(raw: DataFrame, lookups: dict[str, DataFrame], threshold: int = ON_TIME_MINUTES,
                   truncate: bool = True) -> DataFrame:
+    """airline gold straight from raw rows and lookups."""
     return add_scores(build_customers(raw, lookups, threshold, truncate))
 
 
@@ -117,22 +118,27 @@ def _groups_with(spark: SparkSession, tables_dir: str, names: list[str]) -> Data
 
 
 def agg_flight_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights per (year, month, ORIGIN, DEST, OP_CARRIER); NULL dates and codes form their own groups."""
     return _groups_with(spark, tables_dir, ["total_flights"])
 
 
 def agg_mean_delays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean signed departure and arrival delay per monthly route-carrier group."""
     return _groups_with(spark, tables_dir, ["avg_dep_delay", "avg_arr_delay"])
 
 
 def agg_mean_phase_times_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean taxi-out, taxi-in and air time per monthly route-carrier group."""
     return _groups_with(spark, tables_dir, ["avg_taxi_out", "avg_taxi_in", "avg_air_time"])
 
 
 def agg_on_time_pct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all the group's flights that departed and that arrived on time, 0 to 100."""
     return _groups_with(spark, tables_dir, ["on_time_dep_pct", "on_time_arr_pct"])
 
 
 def agg_mean_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight-weighted mean precipitation and wind at both ends per monthly group."""
     return _groups_with(spark, tables_dir, ["avg_o_prcp", "avg_o_wspd", "avg_d_prcp", "avg_d_wspd"])
 
 
@@ -144,14 +150,17 @@ def _join_one(spark: SparkSession, tables_dir: str, which: str) -> DataFrame:
 
 
 def join_origin_airport_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight counts per group with the origin airport name attached (exact codes, fan-out kept)."""
     return _join_one(spark, tables_dir, "origin")
 
 
 def join_dest_airport_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight counts per group with the destination airport name from its own lookup."""
     return _join_one(spark, tables_dir, "dest")
 
 
 def join_carrier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight counts per group with the carrier's full name attached."""
     return _join_one(spark, tables_dir, "carrier")
 
 
@@ -161,22 +170,27 @@ def _kpi(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def kpi_journey_friction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journey friction per group: the four mean delay and taxi minutes, missing means as 0."""
     return _kpi(spark, tables_dir, "journey_friction_index")
 
 
 def kpi_airport_bottleneck_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport bottleneck per group: mean taxi minutes over mean air time (NULL for zero air time)."""
     return _kpi(spark, tables_dir, "airport_bottleneck_score")
 
 
 def kpi_airline_reliability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline reliability per group: arrival and departure punctuality weighted 60 to 40."""
     return _kpi(spark, tables_dir, "airline_reliability_score")
 
 
 def kpi_weather_disruption_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather disruption per group: mean precipitation plus wind at both ends."""
     return _kpi(spark, tables_dir, "weather_disruption_index")
 
 
 def kpi_operational_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Operational health per group from the four other scores; unbounded, NULL with the bottleneck."""
     return _kpi(spark, tables_dir, "operational_health_score")
 
 
@@ -186,19 +200,23 @@ def parse_flight_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def derive_year_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw row's date text with the UTC calendar year and month of its parsed date."""
     return parse_dates(_raw(spark, tables_dir)).select("FL_DATE", "year", "month")
 
 
 def coerce_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine raw measures of each row read as numbers (junk becomes NULL, NaN stays NaN)."""
     typed = coerce_measures(_raw(spark, tables_dir), MEASURES)
     return typed.select("source_file", *[F.col(numeric_name(c)).alias(c) for c in MEASURES])
 
 
 def flag_on_time_departure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's departure delay text and its on-time flag (whole minutes at most 15)."""
     return prepare_flights(_raw(spark, tables_dir)).select("DEP_DELAY", "on_time_dep")
 
 
 def flag_on_time_arrival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each row's arrival delay text and its on-time flag (whole minutes at most 15)."""
     return prepare_flights(_raw(spark, tables_dir)).select("ARR_DELAY", "on_time_arr")
 
 

@@ -28,6 +28,7 @@ PCT_ARR = "CAST(100 AS DOUBLE) * sum(on_time_arr) / count(*)"
 
 
 def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, flagged raw flight rows of the landing tables."""
     return prepare_flights(read_flight_rows(spark, tables_dir))
 
 
@@ -52,6 +53,7 @@ def carrier_monthly_on_time(fl: DataFrame) -> DataFrame:
 
 
 def carrier_monthly_on_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flight-weighted punctuality and mean delays per carrier and month."""
     return carrier_monthly_on_time(flights(spark, tables_dir))
 
 
@@ -243,6 +245,7 @@ LEFT JOIN (SELECT year, month, count(DISTINCT code) AS airports FROM (
 # ---------------------------------------------------------------- airports and routes
 
 def airport_monthly_departures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures, departure punctuality, mean delay and taxi-out per origin and month."""
     return aggregate(flights(spark, tables_dir), ["ORIGIN", "year", "month"], {
         "flights": F.count(F.lit(1)),
         "on_time_dep_pct": pct("on_time_dep"),
@@ -259,6 +262,7 @@ FROM {F_SQL} GROUP BY ALL
 
 
 def daily_departures_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departures and departure punctuality per origin and UTC flight day."""
     fl = flights(spark, tables_dir).withColumnRenamed("fl_day", "flight_day")
     return aggregate(fl, ["ORIGIN", "flight_day"], {
         "flights": F.count(F.lit(1)), "on_time_dep_pct": pct("on_time_dep")})
@@ -271,6 +275,7 @@ FROM {F_SQL} GROUP BY ALL
 
 
 def weekday_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival punctuality and mean arrival delay per carrier and ISO weekday (1 = Monday)."""
     fl = flights(spark, tables_dir).where(F.col("fl_ts").isNotNull())
     fl = fl.withColumn("weekday", F.weekday("fl_day") + 1)
     return aggregate(fl, ["OP_CARRIER", "weekday"], {
@@ -313,6 +318,7 @@ FROM (SELECT ORIGIN, count(*) AS flights, avg(x_taxi_out) AS avg_taxi_out, avg(x
 
 
 def carrier_share_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each carrier's share of departures at each origin, ranked within the origin."""
     fl = flights(spark, tables_dir).where(F.col("ORIGIN").isNotNull())
     counts = fl.groupBy("ORIGIN", "OP_CARRIER").agg(F.count(F.lit(1)).alias("flights"))
     w = Window.partitionBy("ORIGIN")
@@ -448,6 +454,7 @@ def _band_report(fl: DataFrame, band: Column, measures: dict[str, Column]) -> Da
 
 
 def precip_band_on_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure punctuality and mean delay by origin precipitation band."""
     p = F.col("num_o_prcp")
     band = (F.when(p.isNull() | F.isnan(p), F.lit("unknown")).when(p == 0, F.lit("none"))
             .when(p <= 0.1, F.lit("light")).when(p <= 0.5, F.lit("moderate")).otherwise(F.lit("heavy")))
@@ -465,6 +472,7 @@ FROM {F_SQL} GROUP BY ALL
 
 
 def distance_band_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Air time, arrival delay and punctuality by route-length band."""
     d = F.col("num_distance")
     band = (F.when(d.isNull() | F.isnan(d), F.lit("unknown")).when(d < 500, F.lit("<500"))
             .when(d < 1000, F.lit("500-999")).when(d < 2000, F.lit("1000-1999")).otherwise(F.lit("2000+")))
@@ -486,6 +494,7 @@ CRS_TIME_PATTERN = r"^[0-9]{1,4}$"
 
 
 def scheduled_hour_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departure punctuality and mean delay by scheduled departure hour."""
     t = F.col("CRS_DEP_TIME")
     v = t.try_cast("int")
     hour = F.when(t.rlike(CRS_TIME_PATTERN) & (v <= 2359), (v / 100).cast("int"))

@@ -13,6 +13,7 @@ from aerolith.schema import LOOKUPS, LOOKUP_TABLES
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One landing table, lazily, from ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
