@@ -17,6 +17,7 @@ from aerolith.functions.dates import flight_day, parse_flight_date
 from aerolith.functions.flags import ON_TIME_MINUTES, on_time_flag
 from aerolith.functions.numbers import to_number
 from aerolith.schema import MEASURES
+from aerolith.session import cut_lineage
 
 
 def numeric_name(raw: str) -> str:
@@ -53,7 +54,9 @@ def parse_dates(raw: DataFrame) -> DataFrame:
     every row inline instead.
     """
     if not raw.isStreaming:
-        dim = date_dimension(raw)
+        # Computed once (one pass over the date column) and kept in the shared
+        # checkpoint folder; the size check and the join both read that copy.
+        dim = cut_lineage(date_dimension(raw))
         if dim.limit(DATE_TEXT_LIMIT + 1).count() <= DATE_TEXT_LIMIT:
             return raw.join(F.broadcast(dim), on="FL_DATE", how="left").select(
                 *raw.columns, "fl_ts", "fl_day", "year", "month")

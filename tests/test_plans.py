@@ -32,9 +32,9 @@ def test_gold_plan_shape(spark):
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
     exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
-    # Flight rows cross the network once, keyed by the group; the only other
-    # exchange de-duplicates date texts for the parsed-date dimension.
-    assert sorted(exchanges) == ["FL_DATE", "year"], plan
+    # Flight rows cross the network once, keyed by the group; the parsed-date
+    # dimension was built (and checkpointed) before the query was planned.
+    assert exchanges == ["year"], plan
     # Three name lookups and the date dimension are broadcast.
     assert plan.count("BroadcastHashJoin") == 4, plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
