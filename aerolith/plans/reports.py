@@ -19,7 +19,7 @@ from aerolith.operators.aggregate import aggregate, gold_measures, mean, pct
 from aerolith.operators.prepare import prepare_flights
 from aerolith.plans.gold import build_gold_airline_job
 from aerolith.plans.sql_base import GOLD_MEASURES_SQL, PREPARED_FLIGHTS_SQL, kpi_sql
-from aerolith.session import bounded_broadcast, materialize
+from aerolith.session import bounded_broadcast, cut_lineage
 from aerolith.sources.tables import read_flight_rows
 
 F_SQL = f"({PREPARED_FLIGHTS_SQL})"
@@ -549,10 +549,10 @@ def taxi_out_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = ref.groupBy("ORIGIN", "year", "month").agg(
         F.avg(t).alias("group_mean"), F.stddev_samp(t).alias("group_sd")).where(
         F.col("group_sd").isNotNull())
-    # Statistics have one row per airport and month.  They are materialised
+    # Statistics have one row per airport and month.  They are checkpointed
     # once (so the size check does not recompute them) and broadcast, so a
     # hub's flights stay where they are instead of converging on one task.
-    stats = materialize(stats, "taxi-out-stats")
+    stats = cut_lineage(stats)
     joined = ref.join(bounded_broadcast(stats), ["ORIGIN", "year", "month"])
     return joined.where(t > F.col("group_mean") + F.lit(3.0) * F.col("group_sd")).select(
         "source_file", "FL_DATE", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN", "year", "month",
