@@ -116,3 +116,15 @@ def test_flight_counts_add_up_and_repartitioning_changes_nothing(spark):
     b = build_customers(raw.repartition(5), lk)
     assert a.agg(F.sum("total_flights")).first()[0] == len(FLIGHTS)
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+
+
+def test_redelivered_file_doubles_counts_only(spark):
+    raw, lk = _frames(spark)
+    once = {tuple(r[:5]): r for r in build_customers(raw, lk).collect()}
+    twice = {tuple(r[:5]): r for r in build_customers(raw.unionAll(raw), lk).collect()}
+    assert once.keys() == twice.keys()
+    for key, r in once.items():
+        t = twice[key]
+        assert t["total_flights"] == 2 * r["total_flights"]
+        for col in ("avg_dep_delay", "on_time_dep_pct", "on_time_arr_pct", "avg_d_wspd", "carrier_full_name"):
+            assert _close(t[col], r[col]), (key, col)
