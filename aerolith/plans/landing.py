@@ -197,7 +197,10 @@ def write_quarantine(raw: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write clean rows and quarantined rows to two folders in one pass over the input.
 
     Returns the paths of the clean and the quarantined output.  Rows are
-    split by a partition column, so each output is its own folder.
+    split by a partition column, so each output is its own folder and the
+    input is read and validated once.  Clean rows carry an always-NULL
+    ``reason`` column in storage; ``read_clean_rows`` reads them back with
+    the raw columns only, unchanged.
     """
     tagged = quarantine(raw).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
@@ -205,6 +208,11 @@ def write_quarantine(raw: DataFrame, out_dir: str) -> tuple[str, str]:
     return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantined"
 
 
+def read_clean_rows(spark: SparkSession, clean_path: str, raw_schema: T.StructType) -> DataFrame:
+    """The clean output of ``write_quarantine`` with exactly the raw columns."""
+    return spark.read.schema(raw_schema).parquet(clean_path)
+
+
 def quarantine_bad_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean and quarantined rows; return the quarantined rows with their reason."""
     raw = read_flight_rows(spark, tables_dir)
