@@ -57,12 +57,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label")
-        best = labels.unionAll(offers).groupBy("id").agg(F.min("label").alias("label"))
-        best = cut_lineage(best)
-        changed = best.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = best
+            F.col("dst").alias("id"), "label", F.lit(None).cast("string").alias("old"))
+        own = labels.select("id", "label", F.col("label").alias("old"))
+        # Each node's own row carries its current label, so the change test
+        # comes out of the same aggregation instead of a separate join.
+        best = cut_lineage(own.unionAll(offers).groupBy("id").agg(
+            F.min("label").alias("label"), F.max("old").alias("old")))
+        changed = best.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = best.select("id", "label")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
@@ -129,6 +131,7 @@ def hops_from(source: str, edges: DataFrame, max_rounds: int = 1000) -> DataFram
         nxt = cut_lineage(nxt)
         if nxt.limit(1).count() == 0:
             break
-        reached = cut_lineage(reached.unionAll(nxt))
+        # Every frontier is checkpointed, so the union stays cheap to re-read.
+        reached = reached.unionAll(nxt)
         frontier = nxt
     return reached
