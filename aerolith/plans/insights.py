@@ -5,7 +5,9 @@
 - airborne_delay_by_carrier: minutes made up (negative) or lost en route,
   the part of arrival delay that departure delay does not explain;
 - airport_weather_sensitivity: departure punctuality at each origin on wet
-  versus dry departures, to rank weather-exposed airports.
+  versus dry departures, to rank weather-exposed airports;
+- late_file_impact: how much each month's punctuality moved once files that
+  landed after the month had closed were folded in.
 """
 
 from __future__ import annotations
@@ -16,8 +18,11 @@ from pyspark.sql.window import Window
 
 from aerolith.functions import kpis
 from aerolith.operators.aggregate import aggregate, gold_measures, mean, pct
+from aerolith.operators.prepare import add_on_time_flags, coerce_measures, parse_dates
 from aerolith.plans.reports import flights
 from aerolith.plans.sql_base import GOLD_MEASURES_SQL, PREPARED_FLIGHTS_SQL, kpi_sql
+from aerolith.session import bounded_broadcast
+from aerolith.sources.tables import read_flight_rows, read_table
 
 F_SQL = f"({PREPARED_FLIGHTS_SQL})"
 ROUTE_KEYS = ["ORIGIN", "DEST", "OP_CARRIER"]
@@ -100,3 +105,57 @@ FROM (SELECT ORIGIN,
           / nullif(count(*) FILTER (WHERE x_o_prcp = 0), 0) AS dry_on_time_pct
       FROM {F_SQL} WHERE ORIGIN IS NOT NULL GROUP BY ALL)
 """
+
+
+def late_file_impact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per flight month: what was known when the month closed versus the final picture.
+
+    A row is late when its file landed on or after the first day of the second
+    month after the flight month (unlisted files count as on time).  Reports
+    flights and arrival punctuality over the rows known in time and over all
+    rows, and the shift late files caused.  Rows are counted per file and
+    month first, so only one row per file and month meets the listing.
+    """
+    typed = add_on_time_flags(coerce_measures(parse_dates(read_flight_rows(spark, tables_dir)),
+                                              ["DEP_DELAY", "ARR_DELAY"]))
+    dated = typed.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    per_file = dated.groupBy("source_file", "year", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("on_time_arr").alias("on_arr"))
+    listing = read_table(spark, tables_dir, "raw_files").select(
+        F.col("object_key").alias("source_file"), "landed_at")
+    joined = per_file.join(bounded_broadcast(listing), "source_file", "left")
+    due = F.add_months(F.make_date("year", "month", F.lit(1)), 2)
+    cutoff = F.make_timestamp(F.year(due), F.month(due), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    in_time = F.col("landed_at").isNull() | (F.col("landed_at") < cutoff)
+    out = joined.groupBy("year", "month").agg(
+        F.sum(F.when(in_time, F.col("n")).otherwise(F.lit(0))).alias("flights_in_time"),
+        F.sum("n").alias("flights_final"),
+        F.sum(F.when(in_time, F.col("on_arr")).otherwise(F.lit(0))).alias("_on_in_time"),
+        F.sum("on_arr").alias("_on_final"))
+    early = F.try_divide(F.col("_on_in_time") * F.lit(100.0), F.col("flights_in_time"))
+    final = F.col("_on_final") * F.lit(100.0) / F.col("flights_final")
+    return out.select(
+        "year", "month", "flights_in_time", "flights_final",
+        (F.col("flights_final") - F.col("flights_in_time")).alias("late_flights"),
+        early.alias("on_time_arr_pct_in_time"), final.alias("on_time_arr_pct_final"),
+        (final - early).alias("pct_shift"))
+
+
+LATE_FILE_IMPACT_SQL = f"""
+WITH r AS (
+  SELECT f.year, f.month, f.on_time_arr,
+         l.landed_at IS NULL OR l.landed_at < make_timestamptz(
+           year(date_add(make_date(f.year, f.month, 1), INTERVAL 2 MONTH)),
+           month(date_add(make_date(f.year, f.month, 1), INTERVAL 2 MONTH)), 1, 0, 0, 0, 'UTC') AS in_time
+  FROM {F_SQL} f LEFT JOIN raw_files l ON f.source_file = l.object_key
+  WHERE f.year IS NOT NULL AND f.month IS NOT NULL)
+SELECT year, month, count(*) FILTER (WHERE in_time) AS flights_in_time, count(*) AS flights_final,
+       count(*) - count(*) FILTER (WHERE in_time) AS late_flights,
+       CAST(100 AS DOUBLE) * sum(CASE WHEN in_time THEN on_time_arr ELSE 0 END)
+         / nullif(count(*) FILTER (WHERE in_time), 0) AS on_time_arr_pct_in_time,
+       CAST(100 AS DOUBLE) * sum(on_time_arr) / count(*) AS on_time_arr_pct_final,
+       CAST(100 AS DOUBLE) * sum(on_time_arr) / count(*)
+         - CAST(100 AS DOUBLE) * sum(CASE WHEN in_time THEN on_time_arr ELSE 0 END)
+           / nullif(count(*) FILTER (WHERE in_time), 0) AS pct_shift
+FROM r GROUP BY year, month
+"""
