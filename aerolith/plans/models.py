@@ -68,7 +68,7 @@ def _pipeline() -> Pipeline:
     assembler = VectorAssembler(inputCols=numeric + [f"o_{c}" for c in CATEGORICAL_FEATURES],
                                 outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=1e-4)
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
 
 
