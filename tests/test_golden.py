@@ -10,7 +10,7 @@ from aerolith.schema import AIRLINE_COLUMNS
 
 COLS = ["FL_DATE", "ORIGIN", "DEST", "OP_CARRIER", "DEP_DELAY", "ARR_DELAY", "TAXI_OUT", "TAXI_IN",
         "AIR_TIME", "O_PRCP", "O_WSPD", "D_PRCP", "D_WSPD"]
-# Blank CSV fields arrive as NULL.
+# Flights made up for the test; blank CSV fields arrive as NULL.
 FLIGHTS = [
     ("2019-01-01", "AAA", "BBB", "C1", "15.0", "16", "10", "4", "90", "0", "4", "0", "4"),
     ("2019-01-10", "AAA", "BBB", "C1", "16", "34", "20", "6", "110", "2", "8", "1", "4"),

@@ -55,6 +55,7 @@ COLS = ["FL_DATE", "ORIGIN", "DEST", "OP_CARRIER", "DEP_DELAY", "ARR_DELAY", "TA
 
 
 def _random_rows(n, seed=11):
+    # Dirty rows made up for the test from a fixed seed.
     rnd = random.Random(seed)
     dates = ["2019-01-05", "2019-1-6", "2019-02-28T23:30:00-05:00", "2019-02-30", "n/a", "", None, "1/5/2019"]
     codes = ["AAA", "BBB", "aaa", "AAA ", None, ""]

@@ -23,7 +23,7 @@ def _row(src, date, origin, dest, carrier, dep, arr):
     return r
 
 
-# Two files for January, then a file landing in April that still holds a January
+# Made-up files for the test: two for January, then a file landing in April that still holds a January
 # flight, a repeated line and an unparseable date.
 WAVE1 = {"a.csv": [_row("a.csv", "2019-01-01", "AAA", "BBB", "C1", "3", "20"),
                    _row("a.csv", "2019-01-02", "AAA", "BBB", "C1", "40", "NA")],
