@@ -66,3 +66,15 @@ def test_flags(spark, ansi):
     strict = [r[0] for r in df.select(on_time_flag(to_number(F.col("t")), truncate=False)).collect()]
     assert loose == [1, 1, 1, 1, 1, 0, 0, 0, 0, 0, 0]
     assert strict == [1, 1, 0, 1, 1, 0, 0, 0, 0, 0, 0]
+
+
+def test_date_dimension_and_inline_parsing_agree(spark, monkeypatch):
+    import os
+    from aerolith.operators import prepare
+    from aerolith.sources.tables import read_flight_rows
+    raw = read_flight_rows(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    cols = ["source_file", "FL_DATE", "fl_ts", "fl_day", "year", "month"]
+    via_dimension = sorted(map(tuple, prepare.parse_dates(raw).select(*cols).collect()), key=repr)
+    monkeypatch.setattr(prepare, "DATE_TEXT_LIMIT", 0)
+    inline = sorted(map(tuple, prepare.parse_dates(raw).select(*cols).collect()), key=repr)
+    assert via_dimension == inline
