@@ -77,8 +77,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     write reuse the computed blocks, which are released once the checkpoint
     files exist.  Suited to the small state of iterative algorithms.
     """
-    checkpoint_root(df.sparkSession)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    # Adaptive execution does not coalesce the partitions of a cached plan, so
+    # a small state would keep every shuffle partition; cap it at the
+    # cluster's parallelism (never fewer partitions than cores).
+    narrow = df.coalesce(spark.sparkContext.defaultParallelism)
+    kept = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     cut = kept.checkpoint(eager=True)
     kept.unpersist()
     return cut
