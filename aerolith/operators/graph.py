@@ -45,29 +45,44 @@ def airports(pairs: DataFrame) -> DataFrame:
     return ends.where(F.col("id").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(id, component): each node labelled with the smallest id of its undirected component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(id, component): for each node with an edge (src, dst), the smallest id of its undirected component.
 
-    Min-label propagation: each round, a node takes the smallest label among
-    itself and its neighbours.  Rounds stop when no label changes; their
-    number is bounded by the network's diameter.
+    Every round links all neighbours of a node to the smallest one, first the
+    larger neighbours, then the smaller, until each component is a star
+    around its smallest node.  Chains shrink by a constant factor a round, so
+    the number of rounds follows the logarithm of the longest one.
     """
-    both = edges.select("src", "dst").unionAll(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label", F.lit(None).cast("string").alias("old"))
-        own = labels.select("id", "label", F.col("label").alias("old"))
-        # Each node's own row carries its current label, so the change test
-        # comes out of the same aggregation instead of a separate join.
-        best = cut_lineage(own.unionAll(offers).groupBy("id").agg(
-            F.min("label").alias("label"), F.max("old").alias("old")))
-        changed = best.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = best.select("id", "label")
-        if changed == 0:
+    def to_least(pairs: DataFrame) -> DataFrame:
+        least = pairs.groupBy("src").agg(F.min("dst").alias("_least"))
+        return pairs.join(least, "src").withColumn("_least", F.least("src", "_least"))
+
+    def stars(pairs: DataFrame) -> DataFrame:
+        """(src, dst) with src > dst."""
+        both = pairs.unionAll(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        larger = to_least(both).where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+        smaller = to_least(larger.distinct())
+        moved = smaller.select(F.explode(F.array("src", "dst")).alias("src"), F.col("_least").alias("dst"))
+        return moved.where(F.col("src") != F.col("dst")).distinct()
+
+    now = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    before = None
+    while True:
+        now = cut_lineage(stars(now))
+        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels.withColumnRenamed("label", "component")
+        before = state
+    roots = now.select(F.col("dst").alias("id")).distinct()
+    return now.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionAll(
+        roots.select("id", F.col("id").alias("component")))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(id, component): each node labelled with the smallest id of its undirected component."""
+    return nodes.select("id").join(component_labels(edges), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
 
 
 def weighted_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -113,25 +128,22 @@ def weighted_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"the rank still moved by more than {rel_tol} after {rounds} rounds")
     log.info("weighted rank stopped after %d rounds", done)
     return ranks.select("id", F.col("r").alias("rank"))
 
 
-def hops_from(source: str, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(id, hops): fewest directed edges from ``source`` to every reachable node."""
+def hops_from(source: str, edges: DataFrame) -> DataFrame:
+    """(id, hops): fewest directed edges from ``source`` to every reachable node.
+
+    One round per hop, until a round reaches no new node.
+    """
     pairs = cut_lineage(edges.select("src", "dst").distinct())
-    spark = edges.sparkSession
-    reached = spark.createDataFrame([(source, 0)], "id string, hops int")
-    frontier = reached
-    for step in range(1, max_rounds + 1):
-        nxt = (frontier.select(F.col("id").alias("src")).join(pairs, "src")
-               .select(F.col("dst").alias("id")).distinct()
-               .join(reached, "id", "left_anti")
-               .withColumn("hops", F.lit(step)))
-        nxt = cut_lineage(nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        # Every frontier is checkpointed, so the union stays cheap to re-read.
-        reached = reached.unionAll(nxt)
-        frontier = nxt
+    frontier = reached = edges.sparkSession.createDataFrame([(source, 0)], "id string, hops int")
+    while not frontier.isEmpty():
+        frontier = cut_lineage(
+            frontier.select(F.col("id").alias("src"), (F.col("hops") + 1).alias("hops")).join(pairs, "src")
+            .groupBy(F.col("dst").alias("id")).agg(F.min("hops").alias("hops")).join(reached, "id", "left_anti"))
+        reached = cut_lineage(reached.unionAll(frontier))
     return reached

@@ -6,7 +6,6 @@ import logging
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,9 @@ log = logging.getLogger(__name__)
 # joined with a shuffle instead (where AQE can still split skewed keys).
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# Working copies made by this process.
+_made: list[str] = []
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
@@ -44,16 +46,24 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def release_work(spark: SparkSession) -> None:
+    """Delete the working copies that this process has made; frames that read them are void afterwards."""
+    path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    while _made:
+        path = path_type(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only after counting at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unmarked, so the planner falls back to a shuffle join.
+    The count runs in all tasks at once.  A larger side is returned unmarked,
+    so the planner falls back to a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     if n <= max_rows:
         return F.broadcast(df)
-    log.info("join side has more than %d rows; not broadcasting", max_rows)
+    log.info("join side has %d rows; not broadcasting", n)
     return df
 
 
@@ -65,28 +75,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     twice), and the copy survives the loss of any executor.
     """
     path = work_dir(df.sparkSession, label)
+    _made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint that computes ``df`` only once.
-
-    A reliable checkpoint of an unpersisted Dataset runs its plan twice (once
-    to count, once to write the checkpoint files); persisting first lets the
-    write reuse the computed blocks, which are released once the checkpoint
-    files exist.  Suited to the small state of iterative algorithms.
-    """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    # Adaptive execution does not coalesce the partitions of a cached plan, so
-    # a small state would keep every shuffle partition; cap it at the
-    # cluster's parallelism (never fewer partitions than cores).
-    narrow = df.coalesce(spark.sparkContext.defaultParallelism)
-    kept = narrow.persist(StorageLevel.MEMORY_AND_DISK)
-    cut = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return cut
+    """The state of an iterative algorithm, stored between rounds."""
+    return materialize(df, "state")
 
 
 def bounded_broadcast_all(frames: dict[str, DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
