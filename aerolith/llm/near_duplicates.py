@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolith.llm.text_arrays import Texts, mixed, pieces, windows
@@ -189,6 +189,15 @@ def follow_up(tested: DataFrame, percent: int) -> DataFrame:
     """
     t = percent / 100
     around = tested.where("hub")
+    values = around.select("a", "b", F.explode("extra").alias("_value"))
+    alone = (values.groupBy("a", "_value").agg(F.min("b").alias("b"), F.count(F.lit(1)).alias("_m")).where("_m = 1")
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_alone")))
+    # What no other member has can't be shared; who has too much of it has no partner,
+    # not even the smallest member whose size allows the similarity.
+    sizes = Window.partitionBy("a").orderBy((F.ln("n_b") * 1_000_000).cast("long")).rangeBetween(int(1_000_000 * math.log(t)) - 1, 0)
+    most = (F.col("n_b") - F.coalesce("_alone", F.lit(0))) * (1 + t) / t - F.col("n_b")
+    around = materialize(around.withColumn("_least", F.min("n_b").over(sizes)).join(alone, ["a", "b"], "left")
+                         .where(most >= F.col("_least")).drop("_alone", "_least"), "near-open")
     members = [F.col("b").alias("set"), F.col("n_b").alias("n"), (F.col("n_b") - F.col("common")).alias("rank"),
                F.col("linked").alias("settled")]
     beyond = around.select("a", *members, F.explode("extra").alias("_value")).select(
@@ -200,6 +209,12 @@ def follow_up(tested: DataFrame, percent: int) -> DataFrame:
     return beyond.unionAll(inside.select(F.xxhash64(F.lit("inside"), "a").alias("key"), *members))
 
 
+def joins_groups(links: DataFrame, labels: DataFrame) -> bool:
+    """Whether a link leads from one group, or a set without one, to another."""
+    ends = links.join(labels.toDF("a", "_a"), "a", "left").join(labels.toDF("b", "_b"), "b", "left")
+    return not ends.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).isEmpty()
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of each document.
 
@@ -211,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
     Equal sets are compared once.  Each step of the loop settles the members of
     long lists that resemble their hub and hands on the rest in narrower
-    lists, until none is left.
+    lists, until none is left or a whole step has joined no two groups.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = materialize(sketches(docs, size).withColumn("row", F.monotonically_increasing_id()), "near-sketches")
@@ -223,19 +238,21 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     sets = materialize(classes.select("set", "doc_id", "text_hash", "n").join(
         found.select(F.col("row").alias("set"), "sketch"), "set"), "near-sets")
 
-    links = None
+    links = labels = None
     lists = rare_values(sets, percent)
     while True:
-        pairs = materialize(candidates(materialize(lists, "near-lists"), percent, SHORT_REST if links else SHORT_LIST), "near-pairs")
-        tested = materialize(compared(materialize(estimated(pairs, sets, percent), "near-likely"), sets, docs, size, percent),
-                             "near-tested")
+        pairs = candidates(materialize(lists, "near-lists"), percent, SHORT_REST if links else SHORT_LIST)
+        likely = materialize(estimated(materialize(pairs, "near-pairs"), sets, percent), "near-likely")
+        tested = materialize(compared(likely, sets, docs, size, percent), "near-tested")
         new = tested.where("linked").select("a", "b")
+        if labels is not None and not joins_groups(new, labels):
+            break
         links = new if links is None else links.unionAll(new)
+        labels = materialize(component_labels(links.toDF("src", "dst")), "near-labels")
         if tested.where("hub").isEmpty():
             break
         lists = follow_up(tested, percent)
 
-    labels = component_labels(links.toDF("src", "dst"))
     grouped = classes.join(labels.toDF("set", "_group"), "set", "left").withColumn("_group", F.coalesce("_group", "set"))
     smallest = grouped.groupBy("_group").agg(F.min("smallest").alias("component_id"))
     named = grouped.join(smallest, "_group").select(*identity, "component_id")

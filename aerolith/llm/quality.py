@@ -176,6 +176,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             .select("doc_id", *MEASURES, "base_failed", "kept", "character_distance", "word_distance"))
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep; a doc_id with several rows stays if one of them passes."""
+    kept = judge_quality(docs).where("kept").select(F.col("doc_id").alias("_kept"))
+    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return judge_quality(read_table(spark, tables_dir, "documents"))
