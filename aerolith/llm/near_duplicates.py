@@ -131,8 +131,7 @@ def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     sketch = sets.select("set", "sketch")
     union = F.slice(F.array_sort(F.array_union("_a", "_b")), 1, SKETCH)
     both = F.size(F.array_intersect(union, F.array_intersect("_a", "_b")))
-    near = (bounded_broadcast(pairs.where("NOT hub")).join(sketch.toDF("a", "_a"), "a"))
-    near = bounded_broadcast(near).join(sketch.toDF("b", "_b"), "b").where(both >= low * F.size(union))
+    near = pairs.where("NOT hub").join(sketch.toDF("a", "_a"), "a").join(sketch.toDF("b", "_b"), "b").where(both >= low * F.size(union))
     return near.select("a", "b", "hub").unionAll(pairs.where("hub"))
 
 
