@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters a decimal or scientific number may consist of, white space included.
-NUMBER_CHARS = "0123456789+-.eE \t\r\n"
+WHITE_SPACE = " \t\r\n\f\u000b"
+NUMBER_CHARS = "0123456789+-.eE" + WHITE_SPACE
 
 
 def to_number(text: Column) -> Column:
@@ -22,6 +23,6 @@ def to_number(text: Column) -> Column:
     expression on every value of every measure.
     """
     numeric_chars = F.translate(text, NUMBER_CHARS, "") == F.lit("")
-    is_nan = F.btrim(text, F.lit(" \t\r\n")) == F.lit("NaN")
-    return (F.when(numeric_chars, text.try_cast("double"))
+    is_nan = F.btrim(text, F.lit(WHITE_SPACE)) == F.lit("NaN")
+    return (F.when(numeric_chars, F.btrim(text, F.lit(WHITE_SPACE)).try_cast("double"))
             .when(is_nan, F.lit(float("nan"))))

@@ -20,12 +20,14 @@ PARSED_EVENT_COLUMNS = [
 
 def notification_records(events: DataFrame) -> DataFrame:
     """One row per delivery and payload record; payloads without Records yield nothing."""
-    parsed = events.select("message_id", "received_at",
+    # A delivery without readable records still is the notification's first receipt.
+    first = F.min("received_at").over(Window.partitionBy("message_id"))
+    parsed = events.select("message_id", "received_at", first.alias("first_received"),
                            F.from_json("payload", NOTIFICATION_SCHEMA).alias("j"))
-    rec = parsed.select("message_id", "received_at", F.explode("j.Records").alias("r"))
+    rec = parsed.select("message_id", "received_at", "first_received", F.explode("j.Records").alias("r"))
     event_time = F.coalesce(*[F.try_to_timestamp(F.col("r.eventTime"), F.lit(f)) for f in EVENT_TIME_FORMATS])
     return rec.select(
-        "message_id", "received_at",
+        "message_id", "received_at", "first_received",
         event_time.alias("event_time"),
         F.col("r.eventName").alias("event_name"),
         F.col("r.s3.bucket.name").alias("bucket"),
@@ -42,8 +44,7 @@ def parse_notifications(events: DataFrame) -> DataFrame:
     is the earliest delivery.  Grouping is per notification, so no group
     grows with the flight data.
     """
-    rows = notification_records(events).withColumn(
-        "first_received", F.min("received_at").over(Window.partitionBy("message_id")))
+    rows = notification_records(events)
     fields = F.struct("event_time", "event_name", "bucket", "size", "etag")
     one = rows.groupBy("message_id", "object_key", "first_received").agg(
         F.min_by(fields, F.struct("received_at", fields)).alias("f"))

@@ -39,7 +39,7 @@ def invalid_measure(typed: DataFrame) -> Column:
     conds = []
     for m in MEASURES:
         v = F.col(numeric_name(m))
-        finite = v.isNotNull() & ~F.isnan(v)
+        finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
         marker = trimmed(F.col(m)).isin(KNOWN_MARKERS)
         conds.append(nonblank(F.col(m)) & ~finite & ~marker)
     return any_of(conds)

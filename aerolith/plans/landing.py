@@ -22,7 +22,7 @@ from aerolith.operators.prepare import coerce_measures, parse_dates
 from aerolith.operators.quality import rejection_reason, unreadable_measure
 from aerolith.plans.sql_base import NUMBER_REGEX, PREPARED_FLIGHTS_SQL
 from aerolith.schema import FLIGHT_ROW_COLUMNS, LOOKUPS, MEASURES, USED_COLUMNS
-from aerolith.session import bounded_broadcast, cut_lineage, work_dir
+from aerolith.session import bounded_broadcast, work_dir
 from aerolith.sources.tables import read_flight_rows, read_lookups, read_table
 
 F_SQL = f"({PREPARED_FLIGHTS_SQL})"
@@ -196,16 +196,13 @@ def quarantine(raw: DataFrame) -> DataFrame:
 def write_quarantine(raw: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write clean rows and quarantined rows to two folders in one pass over the input.
 
-    Returns the paths of the clean and the quarantined output.  Rows are
-    split by a partition column, so each output is its own folder and the
-    input is read and validated once.  Clean rows carry an always-NULL
-    ``reason`` column in storage; ``read_clean_rows`` reads them back with
-    the raw columns only, unchanged.
+    Returns the folder of the clean rows and the one that holds all.  Rows
+    are split by their ``reason``, ``clean`` being one, so the files hold the
+    raw columns only and the input is read and validated once.
     """
-    tagged = quarantine(raw).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantined")))
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantined"
+    tagged = quarantine(raw).withColumn("reason", F.coalesce("reason", F.lit("clean")))
+    tagged.write.mode("overwrite").partitionBy("reason").parquet(out_dir)
+    return f"{out_dir}/reason=clean", out_dir
 
 
 def read_clean_rows(spark: SparkSession, clean_path: str, raw_schema: T.StructType) -> DataFrame:
@@ -218,7 +215,7 @@ def quarantine_bad_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_flight_rows(spark, tables_dir)
     _, bad_path = write_quarantine(raw, work_dir(spark, "quarantine"))
     schema = T.StructType(raw.schema.fields + [T.StructField("reason", T.StringType())])
-    bad = spark.read.schema(schema).parquet(bad_path)
+    bad = spark.read.schema(schema).parquet(bad_path).where("reason <> 'clean'")
     return bad.select(*raw.columns, "reason")
 
 
@@ -258,9 +255,8 @@ def repeated_flight_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in ident:
         cond = cond & F.col(c).isNotNull()
     keyed = typed.where(cond)
-    repeated = cut_lineage(keyed.groupBy(*ident).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-                           .select(*ident))
-    rows = keyed.join(bounded_broadcast(repeated), ident, "left_semi")
+    repeated = keyed.groupBy(*ident).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*ident)
+    rows = keyed.join(repeated, ident, "left_semi")
     content = F.struct(*[F.col(c) for c in FLIGHT_ROW_COLUMNS if c != "source_file"])
     out = rows.groupBy(*ident).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files"),

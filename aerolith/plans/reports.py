@@ -490,7 +490,7 @@ FROM {F_SQL} GROUP BY ALL
 """
 
 # Scheduled departure: one to four ASCII digits, hhmm, at most 2359.
-CRS_TIME_PATTERN = r"^[0-9]{1,4}$"
+CRS_TIME_PATTERN = r"\A[0-9]{1,4}\z"
 
 
 def scheduled_hour_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,9 +104,10 @@ def start_notification_stream(events: DataFrame, out_path: str, checkpoint: str,
         except AnalysisException:
             existing = None  # nothing written yet
         if existing is not None:
-            keys = existing.select("message_id", "object_key")
+            keys = existing.select(F.col("message_id").alias("_message"), F.col("object_key").alias("_object"))
+            known = F.col("message_id").eqNullSafe(F.col("_message")) & F.col("object_key").eqNullSafe(F.col("_object"))
             first = existing.groupBy("message_id").agg(F.min("received_at").alias("seen"))
-            parsed = parsed.join(keys, ["message_id", "object_key"], "left_anti").join(first, "message_id", "left")
+            parsed = parsed.join(keys, known, "left_anti").join(first, "message_id", "left")
             parsed = parsed.withColumn("received_at", F.least("received_at", "seen")).drop("seen")
         parsed.select(*PARSED_EVENT_COLUMNS).write.mode("append").parquet(out_path)
 

@@ -130,15 +130,17 @@ def test_month_refresh_equals_full_build_and_is_idempotent(spark):
 def test_quarantine_outputs_partition_the_input(spark):
     from aerolith.plans.landing import read_clean_rows, write_quarantine
     from aerolith.schema import FLIGHT_ROW_SCHEMA
-    # Made-up rows: one clean, one with a bad date, one missing a code, one with an error message as a value.
+    # Made-up rows: one clean, one with a bad date, one missing a code, one with an error message
+    # as a value, one with a number too large to be finite.
     base = dict(source_file="f", FL_DATE="2019-01-01", OP_CARRIER="C1", OP_CARRIER_FL_NUM="1", ORIGIN="AAA",
                 DEST="BBB", CRS_DEP_TIME="0900", DEP_DELAY="1", TAXI_OUT="2", TAXI_IN="3", AIR_TIME="4",
                 ARR_DELAY="5", DISTANCE=None, O_PRCP="T", O_WSPD="NA", D_PRCP="0", D_WSPD="1", REMARKS=None)
     rows = [base, {**base, "FL_DATE": "2019-02-30"}, {**base, "DEST": " "},
-            {**base, "TAXI_OUT": "ERROR: sensor timeout"}]
+            {**base, "TAXI_OUT": "ERROR: sensor timeout"}, {**base, "TAXI_IN": "1e999"}]
     raw = spark.createDataFrame([tuple(r[f.name] for f in FLIGHT_ROW_SCHEMA.fields) for r in rows], FLIGHT_ROW_SCHEMA)
     clean_path, bad_path = write_quarantine(raw, os.path.join(tempfile.mkdtemp(), "q"))
     clean = read_clean_rows(spark, clean_path, FLIGHT_ROW_SCHEMA)
     assert clean.columns == raw.columns and clean.count() == 1
-    reasons = sorted(r["reason"] for r in spark.read.parquet(bad_path).collect())
-    assert reasons == ["bad_date", "bad_number", "missing_code"]
+    assert spark.read.parquet(clean_path).columns == raw.columns
+    reasons = sorted(r["reason"] for r in spark.read.parquet(bad_path).where("reason <> 'clean'").collect())
+    assert reasons == ["bad_date", "bad_number", "bad_number", "missing_code"]

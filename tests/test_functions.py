@@ -78,3 +78,9 @@ def test_date_dimension_and_inline_parsing_agree(spark, monkeypatch):
     monkeypatch.setattr(prepare, "DATE_TEXT_LIMIT", 0)
     inline = sorted(map(tuple, prepare.parse_dates(raw).select(*cols).collect()), key=repr)
     assert via_dimension == inline
+
+
+def test_numbers_may_stand_in_any_white_space(spark):
+    from aerolith.functions.numbers import to_number
+    df = spark.createDataFrame([("\f12",), ("\v3.5\n",), (" \f",)], "x string")
+    assert [r[0] for r in df.select(to_number(df["x"])).collect()] == [12.0, 3.5, None]

@@ -76,3 +76,13 @@ def test_on_time_model_ranks_and_calibrates(spark):
     means = scored.agg(F.avg("p_on_time"), F.avg("actual")).first()
     assert auc >= 0.85
     assert abs(means[0] - means[1]) <= 0.05
+
+
+def test_long_chains_are_followed_to_their_end(spark):
+    from aerolith.operators.graph import connected_components, hops_from
+    ids = [f"A{i:03}" for i in range(40)]
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [("X1", "X2")], "src string, dst string")
+    nodes = spark.createDataFrame([(i,) for i in [*ids, "X1", "X2", "Z"]], "id string")
+    found = {r["id"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert found == {**dict.fromkeys(ids, "A000"), "X1": "X1", "X2": "X1", "Z": "Z"}
+    assert {r["id"]: r["hops"] for r in hops_from("A030", edges).collect()} == {f"A{30 + i:03}": i for i in range(10)}
