@@ -79,6 +79,14 @@ def add_on_time_flags(df: DataFrame, threshold: int = ON_TIME_MINUTES, truncate:
     })
 
 
+def measured_flights(raw: DataFrame, threshold: int = ON_TIME_MINUTES, truncate: bool = True) -> DataFrame:
+    """Raw flight rows with numbers and on-time flags, for queries that need no date."""
+    return add_on_time_flags(coerce_measures(raw), threshold, truncate)
+
+
 def prepare_flights(raw: DataFrame, threshold: int = ON_TIME_MINUTES, truncate: bool = True) -> DataFrame:
-    """Typed view of raw flight rows; no row is removed."""
-    return add_on_time_flags(coerce_measures(parse_dates(raw)), threshold, truncate)
+    """Typed view of raw flight rows; no row is removed.
+
+    Building it runs a job over the date column (see ``parse_dates``).
+    """
+    return measured_flights(parse_dates(raw), threshold, truncate)

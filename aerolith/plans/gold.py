@@ -8,7 +8,8 @@ Aggregation happens before the joins, so the lookups meet one row per
 group rather than one per flight.
 
 Each ``*_job(spark, tables_dir)`` function reads the landing-zone tables
-from ``tables_dir`` and returns the query's DataFrame, unevaluated.
+from ``tables_dir`` and returns the query's DataFrame.  Where dates are used,
+each distinct date text is parsed in a first job while the query is built.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from aerolith.functions import kpis
 from aerolith.functions.flags import ON_TIME_MINUTES
 from aerolith.operators.aggregate import aggregate, gold_measures
 from aerolith.operators.enrich import attach_name, attach_names, project_lookup
-from aerolith.operators.prepare import coerce_measures, numeric_name, parse_dates, prepare_flights
+from aerolith.operators.prepare import coerce_measures, measured_flights, numeric_name, parse_dates, prepare_flights
 from aerolith.plans.sql_base import GOLD_MEASURES_SQL, PREPARED_FLIGHTS_SQL, kpi_sql
 from aerolith.schema import (
     AIRLINE_COLUMNS, CUSTOMERS_COLUMNS, GROUP_KEYS, LOOKUPS, MEASURES,
@@ -212,12 +213,12 @@ def coerce_measures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_on_time_departure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row's departure delay text and its on-time flag (whole minutes at most 15)."""
-    return prepare_flights(_raw(spark, tables_dir)).select("DEP_DELAY", "on_time_dep")
+    return measured_flights(_raw(spark, tables_dir)).select("DEP_DELAY", "on_time_dep")
 
 
 def flag_on_time_arrival_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row's arrival delay text and its on-time flag (whole minutes at most 15)."""
-    return prepare_flights(_raw(spark, tables_dir)).select("ARR_DELAY", "on_time_arr")
+    return measured_flights(_raw(spark, tables_dir)).select("ARR_DELAY", "on_time_arr")
 
 
 def project_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from aerolith.functions import kpis
 from aerolith.operators.aggregate import aggregate, gold_measures, mean, pct
 from aerolith.operators.prepare import add_on_time_flags, coerce_measures, parse_dates
-from aerolith.plans.reports import flights
+from aerolith.plans.reports import flights, undated_flights
 from aerolith.plans.sql_base import GOLD_MEASURES_SQL, PREPARED_FLIGHTS_SQL, kpi_sql
 from aerolith.session import bounded_broadcast
 from aerolith.sources.tables import read_flight_rows, read_table
@@ -83,9 +83,9 @@ GROUP BY ALL
 
 def airport_weather_sensitivity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per origin: departures and punctuality on wet (precipitation > 0) and dry (= 0) departures."""
-    fl = flights(spark, tables_dir).where(F.col("ORIGIN").isNotNull())
+    fl = undated_flights(spark, tables_dir).where(F.col("ORIGIN").isNotNull())
     p = F.col("num_o_prcp")
-    wet, dry = p > 0, p == 0
+    wet, dry = (p > 0) & ~F.isnan(p), p == 0  # NaN sorts above every number
     flag = F.col("on_time_dep")
     per = fl.groupBy("ORIGIN").agg(
         F.count_if(wet).alias("wet_flights"), F.count_if(dry).alias("dry_flights"),
@@ -98,9 +98,9 @@ WEATHER_SENSITIVITY_SQL = f"""
 SELECT ORIGIN, wet_flights, dry_flights, wet_on_time_pct, dry_on_time_pct,
        dry_on_time_pct - wet_on_time_pct AS sensitivity
 FROM (SELECT ORIGIN,
-        count(*) FILTER (WHERE x_o_prcp > 0) AS wet_flights, count(*) FILTER (WHERE x_o_prcp = 0) AS dry_flights,
-        CAST(100 AS DOUBLE) * sum(CASE WHEN x_o_prcp > 0 THEN on_time_dep END)
-          / nullif(count(*) FILTER (WHERE x_o_prcp > 0), 0) AS wet_on_time_pct,
+        count(*) FILTER (WHERE x_o_prcp > 0 AND NOT isnan(x_o_prcp)) AS wet_flights, count(*) FILTER (WHERE x_o_prcp = 0) AS dry_flights,
+        CAST(100 AS DOUBLE) * sum(CASE WHEN x_o_prcp > 0 AND NOT isnan(x_o_prcp) THEN on_time_dep END)
+          / nullif(count(*) FILTER (WHERE x_o_prcp > 0 AND NOT isnan(x_o_prcp)), 0) AS wet_on_time_pct,
         CAST(100 AS DOUBLE) * sum(CASE WHEN x_o_prcp = 0 THEN on_time_dep END)
           / nullif(count(*) FILTER (WHERE x_o_prcp = 0), 0) AS dry_on_time_pct
       FROM {F_SQL} WHERE ORIGIN IS NOT NULL GROUP BY ALL)

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from aerolith.functions import kpis
 from aerolith.operators.aggregate import aggregate, gold_measures, mean, pct
-from aerolith.operators.prepare import prepare_flights
+from aerolith.operators.prepare import measured_flights, prepare_flights
 from aerolith.plans.gold import build_gold_airline_job
 from aerolith.plans.sql_base import GOLD_MEASURES_SQL, PREPARED_FLIGHTS_SQL, kpi_sql
 from aerolith.session import bounded_broadcast, cut_lineage
@@ -32,6 +32,11 @@ def flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_flights(read_flight_rows(spark, tables_dir))
 
 
+def undated_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same without dates, which then are neither read nor parsed."""
+    return measured_flights(read_flight_rows(spark, tables_dir))
+
+
 def _nn(*cols: str) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -131,7 +136,7 @@ SELECT OP_CARRIER, year, month, flights_3m, CAST(100 AS DOUBLE) * on_3m / flight
 
 def carrier_origin_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and departure punctuality by carrier and origin, by carrier, and overall."""
-    fl = flights(spark, tables_dir)
+    fl = undated_flights(spark, tables_dir)
     rolled = fl.rollup("OP_CARRIER", "ORIGIN").agg(
         F.count(F.lit(1)).alias("flights"), pct("on_time_dep").alias("on_time_dep_pct"),
         F.grouping_id().alias("_gid"))
@@ -174,7 +179,7 @@ def dep_delay_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     band = (F.when(d.isNull() | F.isnan(d), F.lit("missing"))
             .when(d < 0, F.lit("early")).when(d <= 15, F.lit("on_time"))
             .when(d <= 60, F.lit("minor")).when(d <= 180, F.lit("major")).otherwise(F.lit("severe")))
-    counts = flights(spark, tables_dir).groupBy("OP_CARRIER", band.alias("band")).agg(
+    counts = undated_flights(spark, tables_dir).groupBy("OP_CARRIER", band.alias("band")).agg(
         F.count(F.lit(1)).alias("flights"))
     return _band_share(counts, "OP_CARRIER")
 
@@ -292,7 +297,7 @@ FROM {F_SQL} WHERE fl_ts IS NOT NULL GROUP BY ALL
 
 def bottleneck_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Origin airports ranked by the bottleneck formula over their whole-period means."""
-    fl = flights(spark, tables_dir).where(F.col("ORIGIN").isNotNull())
+    fl = undated_flights(spark, tables_dir).where(F.col("ORIGIN").isNotNull())
     per = aggregate(fl, ["ORIGIN"], {
         "flights": F.count(F.lit(1)), "avg_taxi_out": mean("num_taxi_out"),
         "avg_taxi_in": mean("num_taxi_in"), "avg_air_time": mean("num_air_time")})
@@ -319,7 +324,7 @@ FROM (SELECT ORIGIN, count(*) AS flights, avg(x_taxi_out) AS avg_taxi_out, avg(x
 
 def carrier_share_by_origin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each carrier's share of departures at each origin, ranked within the origin."""
-    fl = flights(spark, tables_dir).where(F.col("ORIGIN").isNotNull())
+    fl = undated_flights(spark, tables_dir).where(F.col("ORIGIN").isNotNull())
     counts = fl.groupBy("ORIGIN", "OP_CARRIER").agg(F.count(F.lit(1)).alias("flights"))
     w = Window.partitionBy("ORIGIN")
     return counts.select(
@@ -378,7 +383,7 @@ SELECT * FROM (
 
 def route_direction_asymmetry_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrival delay in both directions of each airport pair flown both ways."""
-    fl = flights(spark, tables_dir).where(
+    fl = undated_flights(spark, tables_dir).where(
         _nn("ORIGIN", "DEST") & (F.col("ORIGIN") != F.col("DEST")))
     per_dir = fl.groupBy("ORIGIN", "DEST").agg(
         F.count(F.lit(1)).alias("n"), mean("num_arr_delay").alias("d"))
@@ -458,7 +463,7 @@ def precip_band_on_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = F.col("num_o_prcp")
     band = (F.when(p.isNull() | F.isnan(p), F.lit("unknown")).when(p == 0, F.lit("none"))
             .when(p <= 0.1, F.lit("light")).when(p <= 0.5, F.lit("moderate")).otherwise(F.lit("heavy")))
-    return _band_report(flights(spark, tables_dir), band, {
+    return _band_report(undated_flights(spark, tables_dir), band, {
         "flights": F.count(F.lit(1)), "on_time_dep_pct": pct("on_time_dep"),
         "avg_dep_delay": mean("num_dep_delay")})
 
@@ -476,7 +481,7 @@ def distance_band_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = F.col("num_distance")
     band = (F.when(d.isNull() | F.isnan(d), F.lit("unknown")).when(d < 500, F.lit("<500"))
             .when(d < 1000, F.lit("500-999")).when(d < 2000, F.lit("1000-1999")).otherwise(F.lit("2000+")))
-    return _band_report(flights(spark, tables_dir), band, {
+    return _band_report(undated_flights(spark, tables_dir), band, {
         "flights": F.count(F.lit(1)), "avg_air_time": mean("num_air_time"),
         "avg_arr_delay": mean("num_arr_delay"), "on_time_arr_pct": pct("on_time_arr")})
 
@@ -498,7 +503,7 @@ def scheduled_hour_profile_job(spark: SparkSession, tables_dir: str) -> DataFram
     t = F.col("CRS_DEP_TIME")
     v = t.try_cast("int")
     hour = F.when(t.rlike(CRS_TIME_PATTERN) & (v <= 2359), (v / 100).cast("int"))
-    return _band_report(flights(spark, tables_dir), hour, {
+    return _band_report(undated_flights(spark, tables_dir), hour, {
         "flights": F.count(F.lit(1)), "on_time_dep_pct": pct("on_time_dep"),
         "avg_dep_delay": mean("num_dep_delay")}).withColumnRenamed("band", "hour")
 
@@ -513,7 +518,7 @@ FROM {F_SQL} GROUP BY ALL
 
 def precip_delay_correlation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of origin precipitation and departure delay per origin."""
-    fl = flights(spark, tables_dir)
+    fl = undated_flights(spark, tables_dir)
     x, y = F.col("num_o_prcp"), F.col("num_dep_delay")
     pairs = fl.where(F.col("ORIGIN").isNotNull())
     ok = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)

@@ -4,16 +4,17 @@ Raw flight files are headered CSV at any depth under a landing folder.
 Their layouts differ (columns missing, swapped or appended), and Spark's
 CSV reader binds columns by position, so files are grouped by header and
 each group is read with its own header as schema; the groups are then
-combined by column name.  Headers come from the landing listing, which the
-pipeline keeps anyway, so no extra pass over the data is needed.
+combined by column name.  Headers come from a landing listing if there is
+one; else a first pass over the files finds them.
 """
 
 from __future__ import annotations
 
+import csv
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,14 +43,37 @@ def read_csv_layout(spark: SparkSession, paths: list[str], columns: list[str], m
             .withColumn("_path", F.col("_metadata.file_path")))
 
 
-def read_raw_csv(spark: SparkSession, root: str, listing: DataFrame, columns: list[str],
+def relative_key(path: Column, root: str) -> Column:
+    """A file's path below ``root``, from the URI-encoded path of its metadata."""
+    # Decoding keeps a literal '+'.  The default store adds its scheme and host to a plain root.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    folder = root.rstrip("/").split("://", 1)[-1].removeprefix("file:")
+    return F.regexp_extract(decoded, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?/*\Q" + folder.lstrip("/") + r"\E/(.*)$", 1)
+
+
+def list_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """(object_key, header_line) of every file under ``root`` that has a first line.
+
+    Reads the files once as lines; each task passes on one line per file.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(root).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), "value")
+    # Ids rise within a task, and one task reads the whole first block of a file.
+    first = lines.where("_start = 0").groupBy("_path").agg(F.min_by("value", "_id").alias("_line"))
+    return first.select(relative_key(F.col("_path"), root).alias("object_key"),
+                        F.ltrim("_line", F.lit("\ufeff")).alias("header_line"))
+
+
+def read_raw_csv(spark: SparkSession, root: str, listing: DataFrame | None, columns: list[str],
                  multi_line: bool = True) -> DataFrame:
     """Every raw file under ``root`` as text fields bound by header name.
 
     ``listing`` has one row per file: ``object_key`` (path relative to
-    ``root``) and ``header_line``.  Only the distinct layouts and their file
-    names reach the driver; rows never do.  The result has ``source_file``
-    (the key) and ``columns``; a column absent from a file's header is NULL.
+    ``root``) and ``header_line``; None reads every file that is there.
+    Only the distinct layouts and their file names reach the driver; rows
+    never do.  The result has ``source_file`` (the key) and ``columns``; a
+    column absent from a file's header is NULL.
 
     ``multi_line`` (the default) parses quoted fields spanning line breaks,
     which makes every file one task.  Landing zones whose files never quote
@@ -57,11 +81,12 @@ def read_raw_csv(spark: SparkSession, root: str, listing: DataFrame, columns: li
     """
     base = root.rstrip("/")
     by_layout: dict[str, list[str]] = defaultdict(list)
+    listing = list_raw_files(spark, root) if listing is None else listing
     for row in listing.select("header_line", "object_key").toLocalIterator():
         by_layout[row["header_line"]].append(row["object_key"])
     parts = []
     for header, keys in by_layout.items():
-        layout = header.split(",")
+        layout = next(csv.reader([header]))
         frame = read_csv_layout(spark, [f"{base}/{k}" for k in keys], layout, multi_line)
         for c in columns:
             if c not in layout:
@@ -70,12 +95,7 @@ def read_raw_csv(spark: SparkSession, root: str, listing: DataFrame, columns: li
     if not parts:
         return spark.createDataFrame([], _text_schema(["source_file"] + columns))
     combined = reduce(lambda a, b: a.unionByName(b), parts)
-    # File metadata paths are URI-encoded and carry a scheme; decode them
-    # (keeping a literal '+') and cut everything up to the landing folder.
-    decoded = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
-    folder = base.split("://", 1)[-1].removeprefix("file:")
-    relative = F.regexp_extract(decoded, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*\Q" + folder.lstrip("/") + r"\E/(.*)$", 1)
-    return combined.select(relative.alias("source_file"), *columns)
+    return combined.select(relative_key(F.col("_path"), base).alias("source_file"), *columns)
 
 
 def read_lookup_csv(spark: SparkSession, path: str, name_header: str) -> DataFrame:

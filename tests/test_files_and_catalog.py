@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from aerolith.plans.publish import refresh_gold
+from aerolith.plans.publish import refresh_gold, refresh_gold_from_csv
 from aerolith.sources.catalog import register_tables
 from aerolith.sources.files import overwrite_parquet, read_lookup_folder, read_raw_csv
 
@@ -41,6 +41,24 @@ def test_raw_csv_header_mismatch_fails(spark):
         read_raw_csv(spark, root, listing, ["FL_DATE", "ORIGIN"]).collect()
 
 
+def test_csv_folder_to_gold_without_listing(spark):
+    base = tempfile.mkdtemp()
+    header = "FL_DATE,ORIGIN,DEST,OP_CARRIER,DEP_DELAY,ARR_DELAY,TAXI_OUT,TAXI_IN,AIR_TIME,O_PRCP,O_WSPD,D_PRCP,D_WSPD"
+    _write(f"{base}/raw/a.csv", f"{header}\n2019-01-01,AAA,BBB,C1,10,20,5,5,60,0,1,0,1\n2019-01-02,AAA,BBB,C1,20,40,5,5,60,0,1,0,1\n")
+    _write(f"{base}/raw/2019/01/b c+d.csv", '\ufeff"DEP_DELAY","DEST",FL_DATE,ORIGIN,OP_CARRIER\r\n30,BBB,2019-01-03,AAA,C1\r\n')
+    _write(f"{base}/raw/empty.csv", "")
+    _write(f"{base}/lookups/ORIGIN .csv", "Code,Airport Name\nAAA,Alpha\n")
+    _write(f"{base}/lookups/DEST Airport.csv", "Code,Airport Name\nBBB,Beta\n")
+    _write(f"{base}/lookups/OP_Carrier code to full airline name.csv", "Code,Airline Name\nC1,Carrier One\n")
+    keys = read_raw_csv(spark, f"{base}/raw", None, ["DEP_DELAY"]).collect()
+    assert sorted(map(tuple, keys)) == [("2019/01/b c+d.csv", "30"), ("a.csv", "10"), ("a.csv", "20")]
+    gold = refresh_gold_from_csv(spark, f"{base}/raw", f"{base}/lookups", f"{base}/gold", "csv_db", f"{base}/db")
+    row, = gold.collect()
+    assert (row["total_flights"], row["avg_dep_delay"], row["avg_arr_delay"]) == (3, 20.0, 30.0)
+    assert (row["origin_airport_name"], row["dest_airport_name"], row["carrier_full_name"]) == ("Alpha", "Beta", "Carrier One")
+    assert spark.table("csv_db.customers").count() == 1
+
+
 def test_lookup_files_with_spaces(spark):
     folder = tempfile.mkdtemp()
     _write(f"{folder}/ORIGIN .csv", 'Code,Airport Name\nAAA,"Alpha, Origin"\nBBB,\n')

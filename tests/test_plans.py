@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from aerolith.plans import gold
+from aerolith.plans import gold, insights, reports
 from aerolith.plans.gold import add_scores, build_customers
 
 
@@ -80,3 +80,14 @@ def test_properties_on_random_dirty_rows(spark):
     keys = ["OP_CARRIER", "DEST", "ORIGIN", "year", "month"]
     assert customers.select(*keys).exceptAll(airline.select(*keys)).count() == 0
     assert customers.count() == airline.count() == customers.select(*keys).distinct().count()
+
+
+def test_queries_without_dates_read_none(spark):
+    jobs = [
+        gold.flag_on_time_departure_job, gold.flag_on_time_arrival_job, reports.carrier_origin_rollup_job,
+        reports.dep_delay_histogram_job, reports.bottleneck_by_origin_job, reports.carrier_share_by_origin_job,
+        reports.route_direction_asymmetry_job, reports.precip_band_on_time_job, reports.distance_band_stats_job,
+        reports.scheduled_hour_profile_job, reports.precip_delay_correlation_job, insights.airport_weather_sensitivity_job,
+    ]
+    for job in jobs:
+        assert "FL_DATE" not in _plan(job(spark, _tables("sf0.001")), "formatted").split("== Physical Plan ==")[1], job.__name__
