@@ -29,7 +29,6 @@ from aerolith.operators.prepare import prepare_flights
 from aerolith.plans.publish import publish
 from aerolith.plans.reports import carrier_monthly_on_time
 from aerolith.schema import CUSTOMERS_COLUMNS, GOLD_DATABASE, GROUP_KEYS
-from aerolith.session import bounded_broadcast
 from aerolith.sources.files import overwrite_parquet
 
 
@@ -70,19 +69,20 @@ def start_carrier_month_stream(rows: DataFrame, out_path: str, checkpoint: str,
     return _start(result, "complete", sink, checkpoint, available_now)
 
 
-def start_landed_per_day_stream(rows: DataFrame, listing: DataFrame, out_path: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
+def start_landed_per_day_stream(rows: DataFrame, read_listing: Callable[[SparkSession], DataFrame], out_path: str,
+                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Files and rows landed per UTC day, from the listing's landing time of each row's file.
 
-    State is one counter per (day, file); the per-day totals are derived
-    from it at each batch, which keeps distinct-file counts exact.
+    State is one counter per file.  Every batch reads the listing anew, so a
+    file that is listed after its rows came moves to its day then.
     """
-    landed = listing.select(F.col("object_key").alias("source_file"), utc_date(F.col("landed_at")).alias("landed_day"))
-    tagged = rows.join(bounded_broadcast(landed), "source_file", "left")
-    per_file = tagged.groupBy("landed_day", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    per_file = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        days = batch.groupBy("landed_day").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("rows"))
+        landed = read_listing(batch.sparkSession).select(
+            F.col("object_key").alias("source_file"), utc_date(F.col("landed_at")).alias("landed_day"))
+        files = batch.join(landed, "source_file", "left").groupBy("landed_day", "source_file").agg(F.sum("n").alias("n"))
+        days = files.groupBy("landed_day").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("rows"))
         overwrite_parquet(days, out_path)
 
     return _start(per_file, "complete", sink, checkpoint, available_now)

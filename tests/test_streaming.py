@@ -86,3 +86,21 @@ def test_carrier_month_stream_equals_batch(spark):
             "avg_dep_delay", "avg_arr_delay"]
     batch = carrier_monthly_on_time(prepare_flights(_batch(spark)))
     assert _rows(spark.read.parquet(out), cols) == _rows(batch, cols)
+
+
+def test_file_listed_after_its_rows_moves_to_its_day(spark):
+    from aerolith.streaming.refresh import start_landed_per_day_stream
+    base = tempfile.mkdtemp()
+    listed = [("a", "2019-01-01 05:00:00")]
+
+    def run(file, n):
+        spark.range(n).selectExpr(f"'{file}' AS source_file").write.mode("append").parquet(f"{base}/rows")
+        rows = spark.readStream.schema("source_file string").parquet(f"{base}/rows")
+        start_landed_per_day_stream(rows, lambda s: s.createDataFrame(listed, "object_key string, landed_at string").selectExpr(
+            "object_key", "CAST(landed_at AS timestamp) AS landed_at"), f"{base}/out", f"{base}/ck").awaitTermination()
+        return {(str(r["landed_day"]), r["files"], r["rows"]) for r in spark.read.parquet(f"{base}/out").collect()}
+
+    run("a", 2)
+    assert run("b", 3) == {("2019-01-01", 1, 2), ("None", 1, 3)}
+    listed.append(("b", "2019-01-02 05:00:00"))
+    assert run("a", 1) == {("2019-01-01", 1, 3), ("2019-01-02", 1, 3)}
