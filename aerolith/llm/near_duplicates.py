@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.text_arrays import Texts, mixed, pieces, windows
@@ -192,11 +192,14 @@ def follow_up(tested: DataFrame, percent: int) -> DataFrame:
     alone = (values.groupBy("a", "_value").agg(F.min("b").alias("b"), F.count(F.lit(1)).alias("_m")).where("_m = 1")
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_alone")))
     # What no other member has can't be shared; who has too much of it has no partner,
-    # not even the smallest member whose size allows the similarity.
-    sizes = Window.partitionBy("a").orderBy((F.ln("n_b") * 1_000_000).cast("long")).rangeBetween(int(1_000_000 * math.log(t)) - 1, 0)
+    # not even the smallest member whose size allows the similarity.  That one lies in
+    # the same band of sizes or the one below.
+    around = around.withColumn("_band", F.floor(F.ln("n_b") / -math.log(t)) if t < 1 else F.col("n_b"))
+    bands = around.groupBy("a", "_band").agg(F.min("n_b").alias("_least"))
+    bands = bands.unionAll(bands.withColumn("_band", F.col("_band") + 1)).groupBy("a", "_band").agg(F.min("_least").alias("_least"))
     most = (F.col("n_b") - F.coalesce("_alone", F.lit(0))) * (1 + t) / t - F.col("n_b")
-    around = materialize(around.withColumn("_least", F.min("n_b").over(sizes)).join(alone, ["a", "b"], "left")
-                         .where(most >= F.col("_least")).drop("_alone", "_least"), "near-open")
+    around = materialize(around.join(bands, ["a", "_band"]).join(alone, ["a", "b"], "left")
+                         .where(most >= F.greatest("_least", F.floor(F.col("n_b") * t))).drop("_alone", "_least", "_band"), "near-open")
     members = [F.col("b").alias("set"), F.col("n_b").alias("n"), (F.col("n_b") - F.col("common")).alias("rank"),
                F.col("linked").alias("settled")]
     beyond = around.select("a", *members, F.explode("extra").alias("_value")).select(
