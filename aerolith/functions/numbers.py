@@ -26,3 +26,9 @@ def to_number(text: Column) -> Column:
     is_nan = F.btrim(text, F.lit(WHITE_SPACE)) == F.lit("NaN")
     return (F.when(numeric_chars, F.btrim(text, F.lit(WHITE_SPACE)).try_cast("double"))
             .when(is_nan, F.lit(float("nan"))))
+
+
+def finite_number(text: Column) -> Column:
+    """``to_number`` with NULL for NaN and infinity."""
+    value = to_number(text)
+    return F.when(F.abs(value) < float("inf"), value)
