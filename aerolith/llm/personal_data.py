@@ -94,13 +94,22 @@ def address_signs(text: str) -> Iterator[Match]:
             yield m.start() + sign.start(), m.start() + sign.end(), "@" if sign[1].lower() == "at" else "."
 
 
+def domain_dots(text: str) -> Iterator[Match]:
+    for m in DOTTED.finditer(text):
+        for sign in re.finditer(r"\s+dot\s+", m[0], re.IGNORECASE):
+            yield m.start() + sign.start(), m.start() + sign.end(), "."
+
+
 LOOKALIKE = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
-# Nine spelled digits at least, as the shortest phone number has.
-SPELLED_RUN = re.compile(rf"\b(?:plus[ -]+)?(?:{NUMBER_WORD})(?:[ ,-]+(?:{NUMBER_WORD}|[0-9])\b){{8,}}", re.IGNORECASE)
+# Of any length, since the other digits of a number may be written as such.
+SPELLED_RUN = re.compile(rf"\b(?:plus[ -]+)?(?:{NUMBER_WORD})\b(?:[ ,-]+(?:{NUMBER_WORD}|[0-9])\b)*", re.IGNORECASE)
 BRACKETED = re.compile(r"\s*[\[({<]\s*(?P<sign>at|dot|@|\.)\s*[\])}>]\s*", re.IGNORECASE)
 SPOKEN = re.compile(r"\b[A-Za-z0-9._%+-]+\s+at\s+[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*\s+dot\s+[A-Za-z]{2,}\b", re.IGNORECASE)
-STEPS: tuple[Callable[[str], Iterator[Match]], ...] = (lookalikes, spelled_digits, address_signs)
-HINTS = re.compile(rf"{LOOKALIKE.pattern}|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s|\b(?:{NUMBER_WORD})[ ,-]+(?:{NUMBER_WORD})[ ,-]",
+DOTTED = re.compile(r"@[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*\s+dot\s+[A-Za-z]{2,}\b", re.IGNORECASE)
+STEPS: tuple[Callable[[str], Iterator[Match]], ...] = (lookalikes, spelled_digits, address_signs, domain_dots)
+# A spelled digit counts only next to another digit, as every number has several.
+HINTS = re.compile(rf"{LOOKALIKE.pattern}|[\[({{<]\s*(?:at|dot|@|\.)\s*[\])}}>]|\sdot\s|\b(?:{NUMBER_WORD})[ ,().-]+(?:[0-9]|(?:{NUMBER_WORD})\b)"
+                   rf"|[0-9+][ ,().-]*\b(?:{NUMBER_WORD})\b",
                    re.IGNORECASE)
 
 

@@ -253,6 +253,9 @@ def test_packing_round_trip(docs, rows):
     ("jane at mail dot example dot org", [("email", "jane at mail dot example dot org", True)]),
     ("іnfo＠еxample.com", [("email", "іnfo＠еxample.com", True)]),
     ("plus four four two zero seven nine four six zero", [("phone", "plus four four two zero seven nine four six zero", True)]),
+    ("+44 20 seven nine four six zero nine five eight", [("phone", "+44 20 seven nine four six zero nine five eight", True)]),
+    ("jane [at] example dot org", [("email", "jane [at] example dot org", True)]),
+    ("jane@example dot org", [("email", "jane@example dot org", True)]),
     ("we met at noon. the dot is at one two three", []),
     ("", []),
 ])
