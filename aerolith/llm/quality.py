@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.text_arrays import WHITE, Texts, mixed, pieces, repeated, windows
@@ -16,9 +16,8 @@ from aerolith.sources.tables import read_table
 
 MIN_WORDS = 50
 COMMON_WORDS = 40
-# A language needs this share of all documents for references of its own;
-# others are compared with the whole corpus.  It bounds the number of references.
-OWN_REFERENCE = 0.001
+# A language needs this many documents for a reference; the documents of others are compared with none.
+REFERENCE_DOCUMENTS = 20
 # Jensen-Shannon distances, 0 to 1, beyond which a document is rejected.
 MAX_CHARACTER_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.4
@@ -44,14 +43,13 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def common_words(docs: DataFrame, n: int = COMMON_WORDS) -> dict[str, list[str]]:
-    """The ``n`` most frequent words of each language, and of the whole corpus under ''.
+    """The ``n`` most frequent words of each language with a reference, and of the whole corpus under ''.
 
     Counted over all texts in mergeable sketches, so the shuffle holds one
     sketch per language and task.
     """
-    share = docs.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "share", F.col("n") / F.sum("n").over(Window.partitionBy()))
-    own = [r.lang for r in share.where(F.col("share") >= OWN_REFERENCE).where("lang IS NOT NULL").collect()]
+    sizes = docs.where("lang <> ''").groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    own = [r.lang for r in sizes.where(F.col("n") >= REFERENCE_DOCUMENTS).collect()]
     words = docs.select(F.when(F.col("lang").isin(own), F.col("lang")).otherwise("").alias("lang"),
                         F.explode(F.regexp_extract_all(ascii_lower(text_or_empty("text")), F.lit(WORD), F.lit(0))).alias("word"))
     found = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {4 * n}, 10000)").alias("top")).collect()
@@ -152,24 +150,25 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     MIN_WORDS words or if more than half of them stand in three-word runs
     that the text repeats, or if its characters or its common words are
     distributed too unlike its language's.  References are the histograms of
-    all documents of the language; those without a language, or in a rare one,
-    are compared with all such documents together.  NULL and empty texts have no words
-    and fail.  Repeated rows get one result each.
+    all documents of the language; for documents without a language, or in one with
+    fewer than REFERENCE_DOCUMENTS, both distances are 0 and the first two rules alone
+    decide.  NULL and empty texts have no words and fail.  Repeated rows get one result each.
     """
     docs = docs.select("doc_id", "lang", "text")
     found = materialize(measured(docs, common_words(docs)), "quality")
 
     def mean(name: str, size: int) -> Column:
-        return F.array(*[F.sum(F.col(name)[i]) / F.sum(F.aggregate(name, F.lit(0).cast("long"), lambda s, x: s + x))
+        return F.array(*[F.try_divide(F.sum(F.get(name, F.lit(i))), F.sum(F.aggregate(name, F.lit(0).cast("long"), lambda s, x: s + x)))
                          for i in range(size)]).alias(f"_{name}")
 
     references = found.groupBy("reference").agg(mean("characters", CLASSES), mean("words", COMMON_WORDS + 1))
     references = references.withColumn("_words", F.filter("_words", lambda x: x.isNotNull()))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    # One row per language that has a reference of its own, at most 1 / OWN_REFERENCE.
+    compared = F.col("reference") != ""
+    # One row per language.
     return (found.join(F.broadcast(references), "reference")
-            .withColumn("character_distance", distance("characters", "_characters"))
-            .withColumn("word_distance", F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON, distance("words", "_words")).otherwise(0.0))
+            .withColumn("character_distance", F.when(compared, distance("characters", "_characters")).otherwise(0.0))
+            .withColumn("word_distance", F.when(compared & (F.col("n_words") >= MIN_WORDS_FOR_COMMON), distance("words", "_words")).otherwise(0.0))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("character_distance") <= MAX_CHARACTER_DISTANCE)
                         & (F.col("word_distance") <= MAX_WORD_DISTANCE))

@@ -118,6 +118,16 @@ def test_quality_tells_prose_from_junk(spark):
     assert kept == set(range(80))
 
 
+def test_quality_of_rare_and_unknown_languages(spark):
+    rng = random.Random(2)
+    greek = str.maketrans("abcdefghijklmnopqrstuvwxyz", "αβγδεζηθικλμνξοπρστυφχψωάέ")
+    made = [(i, "short", "en") for i in range(31000)]
+    made += [(40000 + i, " ".join(word_list(rng, 200)), None) for i in range(200)]
+    clean = [(50000 + i, " ".join(word_list(rng, 200)).translate(greek), "el" if i < 30 else None if i < 33 else "xx") for i in range(35)]
+    found = quality.judge_quality(spark.createDataFrame(made + clean, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in found.where("kept AND doc_id >= 50000").collect()} == {d for d, *_ in clean}
+
+
 def test_line_dedup(docs, rows):
     def key(line):
         return re.sub("[A-Z]+", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
