@@ -183,7 +183,7 @@ def follow_up(tested: DataFrame, percent: int) -> DataFrame:
     Let x and y belong to a hub's list, y not linked to it.  If they share
     nothing beyond the hub, they have at most min(common x, common y) values
     in common, which can reach the similarity only if both lie mostly inside
-    a larger hub; such members form a list of their own, if their sizes allow
+    the hub; such members form a list of their own, if their sizes allow
     any such pair.  All others share a value that the hub lacks.
     """
     t = percent / 100
@@ -205,9 +205,9 @@ def follow_up(tested: DataFrame, percent: int) -> DataFrame:
     beyond = around.select("a", *members, F.explode("extra").alias("_value")).select(
         F.xxhash64("a", "_value").alias("key"), "set", "n", "rank", "settled")
     most = F.col("common") * (1 + t) / t - F.col("n_b")
-    inside = around.where((F.col("common") >= t * F.col("n_b")) & (F.col("n_b") < F.col("n_a"))).withColumn("_most", most)
+    inside = around.where(F.col("common") >= t * F.col("n_b")).withColumn("_most", most)
     limits = inside.groupBy("a").agg(F.min("n_b").alias("_least"), F.max(F.when(~F.col("linked"), F.col("_most"))).alias("_top"))
-    inside = inside.join(limits, "a").where((F.col("n_b") <= F.col("_top")) & (F.col("_most") >= F.col("_least")))
+    inside = inside.join(limits, "a").where((~F.col("linked") | (F.col("n_b") <= F.col("_top"))) & (F.col("_most") >= F.col("_least")))
     return beyond.unionAll(inside.select(F.xxhash64(F.lit("inside"), "a").alias("key"), *members))
 
 

@@ -93,6 +93,15 @@ def test_near_duplicates_in_a_large_group(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(made, 3, 85)
 
 
+def test_near_duplicates_that_only_share_what_a_large_group_has(spark):
+    words = [f"w{i}" for i in range(1002)]
+    made = [(100, " ".join(words))] + [(i, " ".join([*words[:i * 10], f"x{i}", *words[i * 10 + 1:]])) for i in range(60)]
+    made += [(101, " ".join(words[:-80])), (102, " ".join(words[:-90] + [f"y{i}" for i in range(90)]))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(made, 3, 85)
+    assert {r.component_id for r in found} == {0}
+
+
 def test_quality_measures(docs, rows):
     found = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for doc, text, *_ in rows:
