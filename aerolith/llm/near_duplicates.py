@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.text_arrays import Texts, mixed, pieces, windows
@@ -26,7 +26,8 @@ PERCENT = 80
 SKETCH = 64
 # Lists of up to this many documents are compared pair by pair, longer ones through a hub.
 SHORT_LIST = 32
-# The same for what a hub has left open, which few documents are.
+# The same for what a hub has left open, which few documents are.  It doubles with
+# each further step, so that every list is compared pair by pair in the end.
 SHORT_REST = 400
 # Standard deviations of an estimate that are allowed for before a pair is given up.
 CAUTION = 5
@@ -78,7 +79,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def rare_values(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, set, n, rank, settled): the sketch values through which each set must meet a similar one.
+    """(key, set, n, rank, short, group): the sketch values through which each set must meet a similar one.
 
     Two sketches of similar sets share at least ``need`` values, so they also
     share one of their rarest size - need + 1.  Values that no other sketch
@@ -96,25 +97,25 @@ def rare_values(sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("_left", places - F.col("rank")).where("_left > 0"))
     rarest = F.slice("_held", F.lit(1), F.col("_left").cast("int"))
     return held.select(F.explode(F.transform(rarest, lambda x: x["key"])).alias("key"),
-                       "set", "n", "rank", F.lit(False).alias("settled"))
+                       "set", "n", "rank", F.lit(True).alias("short"), F.col("set").alias("group"))
 
 
 def candidates(lists: DataFrame, percent: int, short_list: int) -> DataFrame:
-    """(a, b, hub): pairs to compare, from (key, set, n, rank, settled).
+    """(a, b, hub): pairs to compare, from (key, set, n, rank, short, group).
 
-    A short list gives its pairs whose sizes allow the similarity.  A long
-    one gives a pair for each member with the list's hub, its lowest rank;
-    ``follow_up`` finds what that leaves open.  Pairs of settled members are
-    known to be connected.
+    A short list gives its pairs whose sizes allow the similarity and whose
+    smaller set is marked ``short``.  A long one gives a pair for each member
+    with the list's hub, its lowest rank; ``follow_up`` finds what that leaves
+    open.  Members of one group are known to be connected.
     """
     head = F.min(F.struct("rank", "set"))["set"].alias("_hub")
-    sized = lists.groupBy("key").agg(F.count(F.lit(1)).alias("_m"), head, F.min("settled").alias("_done"))
-    members = lists.join(sized.where("_m > 1 AND NOT _done"), "key")
+    sized = lists.groupBy("key").agg(F.count(F.lit(1)).alias("_m"), head, (F.min("group") < F.max("group")).alias("_open"))
+    members = lists.join(sized.where("_open"), "key")
     short = members.where(F.col("_m") <= short_list).groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("n", "set", "settled"))).alias("_all"))
-    pairs = (short.select("_all", F.posexplode("_all").alias("_i", "_x"))
+        F.array_sort(F.collect_list(F.struct("n", "set", "short", "group"))).alias("_all"))
+    pairs = (short.select("_all", F.posexplode("_all").alias("_i", "_x")).where("_x.short")
              .select("_x", F.explode(F.slice("_all", F.col("_i") + 2, F.lit(short_list))).alias("_y"))
-             .where((F.col("_y.n") * percent <= F.col("_x.n") * 100) & ~(F.col("_x.settled") & F.col("_y.settled")))
+             .where((F.col("_y.n") * percent <= F.col("_x.n") * 100) & (F.col("_x.group") != F.col("_y.group")))
              .select(F.least("_x.set", "_y.set").alias("a"), F.greatest("_x.set", "_y.set").alias("b"), F.lit(False).alias("hub")))
     hubs = members.where((F.col("_m") > short_list) & (F.col("set") != F.col("_hub"))).select(
         F.col("_hub").alias("a"), F.col("set").alias("b"), F.lit(True).alias("hub"))
@@ -136,11 +137,7 @@ def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``pairs`` with exact counts: n_a, n_b, common, linked, and for hub pairs what b has beyond a.
-
-    ``extra`` lists as many values of b missing in a as another similar set
-    must meet one of.
-    """
+    """``pairs`` with exact counts: n_a, n_b, common, linked, and for hub pairs ``beyond``, the values of b missing in a."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     texts = (sets.select("set", "doc_id", "text_hash").join(bounded_broadcast(needed), "set"))
     texts = docs.withColumn("text_hash", F.xxhash64("text")).join(bounded_broadcast(texts), ["doc_id", "text_hash"])
@@ -166,55 +163,56 @@ def compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
                 common = int(inside.sum())
                 linked = 100 * common >= percent * (len(x) + len(y) - common)
                 beyond = y[~inside] if hub else y[:0]
-                enough = max(1, -(-len(y) * percent // 100) - common)
-                out.append((len(x), len(y), common, linked, beyond[: len(beyond) - enough + 1].view(np.int64)))
+                out.append((len(x), len(y), common, linked, beyond.view(np.int64)))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
             columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)] if out else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["hub"], *columns],
-                                             ["a", "b", "hub", "n_a", "n_b", "common", "linked", "extra"])
+                                             ["a", "b", "hub", "n_a", "n_b", "common", "linked", "beyond"])
 
     return pairs.join(full.toDF("b", "_b"), "b").join(full.toDF("a", "_a"), "a").select("a", "b", "hub", "_a", "_b").mapInArrow(
-        compare, "a long, b long, hub boolean, n_a long, n_b long, common long, linked boolean, extra array<long>")
+        compare, "a long, b long, hub boolean, n_a long, n_b long, common long, linked boolean, beyond array<long>")
 
 
-def follow_up(tested: DataFrame, percent: int) -> DataFrame:
+def follow_up(tested: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """The lists, as ``candidates`` takes them, that find all links not seen through a hub.
 
-    Let x and y belong to a hub's list, y not linked to it.  If they share
-    nothing beyond the hub, they have at most min(common x, common y) values
-    in common, which can reach the similarity only if both lie mostly inside
-    the hub; such members form a list of their own, if their sizes allow
-    any such pair.  All others share a value that the hub lacks.
+    Let x and y belong to a hub's list.  Similar sets that share nothing
+    beyond the hub both lie mostly inside it; such members form a list of their
+    own, if their sizes allow any such pair.  All others share a value that the
+    hub lacks, and so many of them that they also share one of their rarest.
+    The smaller set of a pair must share more of its values than the larger, so
+    fewer of its rarest are enough: these are marked ``short``.
     """
     t = percent / 100
     around = tested.where("hub")
-    values = around.select("a", "b", F.explode("extra").alias("_value"))
-    alone = (values.groupBy("a", "_value").agg(F.min("b").alias("b"), F.count(F.lit(1)).alias("_m")).where("_m = 1")
-             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("_alone")))
-    # What no other member has can't be shared; who has too much of it has no partner,
-    # not even the smallest member whose size allows the similarity.  That one lies in
-    # the same band of sizes or the one below.
-    around = around.withColumn("_band", F.floor(F.ln("n_b") / -math.log(t)) if t < 1 else F.col("n_b"))
-    bands = around.groupBy("a", "_band").agg(F.min("n_b").alias("_least"))
-    bands = bands.unionAll(bands.withColumn("_band", F.col("_band") + 1)).groupBy("a", "_band").agg(F.min("_least").alias("_least"))
-    most = (F.col("n_b") - F.coalesce("_alone", F.lit(0))) * (1 + t) / t - F.col("n_b")
-    around = materialize(around.join(bands, ["a", "_band"]).join(alone, ["a", "b"], "left")
-                         .where(most >= F.greatest("_least", F.floor(F.col("n_b") * t))).drop("_alone", "_least", "_band"), "near-open")
-    members = [F.col("b").alias("set"), F.col("n_b").alias("n"), (F.col("n_b") - F.col("common")).alias("rank"),
-               F.col("linked").alias("settled")]
-    beyond = around.select("a", *members, F.explode("extra").alias("_value")).select(
-        F.xxhash64("a", "_value").alias("key"), "set", "n", "rank", "settled")
-    most = F.col("common") * (1 + t) / t - F.col("n_b")
-    inside = around.where(F.col("common") >= t * F.col("n_b")).withColumn("_most", most)
+    values = around.select("a", "b", F.explode("beyond").alias("_value"))
+    common = values.groupBy("a", "_value").agg(F.count(F.lit(1)).alias("_df")).where("_df > 1")
+    held = values.join(common, ["a", "_value"]).groupBy("a", "b").agg(
+        F.array_sort(F.collect_list(F.struct("_df", "_value"))).alias("_held"))
+
+    def places(share: float) -> Column:
+        """How many of a set's rarest values hold one of those it shares, if it shares ``share`` of all."""
+        needed = F.ceil(F.col("n_b") * share - 1e-6) - F.col("common")
+        return (F.size("_held") - F.greatest(needed, F.lit(1)) + 1).cast("int")
+
+    smaller = 2 * t / (1 + t)
+    members = [F.col("b").alias("set"), F.col("n_b").alias("n"), (F.col("n_b") - F.col("common")).alias("rank")]
+    beyond = (around.drop("beyond").join(held, ["a", "b"]).withColumn("_places", places(t)).where("_places > 0")
+              .select("a", *members, places(smaller).alias("_short"), F.posexplode(F.slice("_held", F.lit(1), F.col("_places"))).alias("_i", "_x"))
+              .select(F.xxhash64("a", "_x._value").alias("key"), "set", "n", "rank", (F.col("_i") < F.col("_short")).alias("short")))
+
+    most = F.col("common") * (1 + t) / t - F.col("n_b") + 1e-6
+    inside = around.where(F.col("common") >= t * F.col("n_b") - 1e-6).withColumn("_most", most)
     limits = inside.groupBy("a").agg(F.min("n_b").alias("_least"), F.max(F.when(~F.col("linked"), F.col("_most"))).alias("_top"))
+    # Linked members are connected, so one of each pair is not.
     inside = inside.join(limits, "a").where((~F.col("linked") | (F.col("n_b") <= F.col("_top"))) & (F.col("_most") >= F.col("_least")))
-    return beyond.unionAll(inside.select(F.xxhash64(F.lit("inside"), "a").alias("key"), *members))
+    inside = inside.select(F.xxhash64(F.lit("inside"), "a").alias("key"), *members,
+                           (F.col("common") >= smaller * F.col("n_b") - 1e-6).alias("short"))
 
-
-def joins_groups(links: DataFrame, labels: DataFrame) -> bool:
-    """Whether a link leads from one group, or a set without one, to another."""
-    ends = links.join(labels.toDF("a", "_a"), "a", "left").join(labels.toDF("b", "_b"), "b", "left")
-    return not ends.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).isEmpty()
+    lists = materialize(beyond.unionAll(inside), "near-open")
+    least = lists.where("short").groupBy("key").agg(F.min("n").alias("_least"))
+    return (lists.join(least, "key").where("n >= _least").drop("_least").join(labels.toDF("set", "group"), "set", "left")
+            .select("key", "set", "n", "rank", "short", F.coalesce("group", "set").alias("group")))
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -228,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
 
     Equal sets are compared once.  Each step of the loop settles the members of
     long lists that resemble their hub and hands on the rest in narrower
-    lists, until none is left or a whole step has joined no two groups.
+    lists, until none is left.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = materialize(sketches(docs, size).withColumn("row", F.monotonically_increasing_id()), "near-sketches")
@@ -240,20 +238,19 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     sets = materialize(classes.select("set", "doc_id", "text_hash", "n").join(
         found.select(F.col("row").alias("set"), "sketch"), "set"), "near-sets")
 
-    links = labels = None
-    lists = rare_values(sets, percent)
+    links = None
+    lists, short_list = rare_values(sets, percent), SHORT_LIST
     while True:
-        pairs = candidates(materialize(lists, "near-lists"), percent, SHORT_REST if links else SHORT_LIST)
+        pairs = candidates(materialize(lists, "near-lists"), percent, short_list)
         likely = materialize(estimated(materialize(pairs, "near-pairs"), sets, percent), "near-likely")
         tested = materialize(compared(likely, sets, docs, size, percent), "near-tested")
         new = tested.where("linked").select("a", "b")
-        if labels is not None and not joins_groups(new, labels):
-            break
         links = new if links is None else links.unionAll(new)
         labels = materialize(component_labels(links.toDF("src", "dst")), "near-labels")
         if tested.where("hub").isEmpty():
             break
-        lists = follow_up(tested, percent)
+        lists = follow_up(tested, labels, percent)
+        short_list = max(SHORT_REST, 2 * short_list)
 
     grouped = classes.join(labels.toDF("set", "_group"), "set", "left").withColumn("_group", F.coalesce("_group", "set"))
     smallest = grouped.groupBy("_group").agg(F.min("smallest").alias("component_id"))

@@ -102,6 +102,19 @@ def test_near_duplicates_that_only_share_what_a_large_group_has(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_near_duplicates_among_members_unlike_each_hub(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHORT_REST", 40)
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    made = []
+    for i in range(60):
+        gone = set(rng.sample(words, 30))
+        rest = [w for w in words if w not in gone]
+        made += [(2 * i, " ".join(rest)), (2 * i + 1, " ".join(rest + [f"x{i}-{k}" for k in range(30)]))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string"), 1, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(made, 1, 85)
+
+
 def test_quality_measures(docs, rows):
     found = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for doc, text, *_ in rows:
