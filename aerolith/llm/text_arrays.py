@@ -7,6 +7,7 @@ sums give the hash of any span.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,10 @@ WHITE = np.zeros(256, bool)
 WHITE[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# Spans longer than this are few, so their checksums are taken one by one.
+LONG_SPAN = 64
+# A table lookup continues a CRC-32 by one byte.
+CRC_TABLE = np.array([zlib.crc32(bytes([i])) ^ zlib.crc32(b"\0") for i in range(256)], np.uint32)
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -92,10 +97,26 @@ class Texts:
         back = powers(_INVERSE, len(self.bytes) + 1)[start]
         return mixed((self.running[end] - self.running[start]) * back + (end - start).astype(np.uint64))
 
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of each run of bytes that are not white space."""
+    def span_crcs(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Unsigned CRC-32 of each span, all spans at once, byte by byte."""
+        order = np.argsort(start - end, kind="stable")
+        start, size = start[order], (end - start)[order]
+        found = np.full(len(start), 0xFFFFFFFF, np.uint32)
+        long = int(np.searchsorted(-size, -LONG_SPAN))
+        for i in range(int(size[long]) if long < len(size) else 0):
+            now = slice(long, int(np.searchsorted(-size, -i)))
+            found[now] = CRC_TABLE[(found[now] ^ self.bytes[start[now] + i]) & 255] ^ (found[now] >> 8)
+        found ^= np.uint32(0xFFFFFFFF)
+        for i in range(long):
+            found[i] = zlib.crc32(self.bytes[start[i] : start[i] + size[i]])
+        out = np.empty_like(found)
+        out[order] = found
+        return out
+
+    def words(self, between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of each run of bytes that are not white space, or not marked in ``between``."""
         inside = np.zeros(len(self.bytes) + 2, bool)
-        inside[1:-1] = ~WHITE[self.bytes]
+        inside[1:-1] = ~between[self.bytes]
         edge = np.zeros(len(self.bytes) + 1, bool)
         edge[self.at] = True
         starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
