@@ -34,7 +34,7 @@ COUNTERS = 32
 TASK_WORDS = 50_000
 DRAWN_PER_TASK = 200
 # Points of a tree's leaf, which are compared one by one.
-LEAF = 24
+LEAF = 128
 # One pair in this many (document, word) loses a letter in the query's made-up misspellings.
 MISSPELLED = 31
 
@@ -68,7 +68,7 @@ def letters(words: list[str]) -> np.ndarray:
 
 def letter_counts(rows: np.ndarray) -> np.ndarray:
     at = np.arange(len(rows))[:, None] * COUNTERS + (rows & COUNTERS - 1)
-    return np.bincount(at.ravel(), minlength=len(rows) * COUNTERS).reshape(-1, COUNTERS).astype(np.int32)
+    return np.bincount(at.ravel(), minlength=len(rows) * COUNTERS).reshape(-1, COUNTERS).astype(float)
 
 
 def best_cut(points: np.ndarray) -> tuple[int, int] | None:
@@ -89,7 +89,7 @@ class Searches:
 
     def __init__(self, counts: np.ndarray, row: np.ndarray, drop: int, rise: int):
         self.counts, self.row, self.most = counts, row, (drop, rise)
-        self.out = np.zeros((2, len(row)), np.int32)
+        self.out = np.zeros((2, len(row)))
         self.low, self.high = np.zeros(COUNTERS, np.int64), np.full(COUNTERS, 1 << 30)
 
     def into(self, counter: int, value: int, left: bool) -> Searches:
@@ -148,13 +148,15 @@ def near_pairs(points: np.ndarray, counts: np.ndarray, row: np.ndarray, searches
         yield from near_pairs(points, counts, row[left], searches.into(*cut, True), words)
         yield from near_pairs(points, counts, row[~left], searches.into(*cut, False), words)
         return
+    held = counts[row]
     # Blocks bound the memory where many words have the same letters.
-    block = max(1, (1 << 20) // (len(row) * COUNTERS))
+    block = max(1, (1 << 21) // len(row))
     for at in range(0, len(searches.row), block):
         mine = searches.row[at : at + block]
-        change = counts[row][None] - searches.counts[mine][:, None]
-        near = (np.maximum(-change, 0).sum(axis=2) <= searches.most[0]) & (np.maximum(change, 0).sum(axis=2) <= searches.most[1])
-        a, b = np.nonzero(near)
+        asked = searches.counts[mine]
+        # Words of given lengths that are this close by squares change no count by more than one.
+        apart = (asked**2).sum(axis=1)[:, None] + (held**2).sum(axis=1) - 2 * asked @ held.T
+        a, b = np.nonzero(apart <= sum(searches.most))
         a, b = mine[a], row[b]
         right = one_edit(words[a], points[b])
         yield a[right], b[right]
