@@ -9,11 +9,12 @@ the full sets decide.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.text_arrays import Texts, mixed, pieces, windows
@@ -24,11 +25,13 @@ from aerolith.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 SKETCH = 64
-# Lists of up to this many documents are compared pair by pair, longer ones through a hub.
+# Lists of up to this many documents are compared pair by pair, longer ones in blocks
+# of about so many documents and values of each.
 SHORT_LIST = 32
-# The same for what a hub has left open, which few documents are.  It doubles with
-# each further step, so that every list is compared pair by pair in the end.
-SHORT_REST = 400
+BLOCK_SETS = 1000
+BLOCK_VALUES = 1024
+# Values that more sets of a block share are counted by matrix products.
+OFTEN = 32
 # Standard deviations of an estimate that are allowed for before a pair is given up.
 CAUTION = 5
 _ROW_BITS = 14
@@ -79,7 +82,7 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 
 
 def rare_values(sets: DataFrame, percent: int) -> DataFrame:
-    """(key, set, n, rank, short, group): the sketch values through which each set must meet a similar one.
+    """(key, set, n, rank): the sketch values through which each set must meet a similar one.
 
     Two sketches of similar sets share at least ``need`` values, so they also
     share one of their rarest size - need + 1.  Values that no other sketch
@@ -96,123 +99,182 @@ def rare_values(sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("rank", F.col("_size") - F.size("_held"))
             .withColumn("_left", places - F.col("rank")).where("_left > 0"))
     rarest = F.slice("_held", F.lit(1), F.col("_left").cast("int"))
-    return held.select(F.explode(F.transform(rarest, lambda x: x["key"])).alias("key"),
-                       "set", "n", "rank", F.lit(True).alias("short"), F.col("set").alias("group"))
+    return held.select(F.explode(F.transform(rarest, lambda x: x["key"])).alias("key"), "set", "n", "rank")
 
 
-def candidates(lists: DataFrame, percent: int, short_list: int) -> DataFrame:
-    """(a, b, hub): pairs to compare, from (key, set, n, rank, short, group).
+def candidates(lists: DataFrame, percent: int) -> DataFrame:
+    """(a, b): pairs from lists of up to SHORT_LIST documents, from (key, set, n).
 
-    A short list gives its pairs whose sizes allow the similarity and whose
-    smaller set is marked ``short``.  A long one gives a pair for each member
-    with the list's hub, its lowest rank; ``follow_up`` finds what that leaves
-    open.  Members of one group are known to be connected.
+    The pairs' sizes must allow the similarity.
     """
-    head = F.min(F.struct("rank", "set"))["set"].alias("_hub")
-    sized = lists.groupBy("key").agg(F.count(F.lit(1)).alias("_m"), head, (F.min("group") < F.max("group")).alias("_open"))
-    members = lists.join(sized.where("_open"), "key")
-    short = members.where(F.col("_m") <= short_list).groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct("n", "set", "short", "group"))).alias("_all"))
-    pairs = (short.select("_all", F.posexplode("_all").alias("_i", "_x")).where("_x.short")
-             .select("_x", F.explode(F.slice("_all", F.col("_i") + 2, F.lit(short_list))).alias("_y"))
-             .where((F.col("_y.n") * percent <= F.col("_x.n") * 100) & (F.col("_x.group") != F.col("_y.group")))
-             .select(F.least("_x.set", "_y.set").alias("a"), F.greatest("_x.set", "_y.set").alias("b"), F.lit(False).alias("hub")))
-    hubs = members.where((F.col("_m") > short_list) & (F.col("set") != F.col("_hub"))).select(
-        F.col("_hub").alias("a"), F.col("set").alias("b"), F.lit(True).alias("hub"))
-    return pairs.unionAll(hubs).where("a <> b").distinct()
+    short = lists.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "set"))).alias("_all"))
+    return (short.select("_all", F.posexplode("_all").alias("_i", "_x"))
+            .select("_x", F.explode(F.slice("_all", F.col("_i") + 2, F.lit(SHORT_LIST))).alias("_y"))
+            .where(F.col("_y.n") * percent <= F.col("_x.n") * 100)
+            .select(F.least("_x.set", "_y.set").alias("a"), F.greatest("_x.set", "_y.set").alias("b")).distinct())
 
 
 def estimated(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose similarity, estimated on the union of their sketches, may reach ``percent``.
-
-    Pairs with a hub all stay, since later steps build on their comparison.
-    """
+    """The pairs whose similarity, estimated on the union of their sketches, may reach ``percent``."""
     t = percent / 100
     low = t - CAUTION * math.sqrt(t * (1 - t) / SKETCH)
     sketch = sets.select("set", "sketch")
     union = F.slice(F.array_sort(F.array_union("_a", "_b")), 1, SKETCH)
     both = F.size(F.array_intersect(union, F.array_intersect("_a", "_b")))
-    near = pairs.where("NOT hub").join(sketch.toDF("a", "_a"), "a").join(sketch.toDF("b", "_b"), "b").where(both >= low * F.size(union))
-    return near.select("a", "b", "hub").unionAll(pairs.where("hub"))
+    return pairs.join(sketch.toDF("a", "_a"), "a").join(sketch.toDF("b", "_b"), "b").where(both >= low * F.size(union)).select("a", "b")
 
 
-def compared(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``pairs`` with exact counts: n_a, n_b, common, linked, and for hub pairs ``beyond``, the values of b missing in a."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    texts = (sets.select("set", "doc_id", "text_hash").join(bounded_broadcast(needed), "set"))
-    texts = docs.withColumn("text_hash", F.xxhash64("text")).join(bounded_broadcast(texts), ["doc_id", "text_hash"])
+def full_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame, size: int, sampled: bool = False) -> DataFrame:
+    """(set, values) of the sets in ``wanted``, from their texts.
+
+    With ``sampled``, a set keeps the values in the lower part of the hash
+    range that its size band shares, about BLOCK_VALUES of them at most.
+    """
+    names = sets.select("set", "doc_id", "text_hash").join(bounded_broadcast(wanted), "set")
+    texts = docs.withColumn("text_hash", F.xxhash64("text")).join(bounded_broadcast(names), ["doc_id", "text_hash"])
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 rows, hashes = shingles(Texts(piece["text"], lower=True), size)
-                order = np.argsort(rows, kind="stable")
-                parts = np.split(hashes[order], np.cumsum(np.bincount(rows, minlength=len(piece)))[:-1])
+                order = np.lexsort((hashes, rows))
+                rows, hashes = rows[order], hashes[order]
+                new = np.concatenate([[True], (np.diff(rows) != 0) | (hashes[1:] != hashes[:-1])])[: len(rows)]
+                rows, hashes = rows[new], hashes[new]
+                if sampled:
+                    band = size_band(np.bincount(rows, minlength=len(piece)))
+                    kept = hashes >> np.uint64(11) < (sampled_share(band) * (1 << 53)).astype(np.uint64)[rows]
+                    rows, hashes = rows[kept], hashes[kept]
+                ends = np.searchsorted(rows, np.arange(len(piece) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [piece["set"], pa.array([np.unique(p).tobytes() for p in parts], pa.binary())], ["set", "values"])
+                    [piece["set"], pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes.view(np.int64)))], ["set", "values"])
 
-    full = texts.dropDuplicates(["set"]).select("set", "text").mapInArrow(whole, "set long, values binary")
-    full = materialize(full, "near-sets")
+    return texts.dropDuplicates(["set"]).select("set", "text").mapInArrow(values, "set long, values array<long>")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for a, b, hub in zip(batch["_a"], batch["_b"], batch["hub"].to_pylist(), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                inside = np.isin(y, x, assume_unique=True)
-                common = int(inside.sum())
-                linked = 100 * common >= percent * (len(x) + len(y) - common)
-                beyond = y[~inside] if hub else y[:0]
-                out.append((len(x), len(y), common, linked, beyond.view(np.int64)))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
-            columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=True)] if out else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["hub"], *columns],
-                                             ["a", "b", "hub", "n_a", "n_b", "common", "linked", "beyond"])
-
-    return pairs.join(full.toDF("b", "_b"), "b").join(full.toDF("a", "_a"), "a").select("a", "b", "hub", "_a", "_b").mapInArrow(
-        compare, "a long, b long, hub boolean, n_a long, n_b long, common long, linked boolean, beyond array<long>")
-
-
-def follow_up(tested: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """The lists, as ``candidates`` takes them, that find all links not seen through a hub.
-
-    Let x and y belong to a hub's list.  Similar sets that share nothing
-    beyond the hub both lie mostly inside it; such members form a list of their
-    own, if their sizes allow any such pair.  All others share a value that the
-    hub lacks, and so many of them that they also share one of their rarest.
-    The smaller set of a pair must share more of its values than the larger, so
-    fewer of its rarest are enough: these are marked ``short``.
+
+def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose full sets are similar."""
+    full = materialize(full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), sets, docs, size), "near-sets")
+    both = F.size(F.array_intersect("_a", "_b"))
+    return pairs.join(full.toDF("a", "_a"), "a").join(full.toDF("b", "_b"), "b").where(
+        100 * both >= percent * (F.size("_a") + F.size("_b") - both)).select("a", "b")
+
+
+def size_band(n: np.ndarray) -> np.ndarray:
+    """Similar sets lie in the same or in neighbouring bands."""
+    return np.frexp(n.astype(float))[1]
+
+
+def sampled_share(band: np.ndarray) -> np.ndarray:
+    """The share of the hash range in which sets of a band keep their values."""
+    return np.minimum(1.0, BLOCK_VALUES / 2.0**band)
+
+
+def common_counts(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """How many values each two of ``n`` sets share (above the diagonal), from (row, value) without repeats."""
+    order = np.lexsort((rows, values))
+    rows, values = rows[order], values[order]
+    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, int)
+    held = np.diff(np.append(starts, len(values)))
+    often = np.repeat(held > OFTEN, held)
+    # Values that few sets hold give their pairs one distance in the list after the other.
+    out = np.zeros(n * n, np.float32)
+    r, v = rows[~often].astype(np.int64), values[~often]
+    for step in range(1, min(OFTEN, len(v))):
+        same = v[step:] == v[:-step]
+        if not same.any():
+            break
+        out += np.bincount(r[:-step][same] * n + r[step:][same], minlength=n * n).astype(np.float32)
+    out = out.reshape(n, n)
+    # The others make a matrix of sets and values, multiplied in slices.
+    column = np.repeat(np.cumsum(held > OFTEN) - 1, held)[often]
+    r = rows[often]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [first, first + 4096]))
+        table = np.zeros((n, 4096), np.float32)
+        table[r[part], column[part] - first] = 1
+        out += table @ table.T
+    return np.triu(out, 1)
+
+
+def forest(near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(tree, a, b): the connected part of each node, and links that hold the parts together, from a symmetric matrix."""
+    tree = np.arange(len(near))
+    open_, links = near.any(axis=1), []
+    while open_.any():
+        start = int(open_.argmax())
+        front, open_[start] = np.array([start]), False
+        while len(front):
+            reached = near[front] & open_
+            new = np.flatnonzero(reached.any(axis=0))
+            links.append(np.stack([front[reached[:, new].argmax(axis=0)], new]))
+            tree[new], open_[new] = start, False
+            front = new
+    a, b = np.concatenate(links, axis=1) if links else np.zeros((2, 0), int)
+    return tree, a, b
+
+
+def block_pairs(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """For two blocks of one list, (a, b): pairs to compare in full so that no link between unconnected sets is lost.
+
+    Similar sets are joined to trees, which takes one pair less than there are
+    sets.  Where sets are sampled, pairs too close to call are added if they
+    would join two trees.
     """
     t = percent / 100
-    around = tested.where("hub")
-    values = around.select("a", "b", F.explode("beyond").alias("_value"))
-    common = values.groupBy("a", "_value").agg(F.count(F.lit(1)).alias("_df")).where("_df > 1")
-    held = values.join(common, ["a", "_value"]).groupBy("a", "b").agg(
-        F.array_sort(F.collect_list(F.struct("_df", "_value"))).alias("_held"))
-
-    def places(share: float) -> Column:
-        """How many of a set's rarest values hold one of those it shares, if it shares ``share`` of all."""
-        needed = F.ceil(F.col("n_b") * share - 1e-6) - F.col("common")
-        return (F.size("_held") - F.greatest(needed, F.lit(1)) + 1).cast("int")
-
-    smaller = 2 * t / (1 + t)
-    members = [F.col("b").alias("set"), F.col("n_b").alias("n"), (F.col("n_b") - F.col("common")).alias("rank")]
-    beyond = (around.drop("beyond").join(held, ["a", "b"]).withColumn("_places", places(t)).where("_places > 0")
-              .select("a", *members, places(smaller).alias("_short"), F.posexplode(F.slice("_held", F.lit(1), F.col("_places"))).alias("_i", "_x"))
-              .select(F.xxhash64("a", "_x._value").alias("key"), "set", "n", "rank", (F.col("_i") < F.col("_short")).alias("short")))
-
-    most = F.col("common") * (1 + t) / t - F.col("n_b") + 1e-6
-    inside = around.where(F.col("common") >= t * F.col("n_b") - 1e-6).withColumn("_most", most)
-    limits = inside.groupBy("a").agg(F.min("n_b").alias("_least"), F.max(F.when(~F.col("linked"), F.col("_most"))).alias("_top"))
-    # Linked members are connected, so one of each pair is not.
-    inside = inside.join(limits, "a").where((~F.col("linked") | (F.col("n_b") <= F.col("_top"))) & (F.col("_most") >= F.col("_least")))
-    inside = inside.select(F.xxhash64(F.lit("inside"), "a").alias("key"), *members,
-                           (F.col("common") >= smaller * F.col("n_b") - 1e-6).alias("short"))
-
-    lists = materialize(beyond.unionAll(inside), "near-open")
-    least = lists.where("short").groupBy("key").agg(F.min("n").alias("_least"))
-    return (lists.join(least, "key").where("n >= _least").drop("_least").join(labels.toDF("set", "group"), "set", "left")
-            .select("key", "set", "n", "rank", "short", F.coalesce("group", "set").alias("group")))
+
+    def compare(group: pa.Table) -> pa.Table:
+        names, n, label, block = (np.asarray(group[c]) for c in ("set", "n", "group", "block"))
+        band, size = size_band(n), len(names)
+        values = group["values"].combine_chunks()
+        held = np.asarray(pc.list_value_length(values))
+        rows, flat = np.repeat(np.arange(size), held), np.asarray(values.flatten())
+        low, i, j = int(group["band"][0].as_py()), int(group["i"][0].as_py()), int(group["j"][0].as_py())
+        sure, maybe = np.zeros((size, size), bool), np.zeros((size, size), bool)
+        # Pairs within the lower band, then those with a set of the next one, which keeps a smaller share of values.
+        for upper in (low, low + 1):
+            if not ((band == low).any() and (band == upper).any()):
+                continue
+            share = float(sampled_share(np.array(upper)))
+            kept = (flat.view(np.uint64) >> np.uint64(11) < np.uint64(share * (1 << 53))) & (band[rows] <= upper)
+            common = common_counts(rows[kept], flat[kept], size)
+            own = np.bincount(rows[kept], minlength=size)
+            union = own[:, None] + own - common
+            asked = np.maximum(band[:, None], band) == upper
+            asked &= np.minimum(band[:, None], band) == low
+            asked &= label[:, None] != label
+            if i != j:
+                asked &= block[:, None] != block
+            slack = 0.0 if share == 1 else CAUTION * np.sqrt(t * (1 - t) / np.maximum(union, 1))
+            sure |= asked & (common > 0) & (100 * common >= (percent + 100 * slack) * union)
+            if share < 1:
+                maybe |= asked & (common >= (t - slack) * union) & np.triu(np.ones((size, size), bool), 1)
+        tree, a, b = forest(sure | sure.T)
+        c, d = np.nonzero(maybe & (tree[:, None] != tree))
+        a, b = names[np.concatenate([a, c])], names[np.concatenate([b, d])]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return compare
+
+
+def long_list_pairs(lists: DataFrame, labels: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b): pairs from longer lists that join what ``labels`` (set, group) leaves apart.
+
+    Lists with the same most typical member (lowest rank) are one.  Its members are dealt to
+    blocks of bounded size, and each two blocks meet in one task, so no
+    task holds a whole list and no list yields all its pairs.
+    """
+    hub = lists.groupBy("key").agg(F.min(F.struct("rank", "set"))["set"].alias("hub"))
+    members = lists.join(hub, "key").select("hub", "set", "n").distinct().join(labels, "set", "left").withColumn("group", F.coalesce("group", "set"))
+    apart = members.groupBy("hub").agg(F.count(F.lit(1)).alias("_m"), (F.min("group") < F.max("group")).alias("_open")).where("_open")
+    members = materialize(members.join(apart, "hub").withColumn("_blocks", F.ceil(F.col("_m") / BLOCK_SETS).cast("int")), "near-lists")
+    values = full_sets(members.select("set").distinct(), sets, docs, size, sampled=True)
+    block = F.pmod(F.xxhash64("set"), F.col("_blocks")).cast("int")
+    band = (F.floor(F.log2("n")) + 1).cast("int")
+    met = members.withColumn("block", block).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    met = met.withColumn("band", F.explode(F.array(band, band - 1))).select(
+        "hub", "set", "n", "group", "block", "band", F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"))
+    return met.join(values, "set").groupBy("hub", "band", "i", "j").applyInArrow(block_pairs(percent), "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -224,9 +286,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     lead to.  A text with fewer words is one run; NULL, empty and blank texts
     have none and stay alone.  Rows that repeat a doc_id keep one row each.
 
-    Equal sets are compared once.  Each step of the loop settles the members of
-    long lists that resemble their hub and hands on the rest in narrower
-    lists, until none is left.
+    Equal sets are compared once.  Documents that share a rare value of their
+    sketches form a list.  Short lists are compared pair by pair, longer ones
+    in blocks that pass on only what joins groups.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = materialize(sketches(docs, size).withColumn("row", F.monotonically_increasing_id()), "near-sketches")
@@ -238,19 +300,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: i
     sets = materialize(classes.select("set", "doc_id", "text_hash", "n").join(
         found.select(F.col("row").alias("set"), "sketch"), "set"), "near-sets")
 
-    links = None
-    lists, short_list = rare_values(sets, percent), SHORT_LIST
-    while True:
-        pairs = candidates(materialize(lists, "near-lists"), percent, short_list)
-        likely = materialize(estimated(materialize(pairs, "near-pairs"), sets, percent), "near-likely")
-        tested = materialize(compared(likely, sets, docs, size, percent), "near-tested")
-        new = tested.where("linked").select("a", "b")
-        links = new if links is None else links.unionAll(new)
-        labels = materialize(component_labels(links.toDF("src", "dst")), "near-labels")
-        if tested.where("hub").isEmpty():
-            break
-        lists = follow_up(tested, labels, percent)
-        short_list = max(SHORT_REST, 2 * short_list)
+    lists = materialize(rare_values(sets, percent), "near-keys")
+    sized = lists.groupBy("key").agg(F.count(F.lit(1)).alias("_m")).where("_m > 1")
+    lists = lists.join(sized, "key")
+    likely = materialize(estimated(candidates(lists.where(F.col("_m") <= SHORT_LIST), percent), sets, percent), "near-likely")
+    links = materialize(linked(likely, sets, docs, size, percent), "near-links")
+    labels = component_labels(links.toDF("src", "dst")).toDF("set", "group")
+    further = materialize(long_list_pairs(lists.where(F.col("_m") > SHORT_LIST), labels, sets, docs, size, percent), "near-further")
+    links = links.unionAll(linked(further, sets, docs, size, percent))
+    labels = materialize(component_labels(links.toDF("src", "dst")), "near-labels")
 
     grouped = classes.join(labels.toDF("set", "_group"), "set", "left").withColumn("_group", F.coalesce("_group", "set"))
     smallest = grouped.groupBy("_group").agg(F.min("smallest").alias("component_id"))

@@ -102,8 +102,22 @@ def test_near_duplicates_that_only_share_what_a_large_group_has(spark):
     assert {r.component_id for r in found} == {0}
 
 
-def test_near_duplicates_among_members_unlike_each_hub(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "SHORT_REST", 40)
+def test_near_duplicates_among_many_long_texts(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(2300)]
+    made = []
+    for i in range(60):
+        text = list(words[: rng.randrange(1900, 2300)])
+        for _ in range(rng.choice([5, 40, 60, 80])):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(10**6)}"
+        made.append((i, " ".join(text)))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(made, 3, 85)
+
+
+@pytest.mark.parametrize("sets", [1000, 25])
+def test_near_duplicates_in_blocks_of_a_large_group(spark, monkeypatch, sets):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", sets)
     rng = random.Random(4)
     words = [f"w{i}" for i in range(300)]
     made = []
