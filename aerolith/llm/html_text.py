@@ -6,6 +6,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from aerolith.session import bounded_broadcast, materialize
 from aerolith.sources.tables import read_table
 
-# Comments, elements whose content is no text, and tags; attribute values may hold ">".
+# Comments, elements whose content is no text, and tags.  Quotes count after "=" only and may hold
+# ">"; outside them no tag reaches past the next "<", so unclosed tags cost no second look.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|title|iframe)\b[^<>]*+>.*?(?:</\1\s*+>|\Z)"
+    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<more>(?>=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+)>|<[!?][^<>]*+>",
     re.IGNORECASE | re.DOTALL)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -27,25 +29,53 @@ SPACED = frozenset(("br", "td", "th"))
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
 APART = frozenset("nav footer aside form button select dialog menu".split())
-# Words in class, id or role that name what surrounds an article.
+# Elements whose end tag may be left out, and the tags that end them then.
+ENDED_BY = {
+    "p": frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
+                   "main menu nav ol p pre section table ul".split()),
+    "li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")), "option": frozenset(("option",)),
+    "tr": frozenset(("tr", "tbody", "tfoot")), "td": frozenset(("td", "th", "tr")), "th": frozenset(("td", "th", "tr")),
+}
+NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Parts of a class, id or role that name what surrounds an article, those of an article's own
+# heading, and first parts that turn a name into its opposite.
 SURROUNDING = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?(?:[^"'>]*[\s_-])?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|"""
-    r"""side-?bar|footer|header|masthead|cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related|"""
-    r"""comments?|complementary|contentinfo|search)(?:["'\s_-]|\Z)""", re.IGNORECASE)
-# Pages that share more of their text than this are copies, whose shared lines are no frame.
-COPY_SHARE = 0.8
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent|"
+    r"notices?|popup|modal|newsletter|subscribe|share|social|related|comments?|complementary|contentinfo|search")
+HEADING = frozenset(("header", "masthead", "banner"))
+OWN = frozenset("article content entry post story".split())
+OPPOSITE = frozenset("has hide no not with without".split())
+# Neighbours whose articles hold less than this share of text of their own are copies of each other.
+OWN_SHARE = 0.1
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """The page's text blocks outside menus, adverts and the like, and whether an article element held them.
+# What is compared of a page: its lines' hashes, lengths, and whether an article element holds them.
+PAGE = pa.struct([("hashes", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("main", pa.list_(pa.bool_()))])
 
-    Character references are decoded and white space becomes one space.  If
-    the page has an article or main element with text, only its blocks count.
+
+@lru_cache(maxsize=4096)
+def surrounds(attributes: str) -> bool:
+    """Whether an element's class, id or role says that it holds no part of an article."""
+    for name in " ".join("".join(found) for found in NAMED.findall(attributes)).lower().replace("side-bar", "sidebar").split():
+        parts = re.split("[-_]+", name)
+        found = {part for part in parts if SURROUNDING.fullmatch(part)}
+        if found and parts[0] not in OPPOSITE and not (found <= HEADING and OWN.intersection(parts)):
+            return True
+    return False
+
+
+def page_lines(html: str) -> list[tuple[str, bool]]:
+    """The page's text blocks outside menus, adverts and the like, each with whether an article element holds it.
+
+    Character references are decoded and white space becomes one space.
     """
     lines: list[tuple[str, bool]] = []
     words: list[str] = []
-    inside = skipped = at = 0
+    inside = at = 0
     skip = ""
+    # Elements opened within the skipped one, and how many there are of each.
+    opened: list[str] = []
+    count: Counter[str] = Counter()
 
     def end_block() -> None:
         if line := " ".join(unescape("".join(words)).split()):
@@ -60,32 +90,42 @@ def page_lines(html: str) -> tuple[list[str], bool]:
             continue
         tag, close = m["tag"].lower(), bool(m["close"])
         if skip:
-            if tag == skip:
-                skipped += -1 if close else 1
-                if skipped == 0:
-                    skip = ""
-            continue
-        if tag in INLINE and not (m["more"] and SURROUNDING.search(m["more"])):
+            if close and count[tag]:
+                while (last := opened.pop()) != tag:
+                    count[last] -= 1
+                count[tag] -= 1
+                continue
+            if close and tag == skip:
+                skip = ""
+                continue
+            if skip not in ENDED_BY or (tag in INLINE if close else opened or tag not in ENDED_BY[skip]):
+                if not close and tag not in EMPTY:
+                    opened.append(tag)
+                    count[tag] += 1
+                continue
+            skip = ""
+        apart = not close and tag not in EMPTY and bool(m["more"]) and surrounds(m["more"])
+        if tag in INLINE and not apart:
             continue
-        if tag in SPACED:
+        if tag in SPACED and not apart:
             words.append(" ")
             continue
         if tag not in INLINE:
             end_block()
         if tag in ARTICLE:
             inside = max(0, inside + (-1 if close else 1))
-        elif not close and tag not in EMPTY and tag not in ("html", "body") and (
-                tag in APART or tag == "header" and not inside or m["more"] and SURROUNDING.search(m["more"])):
-            skip, skipped = tag, 1
+        elif not close and tag not in ("html", "body") and (apart or tag in APART or tag == "header" and not inside):
+            skip = tag
+            opened.clear()
+            count.clear()
     if not skip:
         words.append(html[at:])
     end_block()
-    article = [line for line, main in lines if main]
-    return (article, True) if article else ([line for line, _ in lines], False)
+    return lines
 
 
-def shared_lines(mine: list[int], other: list[int]) -> list[int]:
-    """Positions in ``mine`` of a longest common subsequence with ``other``.
+def shared_lines(mine: list[int], other: list[int]) -> list[tuple[int, int]]:
+    """Positions in ``mine`` and in ``other`` of a longest common subsequence.
 
     The n-th occurrence of a line only meets the n-th one of the other page,
     so each line has one partner at most, and the longest increasing run of
@@ -109,20 +149,34 @@ def shared_lines(mine: list[int], other: list[int]) -> list[int]:
             before[i] = last[k - 1] if k else None
             ends[k:k + 1], last[k:k + 1] = [place], [i]
     out, i = [], last[-1] if last else None
+    partners = [places.get(line) for line in numbered(mine)]
     while i is not None:
-        out.append(i)
+        out.append((i, partners[i]))
         i = before[i]
     return out[::-1]
 
 
-def frame_lines(mine: list[int], sizes: list[int], other: list[int]) -> list[int]:
-    """Positions of the lines that belong to the frame around both pages' texts."""
-    shared = shared_lines(mine, other)
-    return shared if sum(sizes[i] for i in shared) <= COPY_SHARE * sum(sizes) else []
+def own_share(sizes: list[int], main: list[bool], shared: set[int]) -> float:
+    """The share of a page's article text, or of all its text if no element marks one, outside the ``shared`` lines."""
+    body = [i for i, inside in enumerate(main) if inside] or range(len(sizes))
+    return sum(sizes[i] for i in body if i not in shared) / max(1, sum(sizes[i] for i in body))
+
+
+def frame_lines(page: dict, other: dict) -> list[int]:
+    """Positions of the lines that belong to the frame around both pages' texts.
+
+    These are the shared lines.  Where both articles are shared too, the
+    pages are copies, and only what stands outside the articles is frame.
+    """
+    shared = shared_lines(page["hashes"], other["hashes"])
+    own = (own_share(page["sizes"], page["main"], {i for i, _ in shared}), own_share(other["sizes"], other["main"], {j for _, j in shared}))
+    if max(own) >= OWN_SHARE:
+        return [i for i, _ in shared]
+    return [i for i, _ in shared if any(page["main"]) and not page["main"][i]]
 
 
 def with_neighbour(pages: DataFrame) -> DataFrame:
-    """Rows of (row, host, path, hashes, ...) plus ``near``, the hashes of the page next to it by path.
+    """Rows of (row, host, path, page) plus ``near``, the page next to it by path.
 
     That is the page before it on the same host, or for the first page the
     one after it.  Pages are sorted over the whole cluster; the last row of each
@@ -132,19 +186,19 @@ def with_neighbour(pages: DataFrame) -> DataFrame:
     ordered = materialize(pages.orderBy("host", "path", "row").withColumn("_at", F.monotonically_increasing_id()), "page-order")
     ordered = ordered.withColumn("_part", F.shiftright("_at", 33)).withColumn("_guest", F.lit(0))
     # One row per sorted part.
-    edge = ordered.groupBy("_part").agg(F.min_by(F.struct("host", "hashes", "_at"), "_at").alias("_first"),
-                                        F.max_by(F.struct("host", "hashes", "_at"), "_at").alias("_last"))
+    edge = ordered.groupBy("_part").agg(F.min_by(F.struct("host", "page", "_at"), "_at").alias("_first"),
+                                        F.max_by(F.struct("host", "page", "_at"), "_at").alias("_last"))
     parts = Window.orderBy("_part")
     guests = (edge.select(F.lead("_part").over(parts).alias("_part"), F.col("_last").alias("_row"))
               .unionByName(edge.select(F.lag("_part").over(parts).alias("_part"), F.col("_first").alias("_row")))
               .where("_part IS NOT NULL").select("_part", "_row.*", F.lit(1).alias("_guest")))
     order = Window.partitionBy("_part").orderBy("_at")
-    page = F.struct("host", "hashes")
+    page = F.struct("host", "page")
     return (ordered.unionByName(guests, allowMissingColumns=True)
             .withColumn("_before", F.lag(page).over(order)).withColumn("_after", F.lead(page).over(order))
             .where("_guest = 0")
-            .withColumn("near", F.when(F.col("_before.host") == F.col("host"), F.col("_before.hashes"))
-                        .when(F.col("_after.host") == F.col("host"), F.col("_after.hashes")))
+            .withColumn("near", F.when(F.col("_before.host") == F.col("host"), F.col("_before.page"))
+                        .when(F.col("_after.host") == F.col("host"), F.col("_after.page")))
             .drop("_at", "_part", "_guest", "_before", "_after"))
 
 
@@ -152,37 +206,36 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text): the main text of each page, one line per block.
 
     Needs page_id, url and html.  Lines that a page shares, in order, with its
-    neighbour by URL are its frame and go, unless an article element holds them
-    or the two pages are copies.  NULL and empty pages have an empty text; a
-    page without URL, or alone on its host, loses no lines by comparison.
+    neighbour by URL are its frame and go; of two copies, each keeps its article.
+    NULL and empty pages have an empty text; a page without URL, or alone on
+    its host, loses no lines by comparison.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
                 found = [page_lines(h or "") for h in part["html"].to_pylist()]
+                lines = [[line for line, _ in x] for x in found]
                 yield pa.RecordBatch.from_arrays(
-                    [part["page_id"], part["url"], pa.array([x for x, _ in found], pa.list_(pa.string())),
-                     pa.array([x for _, x in found]),
-                     pa.array([[xxhash.xxh3_64_intdigest(s) >> 1 for s in x] for x, _ in found], pa.list_(pa.int64()))],
-                    ["page_id", "url", "lines", "article", "hashes"])
+                    [part["page_id"], part["url"], pa.array(lines, pa.list_(pa.string())),
+                     pa.array([{"hashes": [xxhash.xxh3_64_intdigest(s) >> 1 for s in x], "sizes": [len(s) for s in x],
+                                "main": [inside for _, inside in y]} for x, y in zip(lines, found, strict=True)], PAGE)],
+                    ["page_id", "url", "lines", "page"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("hashes", "sizes", "near")), strict=True)
+            rows = zip(batch["page"].to_pylist(), batch["near"].to_pylist(), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], pa.array([frame_lines(*r) for r in rows], pa.list_(pa.int32()))], ["row", "frame"])
 
     found = materialize(
         pages.select(F.col("page_id").cast("long"), "url", "html")
-        .mapInArrow(parse, "page_id long, url string, lines array<string>, article boolean, hashes array<long>")
+        .mapInArrow(parse, "page_id long, url string, lines array<string>, page struct<hashes: array<long>, sizes: array<int>, main: array<boolean>>")
         .withColumn("row", F.monotonically_increasing_id()), "page-lines")
     place = F.regexp_replace("url", r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
-    narrow = found.select("row", F.lower(F.substring_index(place, "/", 1)).alias("host"), place.alias("path"), "hashes",
-                          "article", F.transform("lines", lambda x: F.char_length(x)).alias("sizes"))
-    frames = (with_neighbour(narrow).where("near IS NOT NULL AND NOT article").select("row", "hashes", "sizes", "near")
-              .mapInArrow(compare, "row long, frame array<int>").where(F.size("frame") > 0))
-    frames = materialize(frames, "page-frames")
+    narrow = found.select("row", F.lower(F.substring_index(place, "/", 1)).alias("host"), place.alias("path"), "page")
+    frames = with_neighbour(narrow).where("near IS NOT NULL").select("row", "page", "near").mapInArrow(compare, "row long, frame array<int>")
+    frames = materialize(frames.where(F.size("frame") > 0), "page-frames")
     kept = F.filter("lines", lambda x, i: ~F.coalesce(F.array_contains("frame", i), F.lit(False)))
     return found.join(bounded_broadcast(frames), "row", "left").select("page_id", "url", F.array_join(kept, "\n").alias("text"))
 

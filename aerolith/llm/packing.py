@@ -53,6 +53,7 @@ class ChunkTokens(dict):
     def ids(self, column: pa.Array) -> list[np.ndarray]:
         """The token ids of each text."""
         texts = Texts(column, lower=True)
+        keep_special(texts, Texts(column).bytes)
         start, end = chunks(texts)
         found, first, which = np.unique(texts.span_hashes(start, end), return_index=True, return_inverse=True)
         if len(self) > KNOWN_CHUNKS:
@@ -88,6 +89,15 @@ class ChunkTokens(dict):
         return out
 
 
+def keep_special(texts: Texts, written: np.ndarray) -> None:
+    """Undo lower case in chunks with "<|", since the tokenizer's special tokens start so and heed case."""
+    marks = np.flatnonzero((written[:-1] == ord("<")) & (written[1:] == ord("|")))
+    if len(marks):
+        start, end = texts.words()
+        for i in np.unique(np.searchsorted(start, marks, "right") - 1):
+            texts.bytes[start[i] : end[i]] = written[start[i] : end[i]]
+
+
 def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of runs without white space, with a last full stop or comma on its own.
 

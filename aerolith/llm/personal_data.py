@@ -103,8 +103,9 @@ def domain_dots(text: str) -> Iterator[Match]:
 LOOKALIKE = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
 # Of any length, since the other digits of a number may be written as such.
 SPELLED_RUN = re.compile(rf"\b(?:plus[ -]+)?(?:{NUMBER_WORD})\b(?:[ ,-]+(?:{NUMBER_WORD}|[0-9])\b)*", re.IGNORECASE)
-BRACKETED = re.compile(r"\s*[\[({<]\s*(?P<sign>at|dot|@|\.)\s*[\])}>]\s*", re.IGNORECASE)
-SPOKEN = re.compile(r"\b[A-Za-z0-9._%+-]+\s+at\s+[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*\s+dot\s+[A-Za-z]{2,}\b", re.IGNORECASE)
+# Patterns that begin with white space look back, so that only its first character can begin a match.
+BRACKETED = re.compile(r"(?<!\s)\s*[\[({<]\s*(?P<sign>at|dot|@|\.)\s*[\])}>]\s*", re.IGNORECASE)
+SPOKEN = re.compile(r"(?<=[A-Za-z0-9._%+-])\s+at\s+[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*\s+dot\s+[A-Za-z]{2,}\b", re.IGNORECASE)
 DOTTED = re.compile(r"@[A-Za-z0-9-]+(?:(?:\s+dot\s+|\.)[A-Za-z0-9-]+)*\s+dot\s+[A-Za-z]{2,}\b", re.IGNORECASE)
 STEPS: tuple[Callable[[str], Iterator[Match]], ...] = (lookalikes, spelled_digits, address_signs, domain_dots)
 # A spelled digit counts only next to another digit, as every number has several.

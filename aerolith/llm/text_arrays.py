@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
+PIECE_ROWS = 8192
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -46,17 +47,17 @@ def _powers(base: int, log_size: int) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """base ** 0 to base ** (n - 1), modulo 2 ** 64."""
-    return _powers(base, max(21, int(n).bit_length()))[:n]
+    return _powers(base, max(20, int(n).bit_length()))[:n]
 
 
 def pieces(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of a batch with at most PIECE_BYTES of text, or one longer text."""
+    """Consecutive rows of a batch with at most PIECE_ROWS rows and PIECE_BYTES of text, or one longer text."""
     sizes = np.asarray(pc.binary_length(batch[text]).fill_null(0))
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(sizes):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + PIECE_BYTES, "right")))
+        stop = max(start + 1, min(start + PIECE_ROWS, int(np.searchsorted(ends, before + PIECE_BYTES, "right"))))
         yield batch.slice(start, stop - start)
         start = stop
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm import line_dedup, mixing, near_duplicates, packing, quality
+from aerolith.llm.words import WORD
 from aerolith.session import materialize
 from aerolith.sources.tables import read_table
 
@@ -17,7 +18,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that an earlier one holds; those left without text go."""
-    found = line_dedup.drop_shared_lines(docs).where("n_dropped = 0 OR trim(text) <> ''")
+    found = line_dedup.drop_shared_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))
     return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

@@ -5,9 +5,11 @@ import html
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -287,6 +289,16 @@ def test_packing_round_trip(docs, rows):
         assert end <= 256
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
+def test_tokens_of_random_texts_with_special_tokens():
+    rng = random.Random(3)
+    known = packing.chunk_tokens(packing.default_tokenizer())
+    parts = ["<|endoftext|>", "<|ENDOFTEXT|>", "<|EndOfText|>", "<|startoftext|>", "<|", "|>", " ", "\n", "Ab.", "é,", "<", "Word", "X"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(9))) for _ in range(3000)]
+    want = [e.ids for e in known.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in known.ids(pa.array(texts))] == want
+
+
 # Invented addresses and numbers.
 @pytest.mark.parametrize(("text", "found"), [
     ("mail a.b@mail.example.com, or x@y", [("email", "a.b@mail.example.com", False)]),
@@ -321,6 +333,35 @@ def test_personal_data_equals_plain_patterns():
         assert {s[:3] for s in personal_data.personal_spans(text) if not s[3] and s[0] != "card"} == want
 
 
+@pytest.mark.parametrize("text", ["a." * 500_000 + " one two", " " * 1_000_000 + " one two [at]", "x at " * 200_000 + " one two dot",
+                                  "+1 1-" * 200_000, "a@" * 500_000, "<a " * 350_000, "<a b='" * 170_001, "<script " * 125_000,
+                                  "<div class=share>" + "<p>" * 300_000 + "</i>" * 1000, "[" * 1_000_000 + " one two [at]"])
+def test_a_megabyte_of_hostile_text_takes_seconds(text):
+    began = time.process_time()
+    personal_data.personal_spans(text)
+    html_text.page_lines(text)
+    assert time.process_time() - began < 20
+
+
+@pytest.mark.parametrize(("html_page", "lines"), [
+    ('<article><p class="share">Share this<p>Story of today</article>', ["Story of today"]),
+    ('<article><header class="entry-header"><h1>Headline</h1></header><p>Story', ["Headline", "Story"]),
+    ('<div class="content no-sidebar"><p>Story</p></div><div class="site-header">Top</div>', ["Story"]),
+    ("<p>See <a title=don't>link</a> and <a href='x>y'>more</a></p>", ["See link and more"]),
+    ("<article>Teaser</article><div><p>The story beside it</p></div>", ["Teaser", "The story beside it"]),
+    ('<ul><li class="ad">Buy<li>Own point</ul><div id=comments><p>a<p>b<div>c</div></div>End', ["Own point", "End"]),
+])
+def test_page_lines(html_page, lines):
+    assert [line for line, _ in html_text.page_lines(html_page)] == lines
+
+
+def test_neighbours_lose_a_shared_notice_inside_the_article(spark):
+    made = [(i, f"http://a.example/{i}", f"<main><p>This site was moved</p><p>Story {i} of many</p></main>") for i in range(4)]
+    made += [(10 + i, f"http://b.example/{i}", f"<div>Frame of B</div><article><p>One text</p><p>twice {i // 2}</p></article>") for i in range(2)]
+    found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Story {i} of many" for i in range(4)} | {10: "One text\ntwice 0", 11: "One text\ntwice 0"}
+
+
 def test_page_text(spark):
     def page(i, body):
         return i, f"http://a.example/x/{i}?q=1", f"<html><head><title>t</title></head><body>{body}</body></html>"
@@ -332,7 +373,7 @@ def test_page_text(spark):
              (30, None, None), (31, "http://b.example", "plain"), (32, "http://c.example/1", "<p>same</p>"), (33, "http://c.example/2", "<p>same</p>")]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).collect()}
     assert found == {i: f"Story {i} has its <own> words.\nAnd {i} a second" for i in range(6)} | {
-        60: "Head\nImprint of A", 30: "", 31: "plain", 32: "same", 33: "same"}
+        60: "Head", 30: "", 31: "plain", 32: "same", 33: "same"}
     assert html.unescape("&lt;") == "<"
 
 
