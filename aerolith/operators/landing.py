@@ -18,39 +18,31 @@ PARSED_EVENT_COLUMNS = [
 ]
 
 
-def notification_records(events: DataFrame) -> DataFrame:
-    """One row per delivery and payload record; payloads without Records yield nothing."""
-    # A delivery without readable records still is the notification's first receipt.
-    first = F.min("received_at").over(Window.partitionBy("message_id"))
-    parsed = events.select("message_id", "received_at", first.alias("first_received"),
-                           F.from_json("payload", NOTIFICATION_SCHEMA).alias("j"))
-    rec = parsed.select("message_id", "received_at", "first_received", F.explode("j.Records").alias("r"))
+def object_records(events: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per delivery and payload record; with ``keep_empty`` also one, all NULL, for a delivery without records."""
+    records = F.from_json("payload", NOTIFICATION_SCHEMA)["Records"]
+    rec = events.select("message_id", "received_at", (F.explode_outer if keep_empty else F.explode)(records).alias("r"))
     event_time = F.coalesce(*[F.try_to_timestamp(F.col("r.eventTime"), F.lit(f)) for f in EVENT_TIME_FORMATS])
     return rec.select(
-        "message_id", "received_at", "first_received",
+        "message_id", "received_at",
         event_time.alias("event_time"),
         F.col("r.eventName").alias("event_name"),
         F.col("r.s3.bucket.name").alias("bucket"),
         F.try_url_decode(F.col("r.s3.object.key")).alias("object_key"),
         F.col("r.s3.object.size").alias("size"),
         F.col("r.s3.object.eTag").alias("etag"),
+        *([F.col("r").isNotNull().alias("is_record")] if keep_empty else []),
     )
 
 
 def parse_notifications(events: DataFrame) -> DataFrame:
-    """Each notified object record once, stamped with its notification's first receipt.
+    """Each distinct notified record once, stamped with its notification's first receipt.
 
     Deliveries sharing a message_id are one notification; its received_at
-    is the earliest delivery.  Grouping is per notification, so no group
-    grows with the flight data.
+    is the earliest delivery, with records or without.
     """
-    rows = notification_records(events)
-    fields = F.struct("event_time", "event_name", "bucket", "size", "etag")
-    one = rows.groupBy("message_id", "object_key", "first_received").agg(
-        F.min_by(fields, F.struct("received_at", fields)).alias("f"))
-    return one.select(
-        "message_id", F.col("first_received").alias("received_at"), "f.event_time", "f.event_name",
-        "f.bucket", "object_key", "f.size", "f.etag")
+    first = F.min("received_at").over(Window.partitionBy("message_id"))
+    return object_records(events.withColumn("received_at", first)).select(*PARSED_EVENT_COLUMNS).distinct()
 
 
 def reconcile(listing: DataFrame, notified: DataFrame) -> DataFrame:

@@ -39,19 +39,17 @@ def parse_landing_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_notifications(read_table(spark, tables_dir, "landing_events"))
 
 
-_DECODED_KEY = "url_decode(replace(r.s3.object.key, '+', ' '))"
+DECODED_KEY_SQL = "url_decode(replace(r.s3.object.key, '+', ' '))"
 PARSED_EVENTS_SQL = f"""
 WITH d AS (
   SELECT message_id, received_at, min(received_at) OVER (PARTITION BY message_id) AS first_received,
          unnest(from_json(payload, '{{"Records":[{{"eventTime":"VARCHAR","eventName":"VARCHAR",
            "s3":{{"bucket":{{"name":"VARCHAR"}},"object":{{"key":"VARCHAR","size":"BIGINT","eTag":"VARCHAR"}}}}}}]}}').Records) AS r
   FROM landing_events)
-SELECT message_id, first_received AS received_at,
-       arg_min(strptime(r.eventTime, '%Y-%m-%dT%H:%M:%S.%gZ'), received_at) AS event_time,
-       arg_min(r.eventName, received_at) AS event_name, arg_min(r.s3.bucket.name, received_at) AS bucket,
-       {_DECODED_KEY} AS object_key, arg_min(r.s3.object.size, received_at) AS size,
-       arg_min(r.s3.object.eTag, received_at) AS etag
-FROM d GROUP BY message_id, first_received, {_DECODED_KEY}
+SELECT DISTINCT message_id, first_received AS received_at, strptime(r.eventTime, '%Y-%m-%dT%H:%M:%S.%gZ') AS event_time,
+       r.eventName AS event_name, r.s3.bucket.name AS bucket, {DECODED_KEY_SQL} AS object_key, r.s3.object.size AS size,
+       r.s3.object.eTag AS etag
+FROM d
 """
 
 

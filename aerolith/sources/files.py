@@ -11,6 +11,7 @@ one; else a first pass over the files finds them.
 from __future__ import annotations
 
 import csv
+import re
 from collections import defaultdict
 from functools import reduce
 
@@ -36,27 +37,36 @@ def _text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
+def literal(path: str) -> str:
+    """``path`` with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def read_csv_layout(spark: SparkSession, paths: list[str], columns: list[str], multi_line: bool = True) -> DataFrame:
-    """Read files sharing one header; a file whose header differs fails the read."""
+    """Read the files of exactly these names, which share one header; a file whose header differs fails the read."""
     options = {**CSV_OPTIONS, "multiLine": str(multi_line).lower()}
-    return (spark.read.options(**options).schema(_text_schema(columns)).csv(paths)
+    return (spark.read.options(**options).schema(_text_schema(columns)).csv([literal(p) for p in paths])
             .withColumn("_path", F.col("_metadata.file_path")))
 
 
 def relative_key(path: Column, root: str) -> Column:
     """A file's path below ``root``, from the URI-encoded path of its metadata."""
-    # Decoding keeps a literal '+'.  The default store adds its scheme and host to a plain root.
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    # Decoding keeps a literal '+'.
+    return path_below(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), root)
+
+
+def path_below(path: Column, root: str) -> Column:
+    """A file's path below ``root``; the default store adds its scheme and host to a plain root."""
     folder = root.rstrip("/").split("://", 1)[-1].removeprefix("file:")
-    return F.regexp_extract(decoded, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?/*\Q" + folder.lstrip("/") + r"\E/(.*)$", 1)
+    return F.regexp_extract(path, r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://[^/]*)?/*\Q" + folder.lstrip("/") + r"\E/(.*)$", 1)
 
 
-def list_raw_files(spark: SparkSession, root: str) -> DataFrame:
-    """(object_key, header_line) of every file under ``root`` that has a first line.
+def list_raw_files(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame:
+    """(object_key, header_line) of every file under ``root``, or of ``keys`` there, that has a first line.
 
     Reads the files once as lines; each task passes on one line per file.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(root).select(
+    lines = spark.read.option("recursiveFileLookup", "true").text(literal(root) if keys is None else [literal(f"{root.rstrip('/')}/{k}") for k in keys]).select(
         F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"), "value")
     # Ids rise within a task, and one task reads the whole first block of a file.

@@ -7,29 +7,30 @@ without losing or double-counting a row.  No watermark is set: late rows
 month, so group state is kept for every group.  That state grows with
 months x routes x carriers, not with flights.
 
-Results are written in ``foreachBatch`` as full overwrites (or, for the
-notification log, as appends of rows not yet present), which makes a
-replayed batch after a crash harmless.
+Results are written in ``foreachBatch`` as full overwrites, which makes a
+replayed batch after a crash harmless; the notification log is appended by
+Spark's file sink, which keeps each batch once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.errors import AnalysisException
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aerolith.functions.dates import utc_date
-from aerolith.operators.aggregate import aggregate, gold_measures
+from aerolith.operators.aggregate import add_totals, additive_totals, aggregate, gold_measures, measures_of_totals
 from aerolith.operators.enrich import attach_names
-from aerolith.operators.landing import PARSED_EVENT_COLUMNS, parse_notifications
+from aerolith.operators.landing import PARSED_EVENT_COLUMNS, object_records
 from aerolith.operators.prepare import prepare_flights
 from aerolith.plans.publish import publish
 from aerolith.plans.reports import carrier_monthly_on_time
-from aerolith.schema import CUSTOMERS_COLUMNS, GOLD_DATABASE, GROUP_KEYS
-from aerolith.sources.files import overwrite_parquet
+from aerolith.schema import CUSTOMERS_COLUMNS, GOLD_DATABASE, GROUP_KEYS, USED_COLUMNS
+from aerolith.sources.files import list_raw_files, overwrite_parquet, path_below, read_raw_csv
 
 
 def _start(frame: DataFrame, mode: str, sink: Callable[[DataFrame, int], None], checkpoint: str,
@@ -88,27 +89,58 @@ def start_landed_per_day_stream(rows: DataFrame, read_listing: Callable[[SparkSe
     return _start(per_file, "complete", sink, checkpoint, available_now)
 
 
+def first_seen(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """New records of one notification, stamped with its first receipt; the state holds that time and the records seen."""
+    rows = pd.concat(list(parts), ignore_index=True)
+    first, seen = state.get if state.exists else (None, [])
+    first = rows["received_at"].min() if first is None else first
+    known = set(seen)
+    new = rows[rows["is_record"] & ~rows["record"].isin(known)].drop_duplicates("record").assign(received_at=first)
+    state.update((first, [*seen, *new["record"]]))
+    yield new[PARSED_EVENT_COLUMNS]
+
+
 def start_notification_stream(events: DataFrame, out_path: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
-    """Append each notified object once, however often or late it is redelivered.
+    """Append each notified record once to the Parquet folder ``out_path``, however often or late it is redelivered.
 
-    Each batch is parsed and de-duplicated on its own, then compared with
-    what the output already holds: records already written are dropped and
-    a repeat's receipt time never replaces the earlier one.
+    Notifications come in the order of their receipt.  State is kept per
+    notification: its first receipt, with records or without, and a digest of each record.
     """
+    rows = object_records(events, keep_empty=True)
+    record = F.md5(F.to_json(F.struct(*[c for c in PARSED_EVENT_COLUMNS if c != "received_at"])))
+    new = rows.withColumn("record", record).withColumn("size", F.col("size").cast("string")).groupBy("message_id").applyInPandasWithState(
+        first_seen, "message_id string, received_at timestamp, event_time timestamp, event_name string, bucket string, object_key string, "
+        "size string, etag string", "first timestamp, seen array<string>", "append", GroupStateTimeout.NoTimeout)
+    writer = (new.withColumn("size", F.col("size").cast("bigint")).writeStream.format("parquet").outputMode("append")
+              .option("path", out_path).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
+def start_csv_gold_stream(spark: SparkSession, raw_folder: str, lookups: Callable[[], dict[str, DataFrame]], gold_root: str,
+                          checkpoint: str, totals: str, database: str = GOLD_DATABASE, db_location: str | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep both gold tables current as CSV files of any layout arrive at any depth of ``raw_folder``.
+
+    The stream is one of file names; each batch reads its own files by their
+    headers and adds their counts and sums to those of all files before.
+    The folder ``totals`` holds them for the last two batches, in turns, so a batch that
+    is replayed starts from the same totals again and counts no file twice.
+    """
+    names = (spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+             .option("recursiveFileLookup", "true").load(raw_folder).select("path"))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parsed = parse_notifications(batch)
-        try:
-            existing = spark.read.parquet(out_path).select("message_id", "object_key", "received_at")
-        except AnalysisException:
-            existing = None  # nothing written yet
-        if existing is not None:
-            keys = existing.select(F.col("message_id").alias("_message"), F.col("object_key").alias("_object"))
-            known = F.col("message_id").eqNullSafe(F.col("_message")) & F.col("object_key").eqNullSafe(F.col("_object"))
-            first = existing.groupBy("message_id").agg(F.min("received_at").alias("seen"))
-            parsed = parsed.join(keys, known, "left_anti").join(first, "message_id", "left")
-            parsed = parsed.withColumn("received_at", F.least("received_at", "seen")).drop("seen")
-        parsed.select(*PARSED_EVENT_COLUMNS).write.mode("append").parquet(out_path)
-
-    return _start(events, "append", sink, checkpoint, available_now)
+        session = batch.sparkSession
+        keys = [r["key"] for r in batch.select(path_below(F.col("path"), raw_folder).alias("key")).toLocalIterator()]
+        if not keys:
+            return
+        rows = read_raw_csv(session, raw_folder, list_raw_files(session, raw_folder, keys), USED_COLUMNS)
+        new = additive_totals(prepare_flights(rows))
+        if batch_id:
+            new = add_totals(new.unionByName(session.read.parquet(f"{totals}/{(batch_id - 1) % 2}")))
+        overwrite_parquet(new, f"{totals}/{batch_id % 2}")
+        groups = measures_of_totals(session.read.parquet(f"{totals}/{batch_id % 2}"))
+        publish(attach_names(groups, lookups()).select(*CUSTOMERS_COLUMNS), gold_root, session, database, db_location)
+
+    return _start(names, "append", sink, checkpoint, available_now)
