@@ -1,15 +1,16 @@
 """Removing long passages that documents share, byte by byte.
 
-The search doubles the length of the strings it ranks.  The first step ranks
-strings of half the wanted length, at anchor positions that equal passages
-have in common, and drops those found in one document only.  The second joins
-two neighbouring halves to strings of the full length and ranks these wherever
-a half was left.  Hashes stand in for the ranks, and Spark brings equal ones together.
+All strings of the wanted length that lie next to each other and have the same
+anchor, the smallest hash of the short strings inside them, form a run.  Equal strings
+have equal anchors, so they can only stand in runs of one anchor.  The first step
+finds runs that an earlier document holds as a whole.  Only anchors that are
+left with different runs of several documents go on to the second step,
+which compares their strings one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.text_arrays import Texts, mixed, pieces
-from aerolith.session import materialize
+from aerolith.session import bounded_broadcast, materialize
 from aerolith.sources.tables import read_table
 
 MIN_BYTES = 50
-# Bytes of text whose strings are compared in one group.
+# Bytes of text whose strings are compared in one group, and the least number of groups.
 GROUP_BYTES = 8 << 20
-RANKED = "bucket long, hashes binary, docs binary, starts binary, sizes binary"
+LEAST_GROUPS = 256
+RUNS = "bucket int, anchors binary, hashes binary, docs binary, starts binary, sizes binary"
+FOUND = "doc_id long, gone binary, open binary"
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,14 +41,14 @@ def anchored_runs(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     """(start, length, anchor) of runs of string starts that share an anchor.
 
     The anchor of a string of ``size`` bytes is the smallest hash of the
-    strings of half its length inside it, so equal strings have equal anchors.
+    strings of a third of its length inside it, so equal strings have equal anchors.
     """
-    n, half = len(texts.bytes), size // 2
+    n, part = len(texts.bytes), max(1, size // 3)
     if n < size:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    start = np.arange(n - half + 1)
+    start = np.arange(n - part + 1)
     anchor = np.zeros(n + 1, np.uint64)
-    anchor[: n - size + 1] = sliding_min(texts.span_hashes(start, start + half) | np.uint64(1), size - half + 1)
+    anchor[: n - size + 1] = sliding_min(texts.span_hashes(start, start + part) | np.uint64(1), size - part + 1)
     # Strings that would run past the end of their text have none.
     change = np.zeros(n + 1, np.int64)
     np.add.at(change, np.maximum(texts.at[:-1], texts.at[1:] - size + 1), 1)
@@ -61,69 +64,67 @@ def anchored_runs(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     return runs[full], length[full], anchor[runs[full]]
 
 
-def ranked(anchor: np.ndarray, hashes: np.ndarray, docs: np.ndarray, start: np.ndarray, size: np.ndarray,
-           buckets: int) -> pa.RecordBatch:
-    """One row per bucket with its runs; ``hashes`` holds ``size`` values for each run."""
-    bucket = (mixed(anchor) % np.uint64(buckets)).astype(np.int64)
+def dealt(anchor: np.ndarray, hashes: np.ndarray, docs: np.ndarray, start: np.ndarray, size: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket with its runs, or with single strings as runs of one."""
+    bucket = (mixed(anchor) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    ends = np.cumsum(size)
-    place = np.repeat((ends - size)[order] - np.cumsum(size[order]) + size[order], size[order]) + np.arange(len(hashes))
-    hashes, docs, start, size, bucket = hashes[place], docs[order], start[order], size[order], bucket[order]
+    bucket = bucket[order]
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-    at = np.concatenate([[0], np.cumsum(size)])
-    spans = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
-    columns = [[hashes[at[a] : at[b]].tobytes() for a, b in spans], *([x[a:b].tobytes() for a, b in spans]
-               for x in (docs, start.astype(np.int64), size.astype(np.int32)))]
-    return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), *[pa.array(c, pa.binary()) for c in columns]],
-                                      ["bucket", "hashes", "docs", "starts", "sizes"])
+    columns = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)], pa.binary())
+               for x in ((anchor >> np.uint64(32)).astype(np.uint32)[order], hashes[order], docs.astype(np.int64)[order],
+                         start.astype(np.int32)[order], size.astype(np.int32)[order])]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), *columns], ["bucket", "anchors", "hashes", "docs", "starts", "sizes"])
 
 
 def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def found_again(later_only: bool) -> Callable[[pa.Table], pa.Table]:
-    """For the runs of one bucket, (doc_id, found) with what stands in several documents.
+def groups(*keys: np.ndarray) -> np.ndarray:
+    """The start of each group of equal rows in sorted columns."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def held_before(group: pa.Table) -> pa.Table:
+    """(doc_id, gone, open) for the runs of one bucket.
 
-    ``found`` holds the anchors of such strings, or with ``later_only`` the
-    starts of those that a document with a smaller doc_id holds too.
+    ``gone`` holds (start, length) of runs that stand in a document with a
+    smaller doc_id.  The others are ``open`` if their anchor has others of another document.
     """
-    def find(group: pa.Table) -> pa.Table:
-        hashes, size = joined(group["hashes"], np.uint64), joined(group["sizes"], np.int32)
-        docs = np.repeat(joined(group["docs"], np.int64), size)
-        order = np.argsort(hashes)
-        first = np.flatnonzero(np.concatenate([[True], np.diff(hashes[order]) != 0])) if len(hashes) else np.zeros(0, int)
-        count = np.diff(np.append(first, len(hashes)))
-        least, most = (f.reduceat(docs[order], first) if len(first) else docs for f in (np.minimum, np.maximum))
-        again = np.zeros(len(hashes), bool)
-        again[order] = docs[order] > np.repeat(least, count) if later_only else np.repeat(least < most, count)
-        if later_only:
-            ends = np.cumsum(size)
-            values = np.repeat(joined(group["starts"], np.int64) - ends + size, size) + np.arange(len(hashes))
-        else:
-            values = hashes
-        docs, values = docs[again], values[again]
-        order = np.argsort(docs, kind="stable")
-        docs, values = docs[order], values[order]
-        cuts = np.append(np.flatnonzero(np.concatenate([[True], np.diff(docs) != 0])) if len(docs) else np.zeros(0, int), len(docs))
-        return pa.table({"doc_id": pa.array(docs[cuts[:-1]], pa.int64()),
-                         "found": pa.array([packed(values[a:b], later_only) for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                                           pa.binary())})
-
-    return find
-
-
-def packed(values: np.ndarray, as_runs: bool) -> bytes:
-    """Distinct values; positions as pairs of a run's start and end."""
-    values = np.unique(values)
-    if as_runs:
-        cuts = np.flatnonzero(np.concatenate([[True], np.diff(values) != 1]))
-        values = np.stack([values[cuts], values[np.append(cuts[1:], len(values)) - 1] + 1], axis=1)
-    return values.tobytes()
+    columns = [joined(group[c], k) for c, k in (("anchors", np.uint32), ("hashes", np.uint64), ("docs", np.int64),
+                                                ("starts", np.int32), ("sizes", np.int32))]
+    order = np.lexsort((columns[2], columns[1], columns[0]))
+    anchor, hashes, docs, start, size = (c[order] for c in columns)
+    same = groups(anchor, hashes)
+    again = docs > np.repeat(docs[same], np.diff(np.append(same, len(docs))))
+    left = np.flatnonzero(~again)
+    open_ = np.zeros(len(docs), bool)
+    if len(left):
+        first = groups(anchor[left])
+        several = np.minimum.reduceat(docs[left], first) < np.maximum.reduceat(docs[left], first)
+        open_[left] = np.repeat(several, np.diff(np.append(first, len(left))))
+    kept = np.flatnonzero(again | open_)
+    kept = kept[np.lexsort((start[kept], docs[kept]))]
+    spans = np.stack([start[kept], size[kept]], axis=1)
+    cuts = np.append(groups(docs[kept]), len(kept))
+    parts = [(spans[a:b], again[kept[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pa.table({"doc_id": pa.array(docs[kept][cuts[:-1]], pa.int64()), "gone": pa.array([x[g].tobytes() for x, g in parts], pa.binary()),
+                     "open": pa.array([x[~g].tobytes() for x, g in parts], pa.binary())})
 
 
 def by_document(found: DataFrame) -> DataFrame:
-    return found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("found").alias("found"))
+    return found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("gone").alias("gone"), F.collect_list("open").alias("open"))
+
+
+def every_start(spans: np.ndarray) -> np.ndarray:
+    """All string starts of (start, length) runs."""
+    size = spans[:, 1].astype(np.int64)
+    ends = np.cumsum(size)
+    return np.repeat(spans[:, 0] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -134,70 +135,68 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     is what remains, as bytes.  NULL is an empty text.  Repeats within one document, or
     within rows of equal doc_id, stay.
 
-    Whole copies are told by their hashes and take no part in the second step.
+    Whole copies are told by their hashes and take no part in either step.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     names = materialize(docs.select("doc_id", F.octet_length("text").cast("long").alias("n"), F.xxhash64("text").alias("a"),
                                     F.xxhash64(F.lit(1), "text").alias("b")), "repeat-names")
     total = names.agg(F.sum("n")).first()[0] or 0
-    buckets = 1 + total // GROUP_BYTES
+    buckets = LEAST_GROUPS + total // GROUP_BYTES
     first = names.where(F.col("n") >= min_bytes).groupBy("n", "a", "b").agg(
         F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
-    copies = materialize(names.join(first, ["n", "a", "b"]).where("doc_id > _first").select(F.col("doc_id").alias("_copy"), "n").distinct(),
+    copies = materialize(names.join(first, ["n", "a", "b"]).where("doc_id > _first").select(F.col("doc_id").alias("_copy")).distinct(),
                          "repeat-copies")
+    known = bounded_broadcast(copies)
+    own = docs.join(known, F.col("doc_id") == F.col("_copy"), "left_anti")
 
-    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 texts = Texts(piece["text"])
-                start, _, anchor = anchored_runs(texts, min_bytes)
-                ids = np.asarray(piece["doc_id"])[texts.of(start)]
-                yield ranked(anchor, anchor, ids, np.zeros(len(start)), np.ones(len(start), np.int64), buckets)
+                start, length, anchor = anchored_runs(texts, min_bytes)
+                row = texts.of(start)
+                yield dealt(anchor, texts.span_hashes(start, start + length + min_bytes - 1), np.asarray(piece["doc_id"])[row],
+                            start - texts.at[row], length, buckets)
 
-    def wholes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 texts = Texts(piece["text"])
-                start, length, anchor = anchored_runs(texts, min_bytes)
-                row = texts.of(start)
-                known = [np.frombuffer(b"".join(x), np.uint64) for x in piece["found"].to_pylist()]
-                salt = mixed(np.arange(1, len(known) + 1, dtype=np.uint64))
-                shared = np.isin(anchor ^ salt[row], np.concatenate([k ^ s for k, s in zip(known, salt, strict=True)]))
-                start, length, anchor, row = start[shared], length[shared], anchor[shared], row[shared]
-                ends = np.cumsum(length)
-                every = np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
-                yield ranked(anchor, texts.span_hashes(every, every + min_bytes), np.asarray(piece["doc_id"])[row],
-                             start - texts.at[row], length, buckets)
-
-    result = "doc_id long, found binary"
-    half = by_document(docs.mapInArrow(halves, RANKED).groupBy("bucket").applyInArrow(found_again(False), result))
-    half = materialize(half.join(copies, F.col("_doc") == F.col("_copy"), "left_anti"), "repeat-halves")
-    likely = docs.join(half, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "found")
-    whole = materialize(by_document(likely.mapInArrow(wholes, RANKED).groupBy("bucket").applyInArrow(found_again(True), result)),
-                        "repeat-wholes")
-    lost = whole.join(copies, F.col("_doc") == F.col("_copy"), "full").select(
-        F.coalesce("_doc", "_copy").alias("_doc"), "found", F.col("_copy").isNotNull().alias("copy"))
+                spans = [np.frombuffer(b"".join(x), np.int32).reshape(-1, 2) for x in piece["open"].to_pylist()]
+                spans = [every_start(x) for x in spans]
+                row = np.repeat(np.arange(len(spans)), [len(x) for x in spans])
+                start = np.concatenate(spans) + texts.at[row]
+                hashes = texts.span_hashes(start, start + min_bytes)
+                yield dealt(hashes, hashes, np.asarray(piece["doc_id"])[row], start - texts.at[row], np.ones(len(start)), buckets)
+
+    whole = materialize(by_document(own.mapInArrow(runs, RUNS).groupBy("bucket").applyInArrow(held_before, FOUND)), "repeat-runs")
+    unsure = whole.select("_doc", F.filter("open", lambda x: F.octet_length(x) > 0).alias("open")).where(F.size("open") > 0)
+    likely = docs.join(unsure, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "open")
+    single = materialize(by_document(likely.mapInArrow(strings, RUNS).groupBy("bucket").applyInArrow(held_before, FOUND)), "repeat-strings")
+    lost = whole.select("_doc", "gone").unionAll(single.select("_doc", "gone")).groupBy("_doc").agg(F.flatten(F.collect_list("gone")).alias("gone"))
+    lost = lost.select("_doc", "gone", F.lit(False).alias("copy")).unionAll(
+        copies.select("_copy", F.lit(None).cast("array<binary>"), F.lit(True)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 texts = Texts(piece["text"])
                 rows = []
-                for i, (found, copy) in enumerate(zip(piece["found"].to_pylist(), piece["copy"].to_pylist(), strict=True)):
+                for i, (found, copy) in enumerate(zip(piece["gone"].to_pylist(), piece["copy"].to_pylist(), strict=True)):
                     text = texts.bytes[texts.at[i] : texts.at[i + 1]]
                     change = np.zeros(len(text) + 1, np.int64)
-                    runs = np.frombuffer(b"".join(found or []), np.int64).reshape(-1, 2)
-                    np.add.at(change, runs[:, 0], 1)
-                    np.add.at(change, runs[:, 1] + min_bytes - 1, -1)
+                    spans = np.frombuffer(b"".join(found or []), np.int32).reshape(-1, 2)
+                    np.add.at(change, spans[:, 0], 1)
+                    np.add.at(change, spans.sum(axis=1) + min_bytes - 1, -1)
                     gone = np.cumsum(change[:-1]) > 0
                     gone |= bool(copy)
-                    spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                    rows.append((len(text), int(gone.sum()), spans, text[~gone].tobytes()))
+                    n_spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+                    rows.append((len(text), int(gone.sum()), n_spans, text[~gone].tobytes()))
                 columns = zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)
                 yield pa.RecordBatch.from_arrays([piece["doc_id"], *[pa.array(c, k) for c, k in columns]],
                                                  ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(lost, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "found", "copy").mapInArrow(
+    return docs.join(lost, F.col("doc_id") == F.col("_doc"), "left").select("doc_id", "text", "gone", "copy").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -182,6 +182,21 @@ def test_line_dedup(docs, rows):
 
 
 def test_shared_passages(docs, rows):
+    passages_equal_plain_ones(docs, [r[:2] for r in rows])
+
+
+def test_shared_passages_of_few_letters(spark):
+    rng = random.Random(12)
+    texts = ["".join(rng.choice("ab") for _ in range(400)) for _ in range(6)] + ["ab" * 200, "a" * 700, "b" + "a" * 420]
+    for _ in range(80):
+        a, b = rng.choice(texts), rng.choice(texts)
+        i, j = rng.randrange(len(a)), rng.randrange(len(b))
+        texts.append(a[i:i + rng.randrange(45, 160)] + rng.choice(["", "c", "é"]) + b[j:j + rng.randrange(45, 160)])
+    made = list(enumerate(rng.sample(texts, len(texts))))
+    passages_equal_plain_ones(spark.createDataFrame(made, "doc_id long, text string").repartition(5), made)
+
+
+def passages_equal_plain_ones(docs, rows):
     first = {}
     for doc, text, *_ in rows:
         data = (text or "").encode()
