@@ -41,9 +41,9 @@ def anchored_runs(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     """(start, length, anchor) of runs of string starts that share an anchor.
 
     The anchor of a string of ``size`` bytes is the smallest hash of the
-    strings of a third of its length inside it, so equal strings have equal anchors.
+    strings of half its length inside it, so equal strings have equal anchors.
     """
-    n, part = len(texts.bytes), max(1, size // 3)
+    n, part = len(texts.bytes), size // 2
     if n < size:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
     start = np.arange(n - part + 1)
@@ -65,14 +65,19 @@ def anchored_runs(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def dealt(anchor: np.ndarray, hashes: np.ndarray, docs: np.ndarray, start: np.ndarray, size: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket with its runs, or with single strings as runs of one."""
-    bucket = (mixed(anchor) % np.uint64(buckets)).astype(np.int32)
+    """One row per bucket with its runs; ``hashes`` has one value for each run, or one for each of its strings."""
+    bucket = (mixed(anchor.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
+    bucket, size = bucket[order], size.astype(np.int32)
+    if len(hashes) > len(order):
+        hashes = hashes[every_start(np.stack([np.cumsum(size) - size, size], axis=1)[order])]
+        at = np.concatenate([[0], np.cumsum(size[order], dtype=np.int64)])
+    else:
+        hashes, at = hashes[order], np.arange(len(order) + 1)
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-    columns = [pa.array([x[a:b].tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)], pa.binary())
-               for x in ((anchor >> np.uint64(32)).astype(np.uint32)[order], hashes[order], docs.astype(np.int64)[order],
-                         start.astype(np.int32)[order], size.astype(np.int32)[order])]
+    columns = [pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
+               for x, ends in ((anchor[order], cuts), (hashes, at[cuts]), (docs.astype(np.int64)[order], cuts),
+                               (start.astype(np.int32)[order], cuts), (size[order], cuts))]
     return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), *columns], ["bucket", "anchors", "hashes", "docs", "starts", "sizes"])
 
 
@@ -92,27 +97,34 @@ def groups(*keys: np.ndarray) -> np.ndarray:
 def held_before(group: pa.Table) -> pa.Table:
     """(doc_id, gone, open) for the runs of one bucket.
 
-    ``gone`` holds (start, length) of runs that stand in a document with a
-    smaller doc_id.  The others are ``open`` if their anchor has others of another document.
+    ``gone`` holds (start, length) of what stands in a document with a smaller
+    doc_id.  Other runs are ``open``, as (start, length, anchor), if their anchor has
+    others of another document.  Runs that come with a hash for each string are
+    taken apart.
     """
     columns = [joined(group[c], k) for c, k in (("anchors", np.uint32), ("hashes", np.uint64), ("docs", np.int64),
                                                 ("starts", np.int32), ("sizes", np.int32))]
+    apart = len(columns[1]) > len(columns[0])
+    if apart:
+        anchor, hashes, docs, start, size = columns
+        start = every_start(np.stack([start, size], axis=1)).astype(np.int32)
+        columns = [np.repeat(anchor, size), hashes, np.repeat(docs, size), start, np.ones(len(start), np.int32)]
     order = np.lexsort((columns[2], columns[1], columns[0]))
     anchor, hashes, docs, start, size = (c[order] for c in columns)
     same = groups(anchor, hashes)
     again = docs > np.repeat(docs[same], np.diff(np.append(same, len(docs))))
     left = np.flatnonzero(~again)
     open_ = np.zeros(len(docs), bool)
-    if len(left):
+    if len(left) and not apart:
         first = groups(anchor[left])
         several = np.minimum.reduceat(docs[left], first) < np.maximum.reduceat(docs[left], first)
         open_[left] = np.repeat(several, np.diff(np.append(first, len(left))))
     kept = np.flatnonzero(again | open_)
     kept = kept[np.lexsort((start[kept], docs[kept]))]
-    spans = np.stack([start[kept], size[kept]], axis=1)
+    spans = np.stack([start[kept], size[kept], anchor[kept].view(np.int32)], axis=1)
     cuts = np.append(groups(docs[kept]), len(kept))
     parts = [(spans[a:b], again[kept[a:b]]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return pa.table({"doc_id": pa.array(docs[kept][cuts[:-1]], pa.int64()), "gone": pa.array([x[g].tobytes() for x, g in parts], pa.binary()),
+    return pa.table({"doc_id": pa.array(docs[kept][cuts[:-1]], pa.int64()), "gone": pa.array([merged(x[g, :2]).tobytes() for x, g in parts], pa.binary()),
                      "open": pa.array([x[~g].tobytes() for x, g in parts], pa.binary())})
 
 
@@ -120,6 +132,15 @@ def by_document(found: DataFrame) -> DataFrame:
     return found.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("gone").alias("gone"), F.collect_list("open").alias("open"))
 
 
+def merged(spans: np.ndarray) -> np.ndarray:
+    """Sorted (start, length) with neighbours joined."""
+    if not len(spans):
+        return spans
+    ends = spans.sum(axis=1)
+    first = np.flatnonzero(np.concatenate([[True], spans[1:, 0] != ends[:-1]]))
+    return np.stack([spans[first, 0], ends[np.append(first[1:], len(spans)) - 1] - spans[first, 0]], axis=1).astype(np.int32)
+
+
 def every_start(spans: np.ndarray) -> np.ndarray:
     """All string starts of (start, length) runs."""
     size = spans[:, 1].astype(np.int64)
@@ -155,19 +176,18 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
                 texts = Texts(piece["text"])
                 start, length, anchor = anchored_runs(texts, min_bytes)
                 row = texts.of(start)
-                yield dealt(anchor, texts.span_hashes(start, start + length + min_bytes - 1), np.asarray(piece["doc_id"])[row],
+                yield dealt((anchor >> np.uint64(32)).astype(np.uint32), texts.span_hashes(start, start + length + min_bytes - 1), np.asarray(piece["doc_id"])[row],
                             start - texts.at[row], length, buckets)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
                 texts = Texts(piece["text"])
-                spans = [np.frombuffer(b"".join(x), np.int32).reshape(-1, 2) for x in piece["open"].to_pylist()]
-                spans = [every_start(x) for x in spans]
-                row = np.repeat(np.arange(len(spans)), [len(x) for x in spans])
-                start = np.concatenate(spans) + texts.at[row]
-                hashes = texts.span_hashes(start, start + min_bytes)
-                yield dealt(hashes, hashes, np.asarray(piece["doc_id"])[row], start - texts.at[row], np.ones(len(start)), buckets)
+                held = [np.frombuffer(b"".join(x), np.int32).reshape(-1, 3) for x in piece["open"].to_pylist()]
+                row, spans = np.repeat(np.arange(len(held)), [len(x) for x in held]), np.concatenate(held)
+                start = every_start(np.stack([spans[:, 0] + texts.at[row], spans[:, 1]], axis=1))
+                yield dealt(np.ascontiguousarray(spans[:, 2]).view(np.uint32), texts.span_hashes(start, start + min_bytes),
+                            np.asarray(piece["doc_id"])[row], spans[:, 0], spans[:, 1], buckets)
 
     whole = materialize(by_document(own.mapInArrow(runs, RUNS).groupBy("bucket").applyInArrow(held_before, FOUND)), "repeat-runs")
     unsure = whole.select("_doc", F.filter("open", lambda x: F.octet_length(x) > 0).alias("open")).where(F.size("open") > 0)
