@@ -75,14 +75,22 @@ def dealt(anchor: np.ndarray, hashes: np.ndarray, docs: np.ndarray, start: np.nd
     else:
         hashes, at = hashes[order], np.arange(len(order) + 1)
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-    columns = [pa.array([x[a:b].tobytes() for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
+    columns = [pa.array([by_place(x[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
                for x, ends in ((anchor[order], cuts), (hashes, at[cuts]), (docs.astype(np.int64)[order], cuts),
                                (start.astype(np.int32)[order], cuts), (size[order], cuts))]
     return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), *columns], ["bucket", "anchors", "hashes", "docs", "starts", "sizes"])
 
 
+def by_place(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones, and so on: their upper bytes are alike and take little room packed."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
 def joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    """The numbers that ``by_place`` has written to each row."""
+    width = np.dtype(kind).itemsize
+    rows = [np.frombuffer(row, np.uint8).reshape(width, -1) for row in column.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(rows, axis=1).T).view(kind).ravel()
 
 
 def groups(*keys: np.ndarray) -> np.ndarray:
