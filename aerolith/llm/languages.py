@@ -27,9 +27,9 @@ BUCKET_BITS = 15
 DIMENSIONS = 16
 RUNS = (2, 3, 4)
 # Labelled texts to learn from, over all languages, and the languages at most: those with most texts.
-SAMPLE = 3_000
+SAMPLE = 2_000
 LANGUAGES = 300
-EPOCHS = 5
+EPOCHS = 3
 RATE = 0.5
 # Share of the calibration texts above the accepted score whose language must be right.
 PRECISION = 0.99
@@ -86,8 +86,8 @@ def examples(docs: DataFrame, seed: int) -> DataFrame:
                 lettered, found = letter_runs(piece["text"].to_pylist())
                 row, bucket = (np.concatenate(x) for x in zip(*found, strict=True))
                 pair, count = np.unique(row << BUCKET_BITS | bucket, return_counts=True)
-                cuts = np.searchsorted(pair, np.arange(len(piece) + 1) << BUCKET_BITS).astype(np.int32)
-                held = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(x.astype(np.int32)))
+                cuts = np.searchsorted(pair, np.arange(len(piece) + 1) << BUCKET_BITS).tolist()
+                held = [pa.array([x[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
                         for x in (pair & (1 << BUCKET_BITS) - 1, count)]
                 out = pa.RecordBatch.from_arrays([piece["lang"], piece["held"], *held], ["lang", "held", "buckets", "counts"])
                 yield out.filter(pa.array(lettered))
@@ -95,7 +95,7 @@ def examples(docs: DataFrame, seed: int) -> DataFrame:
     lines = F.split("text", "\n")
     one = F.element_at(lines, (F.pmod(F.xxhash64("text", F.lit(seed)), F.size(lines)) + 1).cast("int"))
     both = docs.select("lang", "held", F.explode(F.array("text", one)).alias("text"))
-    return both.mapInArrow(hashed, "lang string, held boolean, buckets array<int>, counts array<int>")
+    return both.mapInArrow(hashed, "lang string, held boolean, buckets binary, counts binary")
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -158,8 +158,8 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE, seed: int = 1) -> Lan
     number = {lang: i for i, lang in enumerate(languages)}
     texts: dict[bool, list] = {True: [], False: []}
     for row in examples(drawn, seed).orderBy(F.xxhash64("lang", "buckets", "counts")).toLocalIterator():
-        counts = np.array(row["counts"], np.float32)
-        texts[row["held"]].append((number[row["lang"]], np.array(row["buckets"]), counts / counts.sum()))
+        counts = np.frombuffer(row["counts"], np.int32).astype(np.float32)
+        texts[row["held"]].append((number[row["lang"]], np.frombuffer(row["buckets"], np.int32), counts / counts.sum()))
     return calibrate(descend(languages, texts[False], seed), texts[True])
 
 
