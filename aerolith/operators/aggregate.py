@@ -42,12 +42,12 @@ def aggregate(flights: DataFrame, keys: list[str], measures: dict[str, Column])
     return flights.groupBy(*keys).agg(*[c.alias(n) for n, c in measures.items()])
 
 
-def additive_totals(flights: DataFrame) -> DataFrame:
-    """The gold groups as counts and sums, which add up over any parts of the flights."""
+def additive_totals(flights: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:
+    """The gold groups (or those of other ``keys``) as counts and sums, which add up over any parts of the flights."""
     sums = {"total_flights": F.count(F.lit(1)), "on_time_dep": F.sum("on_time_dep"), "on_time_arr": F.sum("on_time_arr")}
     for out, raw in MEAN_OF.items():
         sums |= {f"{out}_n": F.count(numeric_name(raw)), f"{out}_sum": F.sum(numeric_name(raw))}
-    return aggregate(flights, GROUP_KEYS, sums)
+    return aggregate(flights, keys, sums)
 
 
 def add_totals(parts: DataFrame) -> DataFrame:
@@ -55,8 +55,8 @@ def add_totals(parts: DataFrame) -> DataFrame:
     return aggregate(parts, GROUP_KEYS, {c: F.sum(c) for c in parts.columns if c not in GROUP_KEYS})
 
 
-def measures_of_totals(totals: DataFrame) -> DataFrame:
-    """The twelve gold measures from counts and sums."""
+def measures_of_totals(totals: DataFrame, keys: list[str] = GROUP_KEYS) -> DataFrame:
+    """The columns ``keys`` and the twelve gold measures from counts and sums."""
     share = {f"{f}_pct": F.col(f) * F.lit(100.0) / F.col("total_flights") for f in ("on_time_dep", "on_time_arr")}
     means = {out: F.try_divide(f"{out}_sum", f"{out}_n") for out in MEAN_OF}
-    return totals.select(*GROUP_KEYS, *[({"total_flights": F.col("total_flights")} | share | means)[m].alias(m) for m in gold_measures()])
+    return totals.select(*keys, *[({"total_flights": F.col("total_flights")} | share | means)[m].alias(m) for m in gold_measures()])

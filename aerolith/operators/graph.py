@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -147,3 +147,60 @@ def hops_from(source: str, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("id")).agg(F.min("hops").alias("hops")).join(reached, "id", "left_anti"))
         reached = cut_lineage(reached.unionAll(frontier))
     return reached
+
+
+def tree_paths(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """(id, path): a shortest path to every node from the one of ``roots`` (id) in its component, both ends included.
+
+    ``edges`` holds both directions.  One round per hop, until a round reaches no new node.
+    """
+    frontier = reached = cut_lineage(roots.select("id", F.array("id").alias("path")))
+    while not frontier.isEmpty():
+        steps = frontier.join(edges, F.col("id") == F.col("src")).select(F.col("dst").alias("id"), F.concat("path", F.array("dst")).alias("path"))
+        frontier = cut_lineage(steps.join(reached, "id", "left_anti").groupBy("id").agg(F.min("path").alias("path")))
+        reached = reached.unionAll(frontier)
+    return reached
+
+
+def cut_nodes(edges: DataFrame) -> DataFrame:
+    """(id, parts, cut_off): nodes whose removal splits their component, into how many parts, and the nodes outside the largest.
+
+    Without a node v, the spanning tree falls into the subtrees of v's children and
+    the rest above v.  An edge joins two of these pieces exactly if v lies
+    inside the tree path between its ends, so each edge is handed to the nodes of
+    that path only, and the pieces' components are v's parts.  Rows grow with
+    edges times the network's depth, which is a few hops for airports.
+    """
+    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    both = cut_lineage(pairs.unionAll(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
+    components = component_labels(both)
+    paths = cut_lineage(tree_paths(both, components.select(F.col("component").alias("id")).distinct()))
+
+    # Pieces: (node, child) for the subtree of each child, (node, node) for the rest above.
+    below = paths.select(F.explode("path").alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("size"))
+    placed = paths.join(below, "id").select("id", "size", F.element_at("path", 1).alias("root"), F.try_element_at("path", F.lit(-2)).alias("parent"))
+    whole = placed.where("parent IS NULL").select("root", F.col("size").alias("all"))
+    subtrees = placed.where("parent IS NOT NULL")
+    pieces = subtrees.select(F.struct(F.col("parent").alias("node"), F.col("id").alias("piece")).alias("id"), "size").unionAll(
+        subtrees.join(whole, "root").select(F.struct(F.col("id").alias("node"), F.col("id").alias("piece")), F.col("all") - F.col("size")))
+
+    def piece(node: Column, of: Column) -> Column:
+        return F.struct(node.alias("node"), of.alias("piece"))
+
+    def climbed(path: Column) -> Column:
+        """Links from the piece below to the piece above, for the nodes between the fork and the path's end."""
+        inner = F.slice(path, F.col("fork") + 1, F.greatest(F.size(path) - F.col("fork") - 1, F.lit(0)))
+        return F.transform(inner, lambda v, i: F.struct(
+            piece(v, F.get(path, F.col("fork") + i + 1)).alias("src"), piece(v, v).alias("dst")))
+
+    a, b = F.col("a"), F.col("b")
+    ends = (both.where(F.col("src") < F.col("dst")).join(paths.select(F.col("id").alias("src"), F.col("path").alias("a")), "src")
+            .join(paths.select(F.col("id").alias("dst"), F.col("path").alias("b")), "dst")
+            .withColumn("fork", F.size(F.filter(F.arrays_zip("a", "b"), lambda p: p["a"] == p["b"]))))
+    at_fork = F.when((F.size(a) > F.col("fork")) & (F.size(b) > F.col("fork")), F.array(F.struct(
+        piece(F.get(a, F.col("fork") - 1), F.get(a, F.col("fork"))).alias("src"),
+        piece(F.get(a, F.col("fork") - 1), F.get(b, F.col("fork"))).alias("dst"))))
+    links = ends.select(F.explode(F.concat(climbed(a), climbed(b), F.coalesce(at_fork, F.slice(climbed(a), 1, 0)))).alias("l")).select("l.src", "l.dst")
+    parts = connected_components(pieces, cut_lineage(links.distinct())).join(pieces, "id").groupBy(
+        F.col("id.node").alias("id"), "component").agg(F.sum("size").alias("size"))
+    return parts.groupBy("id").agg(F.count(F.lit(1)).alias("parts"), (F.sum("size") - F.max("size")).alias("cut_off")).where("parts > 1")

@@ -93,7 +93,8 @@ def taxi_out_by_load(flights: DataFrame, within: int = NEARBY_MINUTES) -> DataFr
         F.sum("timed").alias("flights"), (F.sum("total") / F.sum("timed")).alias("avg_taxi_out"))
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean flights of the landing tables, not yet written anywhere."""
     return clean_flights(read_flight_rows(spark, tables_dir), read_table(spark, tables_dir, "raw_files"))
 
 
@@ -105,17 +106,17 @@ def publish_clean_flights(flights: DataFrame, path: str) -> DataFrame:
 
 def build_clean_flights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the typed flight table."""
-    return publish_clean_flights(_clean(spark, tables_dir), f"{work_dir(spark, 'clean')}/flights")
+    return publish_clean_flights(clean_flight_rows(spark, tables_dir), f"{work_dir(spark, 'clean')}/flights")
 
 
 def carrier_completion_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completion and punctuality per carrier and month."""
-    return completion_rates(_clean(spark, tables_dir), read_table(spark, tables_dir, "flight_notices"))
+    return completion_rates(clean_flight_rows(spark, tables_dir), read_table(spark, tables_dir, "flight_notices"))
 
 
 def taxi_out_by_departure_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxi-out time by scheduled departures nearby, per origin."""
-    return taxi_out_by_load(_clean(spark, tables_dir))
+    return taxi_out_by_load(clean_flight_rows(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reference SQL

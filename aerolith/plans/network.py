@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from aerolith.operators.graph import (
-    airports, connected_components, hops_from, route_edges, route_pairs, weighted_rank,
+    airports, connected_components, cut_nodes, hops_from, route_edges, route_pairs, weighted_rank,
 )
+from aerolith.plans.clean_flights import clean_flight_rows
 from aerolith.session import cut_lineage
 from aerolith.sources.tables import read_flight_rows
 
@@ -46,6 +47,20 @@ def hops_from_hub_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hops_from(hub, edges).select(F.col("id").alias("airport"), F.col("hops").cast("int"))
 
 
+def critical_airports(flights: DataFrame) -> DataFrame:
+    """Per year, the airports whose closure splits their network: the parts left, and the airports outside the largest."""
+    def stop(code: str) -> Column:
+        return F.struct(F.year("flight_date").alias("year"), F.col(code).alias("airport"))
+
+    routes = flights.dropna(subset=["flight_date", "origin", "dest"]).select(stop("origin").alias("src"), stop("dest").alias("dst")).distinct()
+    return cut_nodes(routes).select("id.year", "id.airport", "parts", "cut_off")
+
+
+def critical_airports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airports whose closure would cut others off, per year."""
+    return critical_airports(clean_flight_rows(spark, tables_dir))
+
+
 # Reference SQL: components by recursive reachability over undirected edges.
 COMPONENTS_SQL = """
 WITH RECURSIVE e AS (
