@@ -18,13 +18,13 @@ def to_number(text: Column) -> Column:
     Never fails, whatever the session's casting mode.
 
     Text made only of digits, signs, points, exponent marks and white space
-    is handed to ``try_cast``, which yields NULL for malformed shapes such as
-    '--' or '1.2.3'; a character check is far cheaper than a regular
-    expression on every value of every measure.
+    is handed to ``try_cast``, which skips white space at both ends and yields
+    NULL for malformed shapes such as '--' or '1.2.3'; a character check is
+    far cheaper than a regular expression on every value of every measure.
     """
     numeric_chars = F.translate(text, NUMBER_CHARS, "") == F.lit("")
     is_nan = F.btrim(text, F.lit(WHITE_SPACE)) == F.lit("NaN")
-    return (F.when(numeric_chars, F.btrim(text, F.lit(WHITE_SPACE)).try_cast("double"))
+    return (F.when(numeric_chars, text.try_cast("double"))
             .when(is_nan, F.lit(float("nan"))))
 
 

@@ -137,15 +137,17 @@ def weighted_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
 def hops_from(source: str, edges: DataFrame) -> DataFrame:
     """(id, hops): fewest directed edges from ``source`` to every reachable node.
 
-    One round per hop, until a round reaches no new node.
+    One round per hop, until a round reaches no new node; each stores the
+    nodes reached so far once.
     """
     pairs = cut_lineage(edges.select("src", "dst").distinct())
-    frontier = reached = edges.sparkSession.createDataFrame([(source, 0)], "id string, hops int")
-    while not frontier.isEmpty():
-        frontier = cut_lineage(
-            frontier.select(F.col("id").alias("src"), (F.col("hops") + 1).alias("hops")).join(pairs, "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.min("hops").alias("hops")).join(reached, "id", "left_anti"))
-        reached = cut_lineage(reached.unionAll(frontier))
+    reached = edges.sparkSession.createDataFrame([(source, 0)], "id string, hops int")
+    hops = 0
+    while not (frontier := reached.where(F.col("hops") == hops)).isEmpty():
+        hops += 1
+        new = (frontier.select(F.col("id").alias("src")).join(pairs, "src").select(F.col("dst").alias("id")).distinct()
+               .join(reached, "id", "left_anti").withColumn("hops", F.lit(hops)))
+        reached = cut_lineage(reached.unionAll(new))
     return reached
 
 

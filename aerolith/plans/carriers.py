@@ -14,6 +14,7 @@ from aerolith.functions.numbers import finite_number
 from aerolith.operators.aggregate import aggregate, gold_measures
 from aerolith.plans.reports import flights
 from aerolith.plans.sql_base import GOLD_MEASURES_SQL, PREPARED_FLIGHTS_SQL, kpi_sql
+from aerolith.session import bounded_broadcast, materialize
 from aerolith.sources.tables import read_flight_rows
 
 PHASES = ["departure", "taxi_out", "airborne", "taxi_in"]
@@ -29,14 +30,15 @@ def over_median(df: DataFrame, value: str, keys: list[str], out: str) -> DataFra
     """Add ``out``: minutes of ``value`` above its exact median among rows of equal ``keys``, at least 0.
 
     The median is the lower middle value; it merges counts per distinct
-    minute, so a hub's rows never meet in one place.
+    minute, so a hub's rows never meet in one place.  The medians are stored
+    and sent to the rows where their number allows it.
     """
     names = [f"_{k}" for k in keys]
     medians = df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names, strict=True)]).agg(
         F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})").alias("_median"))
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names, strict=True)])
     late = F.greatest(F.col(value) - F.col("_median"), F.lit(0.0))
-    return df.join(medians, same, "left").withColumn(out, F.coalesce(late, F.lit(0.0))).drop(*names, "_median")
+    return df.join(bounded_broadcast(materialize(medians, "medians")), same, "left").withColumn(out, F.coalesce(late, F.lit(0.0))).drop(*names, "_median")
 
 
 def delay_causes(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,22 +139,30 @@ WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
 
 # ---------------------------------------------------------------- row quality
 
+def content_digest() -> list[Column]:
+    """128 bits, in two columns, that tell the contents of flight rows apart, whatever file they are in.
+
+    Hashes pass over NULL, so each value comes with a mark that says whether it is one.
+    """
+    values = [part for c in FLIGHT_ROW_COLUMNS if c != "source_file" for part in (F.col(c), F.col(c).isNull())]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2)]
+
+
 def raw_file_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw file: rows and the defects the gold build tolerates without a word.
 
-    Rows are first grouped on their full content: identical lines collapse
-    into one row with a count (their defect flags are identical too), so the
-    per-file totals and the distinct-line count come from one further,
+    Rows are first grouped on the digest of their content: identical lines
+    collapse into one row with a count (their defect flags are identical too),
+    so the per-file totals and the distinct-line count come from one further,
     small aggregation.
     """
     typed = _typed(spark, tables_dir)
     null_code = F.col("ORIGIN").isNull() | F.col("DEST").isNull() | F.col("OP_CARRIER").isNull()
-    flagged = typed.select(*FLIGHT_ROW_COLUMNS,
+    flagged = typed.select("source_file", *content_digest(),
                            F.col("fl_ts").isNull().cast("int").alias("bad_date"),
                            null_code.cast("int").alias("null_code"),
                            unreadable_measure(typed).cast("int").alias("bad_number"))
-    lines = flagged.groupBy(*FLIGHT_ROW_COLUMNS, "bad_date", "null_code", "bad_number").agg(
-        F.count(F.lit(1)).alias("c"))
+    lines = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("c"))
     per = lines.groupBy("source_file").agg(
         F.sum("c").alias("rows"),
         F.sum(F.col("c") * F.col("bad_date")).alias("bad_dates"),
@@ -245,20 +253,19 @@ def repeated_flight_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Identities are counted first, a light aggregation over four columns;
     only the rows of identities seen twice or more (a small share) go on to
-    the exact distinct counts of files and content variants.
+    the distinct counts of files and content variants, as digests.
     """
     typed = parse_dates(read_flight_rows(spark, tables_dir))
     ident = ["fl_ts", "OP_CARRIER", "OP_CARRIER_FL_NUM", "ORIGIN"]
     cond = F.lit(True)
     for c in ident:
         cond = cond & F.col(c).isNotNull()
-    keyed = typed.where(cond)
+    keyed = typed.where(cond).select(*ident, "source_file", F.struct(*content_digest()).alias("content"))
     repeated = keyed.groupBy(*ident).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select(*ident)
     rows = keyed.join(repeated, ident, "left_semi")
-    content = F.struct(*[F.col(c) for c in FLIGHT_ROW_COLUMNS if c != "source_file"])
     out = rows.groupBy(*ident).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files"),
-        F.count_distinct(content).alias("variants"))
+        F.count_distinct("content").alias("variants"))
     return out.withColumnRenamed("fl_ts", "fl_date")
 
 
