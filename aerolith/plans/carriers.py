@@ -18,6 +18,8 @@ from aerolith.session import bounded_broadcast, materialize
 from aerolith.sources.tables import read_flight_rows
 
 PHASES = ["departure", "taxi_out", "airborne", "taxi_in"]
+# Phases judged against what is usual: their minutes, and the airport or route whose median counts.
+USUAL = {"taxi_out": ("_taxi_out", ["ORIGIN"]), "airborne": ("_air_time", ["ORIGIN", "DEST"]), "taxi_in": ("_taxi_in", ["DEST"])}
 # What each measure counts for in a carrier's health.
 WEIGHTS = {"friction": 1.0, "bottleneck": float(kpis.BOTTLENECK_WEIGHT), "weather": float(kpis.WEATHER_WEIGHT),
            "arrival": kpis.ARRIVAL_WEIGHT, "departure": kpis.DEPARTURE_WEIGHT}
@@ -26,19 +28,30 @@ DOUBLED = {"default": [], "friction": ["friction"], "bottleneck": ["bottleneck"]
            "reliability": ["arrival", "departure"]}
 
 
-def over_median(df: DataFrame, value: str, keys: list[str], out: str) -> DataFrame:
-    """Add ``out``: minutes of ``value`` above its exact median among rows of equal ``keys``, at least 0.
+def phase_medians(typed: DataFrame) -> DataFrame:
+    """(phase, then its keys, median): the exact median minutes of each phase of ``USUAL`` per airport or route, stored once.
 
     The median is the lower middle value; it merges counts per distinct
-    minute, so a hub's rows never meet in one place.  The medians are stored
-    and sent to the rows where their number allows it.
+    minute, so a hub's rows never meet in one place.
     """
-    names = [f"_{k}" for k in keys]
-    medians = df.groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names, strict=True)]).agg(
-        F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})").alias("_median"))
-    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names, strict=True)])
+    parts = []
+    for phase, (value, keys) in USUAL.items():
+        median = F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {value})")
+        names = [(F.col(k) if k in keys else F.lit(None).cast("string")).alias(f"_{k}") for k in ("ORIGIN", "DEST")]
+        parts.append(typed.groupBy(*keys).agg(median.alias("_median")).select(F.lit(phase).alias("_phase"), *names, "_median"))
+    return materialize(reduce(DataFrame.unionAll, parts), "medians")
+
+
+def over_median(df: DataFrame, medians: DataFrame, phase: str) -> DataFrame:
+    """Add ``phase``: its minutes above the median of the row's airport or route, at least 0.
+
+    The medians are sent to the rows where their number allows it.
+    """
+    value, keys = USUAL[phase]
+    own = bounded_broadcast(medians.where(F.col("_phase") == phase).select(*[f"_{k}" for k in keys], "_median"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     late = F.greatest(F.col(value) - F.col("_median"), F.lit(0.0))
-    return df.join(bounded_broadcast(materialize(medians, "medians")), same, "left").withColumn(out, F.coalesce(late, F.lit(0.0))).drop(*names, "_median")
+    return df.join(own, same, "left").withColumn(phase, F.coalesce(late, F.lit(0.0))).drop(*[f"_{k}" for k in keys], "_median")
 
 
 def delay_causes(raw: DataFrame) -> DataFrame:
@@ -50,9 +63,8 @@ def delay_causes(raw: DataFrame) -> DataFrame:
     day = flight_day(F.col("FL_DATE"))
     typed = raw.select("OP_CARRIER", "ORIGIN", "DEST", F.year(day).alias("year"), F.month(day).alias("month"),
                        *[finite_number(F.col(c)).alias(f"_{c.lower()}") for c in ("DEP_DELAY", "TAXI_OUT", "AIR_TIME", "TAXI_IN")])
-    timed = over_median(typed, "_taxi_out", ["ORIGIN"], "taxi_out")
-    timed = over_median(timed, "_air_time", ["ORIGIN", "DEST"], "airborne")
-    timed = over_median(timed, "_taxi_in", ["DEST"], "taxi_in")
+    medians = phase_medians(typed)
+    timed = reduce(lambda df, phase: over_median(df, medians, phase), USUAL, typed)
     timed = timed.withColumn("departure", F.greatest(F.coalesce("_dep_delay", F.lit(0.0)), F.lit(0.0)))
     sums = timed.groupBy("OP_CARRIER", "year", "month").agg(*[F.sum(p).alias(p) for p in PHASES])
     total = reduce(lambda a, b: a + b, [F.col(p) for p in PHASES])

@@ -142,10 +142,11 @@ WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
 def content_digest() -> list[Column]:
     """128 bits, in two columns, that tell the contents of flight rows apart, whatever file they are in.
 
-    Hashes pass over NULL, so each value comes with a mark that says whether it is one.
+    Hashes pass over NULL, so they also take in which values are missing.
     """
-    values = [part for c in FLIGHT_ROW_COLUMNS if c != "source_file" for part in (F.col(c), F.col(c).isNull())]
-    return [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2)]
+    values = [F.col(c) for c in FLIGHT_ROW_COLUMNS if c != "source_file"]
+    missing = F.array(*[v.isNull() for v in values])
+    return [F.xxhash64(F.lit(seed), missing, *values).alias(f"digest_{seed}") for seed in (1, 2)]
 
 
 def raw_file_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
