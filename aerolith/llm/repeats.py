@@ -5,7 +5,7 @@ anchor, the smallest hash of the short strings inside them, form a run.  Equal s
 have equal anchors, so they can only stand in runs of one anchor.  The first step
 finds runs that an earlier document holds as a whole.  Only anchors that are
 left with different runs of several documents go on to the second step,
-which compares their strings one by one.
+which gets the bytes of these runs and compares their strings one by one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.llm.text_arrays import Texts, mixed, pieces
+from aerolith.llm.text_arrays import PIECE_BYTES, Texts, mixed, pieces
 from aerolith.session import bounded_broadcast, materialize
 from aerolith.sources.tables import read_table
 
@@ -25,7 +25,9 @@ MIN_BYTES = 50
 # Bytes of text whose strings are compared in one group, and the least number of groups.
 GROUP_BYTES = 8 << 20
 LEAST_GROUPS = 256
-RUNS = "bucket int, anchors binary, hashes binary, docs binary, starts binary, sizes binary"
+# Runs dealt to the groups at a time: with fewer, the rows get short and pack badly.
+RUNS_AT_ONCE = 1 << 18
+RUNS = "bucket int, anchors binary, contents binary, docs binary, starts binary, sizes binary"
 FOUND = "doc_id long, gone binary, open binary"
 
 
@@ -64,21 +66,52 @@ def anchored_runs(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.n
     return runs[full], length[full], anchor[runs[full]]
 
 
-def dealt(anchor: np.ndarray, hashes: np.ndarray, docs: np.ndarray, start: np.ndarray, size: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row per bucket with its runs; ``hashes`` has one value for each run, or one for each of its strings."""
+def gathered(parts: Iterator[tuple[np.ndarray, ...]], least: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The runs of consecutive parts together, at least ``least`` at a time but for the last ones."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part[0])
+        if n >= least:
+            yield tuple(np.concatenate(column) for column in zip(*held, strict=True))
+            held, n = [], 0
+    if n:
+        yield tuple(np.concatenate(column) for column in zip(*held, strict=True))
+
+
+def dealt(anchor: np.ndarray, contents: np.ndarray, docs: np.ndarray, start: np.ndarray, size: np.ndarray, buckets: int, width: int = 0) -> pa.RecordBatch:
+    """One row per bucket with its runs.
+
+    ``contents`` has one hash for each run, or, with strings of ``width`` bytes, all bytes of each run.
+    """
     bucket = (mixed(anchor.astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     bucket, size = bucket[order], size.astype(np.int32)
-    if len(hashes) > len(order):
-        hashes = hashes[every_start(np.stack([np.cumsum(size) - size, size], axis=1)[order])]
-        at = np.concatenate([[0], np.cumsum(size[order], dtype=np.int64)])
+    if width:
+        n_bytes = size.astype(np.int64) + width - 1
+        contents = contents[every_start(np.stack([np.cumsum(n_bytes) - n_bytes, n_bytes], axis=1)[order])]
+        at = np.concatenate([[0], np.cumsum(n_bytes[order])])
     else:
-        hashes, at = hashes[order], np.arange(len(order) + 1)
+        contents, at = contents[order], np.arange(len(order) + 1)
     cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
     columns = [pa.array([by_place(x[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)], pa.binary())
-               for x, ends in ((anchor[order], cuts), (hashes, at[cuts]), (docs.astype(np.int64)[order], cuts),
+               for x, ends in ((anchor[order], cuts), (contents, at[cuts]), (docs.astype(np.int64)[order], cuts),
                                (start.astype(np.int32)[order], cuts), (size[order], cuts))]
-    return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), *columns], ["bucket", "anchors", "hashes", "docs", "starts", "sizes"])
+    return pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), *columns], ["bucket", "anchors", "contents", "docs", "starts", "sizes"])
+
+
+def string_hashes(data: np.ndarray, size: np.ndarray, width: int) -> np.ndarray:
+    """A hash for each string of ``width`` bytes, from the bytes of runs of ``size`` strings."""
+    n_bytes = size.astype(np.int64) + width - 1
+    ends = np.cumsum(n_bytes)
+    found, a = [np.zeros(0, np.uint64)], 0
+    while a < len(size):
+        first = ends[a] - n_bytes[a]
+        b = max(a + 1, int(np.searchsorted(ends, first + PIECE_BYTES, "right")))
+        start = every_start(np.stack([ends[a:b] - n_bytes[a:b] - first, size[a:b]], axis=1))
+        found.append(Texts.of_bytes(data[first : ends[b - 1]]).span_hashes(start, start + width))
+        a = b
+    return np.concatenate(found)
 
 
 def by_place(numbers: np.ndarray) -> bytes:
@@ -102,28 +135,27 @@ def groups(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def held_before(group: pa.Table) -> pa.Table:
+def held_before(group: pa.Table, width: int = 0) -> pa.Table:
     """(doc_id, gone, open) for the runs of one bucket.
 
     ``gone`` holds (start, length) of what stands in a document with a smaller
     doc_id.  Other runs are ``open``, as (start, length, anchor), if their anchor has
-    others of another document.  Runs that come with a hash for each string are
-    taken apart.
+    others of another document.  Runs that come with their bytes are taken apart
+    into strings of ``width`` bytes.
     """
-    columns = [joined(group[c], k) for c, k in (("anchors", np.uint32), ("hashes", np.uint64), ("docs", np.int64),
+    columns = [joined(group[c], k) for c, k in (("anchors", np.uint32), ("contents", np.uint8 if width else np.uint64), ("docs", np.int64),
                                                 ("starts", np.int32), ("sizes", np.int32))]
-    apart = len(columns[1]) > len(columns[0])
-    if apart:
-        anchor, hashes, docs, start, size = columns
+    if width:
+        anchor, data, docs, start, size = columns
         start = every_start(np.stack([start, size], axis=1)).astype(np.int32)
-        columns = [np.repeat(anchor, size), hashes, np.repeat(docs, size), start, np.ones(len(start), np.int32)]
+        columns = [np.repeat(anchor, size), string_hashes(data, size, width), np.repeat(docs, size), start, np.ones(len(start), np.int32)]
     order = np.lexsort((columns[2], columns[1], columns[0]))
     anchor, hashes, docs, start, size = (c[order] for c in columns)
     same = groups(anchor, hashes)
     again = docs > np.repeat(docs[same], np.diff(np.append(same, len(docs))))
     left = np.flatnonzero(~again)
     open_ = np.zeros(len(docs), bool)
-    if len(left) and not apart:
+    if len(left) and not width:
         first = groups(anchor[left])
         several = np.minimum.reduceat(docs[left], first) < np.maximum.reduceat(docs[left], first)
         open_[left] = np.repeat(several, np.diff(np.append(first, len(left))))
@@ -179,28 +211,39 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     own = docs.join(known, F.col("doc_id") == F.col("_copy"), "left_anti")
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                texts = Texts(piece["text"])
-                start, length, anchor = anchored_runs(texts, min_bytes)
-                row = texts.of(start)
-                yield dealt((anchor >> np.uint64(32)).astype(np.uint32), texts.span_hashes(start, start + length + min_bytes - 1), np.asarray(piece["doc_id"])[row],
-                            start - texts.at[row], length, buckets)
+        def found() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                for piece in pieces(batch):
+                    texts = Texts(piece["text"])
+                    start, length, anchor = anchored_runs(texts, min_bytes)
+                    row = texts.of(start)
+                    yield ((anchor >> np.uint64(32)).astype(np.uint32), texts.span_hashes(start, start + length + min_bytes - 1),
+                           np.asarray(piece["doc_id"])[row], start - texts.at[row], length)
+
+        return (dealt(*part, buckets) for part in gathered(found(), RUNS_AT_ONCE))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                texts = Texts(piece["text"])
-                held = [np.frombuffer(b"".join(x), np.int32).reshape(-1, 3) for x in piece["open"].to_pylist()]
-                row, spans = np.repeat(np.arange(len(held)), [len(x) for x in held]), np.concatenate(held)
-                start = every_start(np.stack([spans[:, 0] + texts.at[row], spans[:, 1]], axis=1))
-                yield dealt(np.ascontiguousarray(spans[:, 2]).view(np.uint32), texts.span_hashes(start, start + min_bytes),
-                            np.asarray(piece["doc_id"])[row], spans[:, 0], spans[:, 1], buckets)
+        def found() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                for piece in pieces(batch):
+                    texts = Texts(piece["text"])
+                    held = [np.frombuffer(b"".join(x), np.int32).reshape(-1, 3) for x in piece["open"].to_pylist()]
+                    row, spans = np.repeat(np.arange(len(held)), [len(x) for x in held]), np.concatenate(held)
+                    data = texts.bytes[every_start(np.stack([spans[:, 0] + texts.at[row], spans[:, 1] + min_bytes - 1], axis=1))]
+                    yield np.ascontiguousarray(spans[:, 2]).view(np.uint32), data, np.asarray(piece["doc_id"])[row], spans[:, 0], spans[:, 1]
+
+        return (dealt(*part, buckets, min_bytes) for part in gathered(found(), RUNS_AT_ONCE))
+
+    def compared_runs(group: pa.Table) -> pa.Table:
+        return held_before(group)
+
+    def compared_strings(group: pa.Table) -> pa.Table:
+        return held_before(group, min_bytes)
 
-    whole = materialize(by_document(own.mapInArrow(runs, RUNS).groupBy("bucket").applyInArrow(held_before, FOUND)), "repeat-runs")
+    whole = materialize(by_document(own.mapInArrow(runs, RUNS).groupBy("bucket").applyInArrow(compared_runs, FOUND)), "repeat-runs")
     unsure = whole.select("_doc", F.filter("open", lambda x: F.octet_length(x) > 0).alias("open")).where(F.size("open") > 0)
     likely = docs.join(unsure, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "open")
-    single = materialize(by_document(likely.mapInArrow(strings, RUNS).groupBy("bucket").applyInArrow(held_before, FOUND)), "repeat-strings")
+    single = materialize(by_document(likely.mapInArrow(strings, RUNS).groupBy("bucket").applyInArrow(compared_strings, FOUND)), "repeat-strings")
     lost = whole.select("_doc", "gone").unionAll(single.select("_doc", "gone")).groupBy("_doc").agg(F.flatten(F.collect_list("gone")).alias("gone"))
     lost = lost.select("_doc", "gone", F.lit(False).alias("copy")).unionAll(
         copies.select("_copy", F.lit(None).cast("array<binary>"), F.lit(True)))

@@ -75,6 +75,13 @@ class Texts:
         if lower:
             self.bytes = LOWER[self.bytes]
 
+    @classmethod
+    def of_bytes(cls, data: np.ndarray) -> Texts:
+        """One text of bytes that may begin or end inside a character."""
+        texts = cls(pa.array([""]))
+        texts.bytes, texts.at = data, np.array([0, len(data)])
+        return texts
+
     def __len__(self) -> int:
         return len(self.at) - 1
 
