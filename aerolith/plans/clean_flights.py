@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aerolith.functions.dates import parse_flight_date
+from aerolith.functions.dates import general_instant, plain_date
 from aerolith.functions.numbers import WHITE_SPACE, finite_number
 from aerolith.plans.gold import drop_later_copies
+from aerolith.plans.landing import content_digest
 from aerolith.plans.sql_base import PREPARED_FLIGHTS_SQL
 from aerolith.session import work_dir
 from aerolith.sources.files import overwrite_parquet
@@ -23,13 +24,17 @@ CODES = {"op_carrier": "OP_CARRIER", "flight_number": "OP_CARRIER_FL_NUM", "orig
 CLEAN_MEASURES = ["dep_delay", "arr_delay", "taxi_out", "taxi_in", "air_time", "distance", "o_prcp", "o_wspd", "d_prcp", "d_wspd"]
 NEARBY_MINUTES = 15
 DAY_MINUTES = 24 * 60
+# Rows that one task searches for repeated lines, so its memory doesn't grow with the table.
+ROWS_PER_TASK = 500_000
 
 
 def written_date(text: Column) -> Column:
     """The calendar date as written, whatever time and offset follow; also month/day/year."""
+    plain, day = plain_date(text)
     iso = F.regexp_extract(text, r"^\d{4}-\d{1,2}-\d{1,2}", 0)
     slashed = F.regexp_replace(text, r"^(\d{1,2})/(\d{1,2})/(\d{4})\z", "$3-$1-$2")
-    return (F.when(parse_flight_date(text).isNotNull(), iso.try_cast("date"))
+    return (F.when(plain, day)
+            .when(general_instant(text).isNotNull(), iso.try_cast("date"))
             .when(text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}\z"), slashed.try_cast("date")))
 
 
@@ -43,9 +48,15 @@ def minute_of_day(text: Column) -> Column:
 def clean_flights(raw: DataFrame, raw_files: DataFrame) -> DataFrame:
     """Typed flights: later copies of a file and repeated lines within a file are left out.
 
-    Values that can't be read are NULL; no row goes for them.
+    Values that can't be read are NULL; no row goes for them.  Lines are told
+    apart by a digest of their whole text, so only that and the columns a query
+    uses are shuffled.  They are dealt to the tasks first: searching for repeats
+    before the shuffle would hold most of an input split in memory and find few.
     """
-    lines = drop_later_copies(raw, raw_files).distinct()
+    digest = ["digest_1", "digest_2"]
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // ROWS_PER_TASK + 1)
+    lines = (drop_later_copies(raw, raw_files).select(*content_digest(raw.columns), *raw.columns)
+             .repartition(tasks, *digest).dropDuplicates(digest))
     code = {name: F.nullif(F.upper(F.btrim(F.col(c), F.lit(WHITE_SPACE))), F.lit("")).alias(name) for name, c in CODES.items()}
     return lines.select(
         "source_file", written_date(F.col("FL_DATE")).alias("flight_date"), *code.values(),

@@ -1,7 +1,12 @@
 """Memory and disk that must not grow with the size of a task's input."""
 
 import time
+from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from aerolith.plans.clean_flights import clean_flights
+from aerolith.schema import FLIGHT_ROW_COLUMNS
 from aerolith.session import materialize
 
 
@@ -20,3 +25,16 @@ def test_stored_copy_frees_its_shuffle_files(spark):
         time.sleep(0.1)
     assert shuffle_files(spark) <= before
     assert copy.count() == 1000
+
+
+def flight_rows(spark, n: int):
+    return spark.range(n).select(*[F.lit(None).cast("string").alias(c) for c in FLIGHT_ROW_COLUMNS if c not in ("source_file", "ORIGIN")],
+                                 F.lit("a.csv").alias("source_file"), (F.col("id") % 7).cast("string").alias("ORIGIN"))
+
+
+def test_repeated_lines_are_searched_after_the_shuffle_only(spark):
+    files = spark.createDataFrame([("a.csv", "e", datetime(2024, 1, 1))], "object_key string, etag string, landed_at timestamp")
+    flights = clean_flights(flight_rows(spark, 100), files)
+    assert flights.count() == 7
+    below = flights._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression", 1)
+    assert len(below) == 2 and "Aggregate" not in below[1]
