@@ -3,9 +3,11 @@
 import time
 from datetime import datetime
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aerolith.plans.clean_flights import clean_flights
+from aerolith.plans.landing import write_quarantine
 from aerolith.schema import FLIGHT_ROW_COLUMNS
 from aerolith.session import materialize
 
@@ -38,3 +40,16 @@ def test_repeated_lines_are_searched_after_the_shuffle_only(spark):
     assert flights.count() == 7
     below = flights._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression", 1)
     assert len(below) == 2 and "Aggregate" not in below[1]
+
+
+def test_quarantine_keeps_a_file_open_for_each_reason(spark, tmp_path, monkeypatch):
+    allowed, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        if path == str(tmp_path / "out"):
+            allowed.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    write_quarantine(flight_rows(spark, 10), str(tmp_path / "out"))
+    assert allowed and allowed[0] >= 4
