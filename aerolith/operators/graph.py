@@ -173,7 +173,8 @@ def cut_nodes(edges: DataFrame) -> DataFrame:
     that path only, and the pieces' components are v's parts.  Rows grow with
     edges times the network's depth, which is a few hops for airports.
     """
-    pairs = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    # Stored first, since both directions are read from it and the edges may stand for all flights.
+    pairs = cut_lineage(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     both = cut_lineage(pairs.unionAll(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     components = component_labels(both)
     paths = cut_lineage(tree_paths(both, components.select(F.col("component").alias("id")).distinct()))

@@ -52,16 +52,18 @@ def clean_flights(raw: DataFrame, raw_files: DataFrame) -> DataFrame:
     apart by a digest of their whole text, so only that and the columns a query
     uses are shuffled.  They are dealt to the tasks first: searching for repeats
     before the shuffle would hold most of an input split in memory and find few.
+    Text is read before the search, so each value is parsed once per line, not
+    again in every filter and expression of the query that uses it.
     """
     digest = ["digest_1", "digest_2"]
     tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // ROWS_PER_TASK + 1)
     lines = (drop_later_copies(raw, raw_files).select(*content_digest(raw.columns), *raw.columns)
-             .repartition(tasks, *digest).dropDuplicates(digest))
+             .repartition(tasks, *digest))
     code = {name: F.nullif(F.upper(F.btrim(F.col(c), F.lit(WHITE_SPACE))), F.lit("")).alias(name) for name, c in CODES.items()}
     return lines.select(
-        "source_file", written_date(F.col("FL_DATE")).alias("flight_date"), *code.values(),
+        *digest, "source_file", written_date(F.col("FL_DATE")).alias("flight_date"), *code.values(),
         minute_of_day(F.col("CRS_DEP_TIME")).alias("sched_dep_minute"),
-        *[finite_number(F.col(m.upper())).alias(m) for m in CLEAN_MEASURES])
+        *[finite_number(F.col(m.upper())).alias(m) for m in CLEAN_MEASURES]).dropDuplicates(digest).drop(*digest)
 
 
 def completion_rates(flights: DataFrame, notices: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from aerolith.operators import graph
 from aerolith.plans.clean_flights import clean_flights
 from aerolith.plans.landing import write_quarantine
 from aerolith.schema import FLIGHT_ROW_COLUMNS
@@ -42,6 +43,28 @@ def test_repeated_lines_are_searched_after_the_shuffle_only(spark):
     assert len(below) == 2 and "Aggregate" not in below[1]
 
 
+def test_dates_are_parsed_once_however_often_a_query_uses_them(spark):
+    files = spark.createDataFrame([("a.csv", "e", datetime(2024, 1, 1))], "object_key string, etag string, landed_at timestamp")
+    rows = flight_rows(spark, 100).withColumn("FL_DATE", F.concat(F.lit("2024-01-0"), "ORIGIN"))
+    flights = clean_flights(rows, files)
+    used = flights.where("flight_date IS NOT NULL").groupBy(F.year("flight_date"), F.month("flight_date")).count()
+    parsed = [f._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp(") for f in (flights.select("flight_date"), used)]
+    assert parsed[0] == parsed[1] > 0
+
+
+def test_cut_nodes_read_their_edges_once(spark, monkeypatch):
+    plans, store = [], graph.cut_lineage
+
+    def cut_lineage(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(graph, "cut_lineage", cut_lineage)
+    line = spark.range(4).select(F.col("id").cast("string").alias("src"), (F.col("id") + 1).cast("string").alias("dst"))
+    assert {tuple(r) for r in graph.cut_nodes(line).collect()} == {("1", 2, 1), ("2", 2, 2), ("3", 2, 1)}
+    assert sum(p.count("Range (") for p in plans) == 1
+
+
 def test_quarantine_keeps_a_file_open_for_each_reason(spark, tmp_path, monkeypatch):
     allowed, write = [], DataFrameWriter.parquet
 
