@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aerolith.operators import graph
+from aerolith.plans import models
 from aerolith.plans.clean_flights import clean_flights
 from aerolith.plans.landing import write_quarantine
 from aerolith.schema import FLIGHT_ROW_COLUMNS
@@ -65,6 +66,20 @@ def test_cut_nodes_read_their_edges_once(spark, monkeypatch):
     assert sum(p.count("Range (") for p in plans) == 1
 
 
+def test_training_tasks_get_few_rows(spark, sf0001, monkeypatch):
+    found, fit = [], models.Pipeline.fit
+
+    def watched(self, data):
+        rows = data.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+        found.append((rows, spark.conf.get("spark.sql.files.maxPartitionBytes")))
+        return fit(self, data)
+
+    monkeypatch.setattr(models, "SMALL_FILES", {"spark.sql.files.maxRecordsPerFile": "1000"})
+    monkeypatch.setattr(models.Pipeline, "fit", watched)
+    models.predict_on_time_arrival_job(spark, sf0001)
+    assert found[0][0] <= 1000 and found[0][1] == "16m"
+
+
 def test_quarantine_keeps_a_file_open_for_each_reason(spark, tmp_path, monkeypatch):
     allowed, write = [], DataFrameWriter.parquet
 
