@@ -45,25 +45,31 @@ def minute_of_day(text: Column) -> Column:
     return F.when((hour < 24) & (minute < 60), hour * 60 + minute).cast("int")
 
 
-def clean_flights(raw: DataFrame, raw_files: DataFrame) -> DataFrame:
+def task_count(raw: DataFrame) -> int:
+    """Tasks that flights are dealt to, so that each gets about ``ROWS_PER_TASK`` of them at most."""
+    return max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // ROWS_PER_TASK + 1)
+
+
+def clean_flights(raw: DataFrame, raw_files: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Typed flights: later copies of a file and repeated lines within a file are left out.
 
     Values that can't be read are NULL; no row goes for them.  Lines are told
-    apart by a digest of their whole text, so only that and the columns a query
-    uses are shuffled.  They are dealt to the tasks first: searching for repeats
-    before the shuffle would hold most of an input split in memory and find few.
-    Text is read before the search, so each value is parsed once per line, not
-    again in every filter and expression of the query that uses it.
+    apart by a digest of their whole text, so only that and ``columns`` (by
+    default all) are shuffled.  They are dealt to the tasks first: searching for
+    repeats before the shuffle would hold most of an input split in memory and find few.
+    Text is read before the shuffle, once per line.  Equal digests mean equal
+    texts, so the search groups by the text columns too: Spark hashes groups only
+    if what it keeps beside their keys has a fixed width, and else sorts the lines.
     """
     digest = ["digest_1", "digest_2"]
-    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // ROWS_PER_TASK + 1)
-    lines = (drop_later_copies(raw, raw_files).select(*content_digest(raw.columns), *raw.columns)
-             .repartition(tasks, *digest))
-    code = {name: F.nullif(F.upper(F.btrim(F.col(c), F.lit(WHITE_SPACE))), F.lit("")).alias(name) for name, c in CODES.items()}
-    return lines.select(
-        *digest, "source_file", written_date(F.col("FL_DATE")).alias("flight_date"), *code.values(),
-        minute_of_day(F.col("CRS_DEP_TIME")).alias("sched_dep_minute"),
-        *[finite_number(F.col(m.upper())).alias(m) for m in CLEAN_MEASURES]).dropDuplicates(digest).drop(*digest)
+    typed = {"source_file": F.col("source_file"), "flight_date": written_date(F.col("FL_DATE")),
+             **{name: F.nullif(F.upper(F.btrim(F.col(c), F.lit(WHITE_SPACE))), F.lit("")) for name, c in CODES.items()},
+             "sched_dep_minute": minute_of_day(F.col("CRS_DEP_TIME")), **{m: finite_number(F.col(m.upper())) for m in CLEAN_MEASURES}}
+    columns = columns or list(typed)
+    lines = (drop_later_copies(raw, raw_files).select(*content_digest(raw.columns), *[typed[c].alias(c) for c in columns])
+             .repartition(task_count(raw), *digest))
+    texts = [c for c in columns if c == "source_file" or c in CODES]
+    return lines.dropDuplicates([*digest, *texts]).select(*columns)
 
 
 def completion_rates(flights: DataFrame, notices: DataFrame) -> DataFrame:
@@ -106,9 +112,9 @@ def taxi_out_by_load(flights: DataFrame, within: int = NEARBY_MINUTES) -> DataFr
         F.sum("timed").alias("flights"), (F.sum("total") / F.sum("timed")).alias("avg_taxi_out"))
 
 
-def clean_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean flights of the landing tables, not yet written anywhere."""
-    return clean_flights(read_flight_rows(spark, tables_dir), read_table(spark, tables_dir, "raw_files"))
+def clean_flight_rows(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean flights of the landing tables, or some columns of theirs, not yet written anywhere."""
+    return clean_flights(read_flight_rows(spark, tables_dir), read_table(spark, tables_dir, "raw_files"), columns)
 
 
 def publish_clean_flights(flights: DataFrame, path: str) -> DataFrame:
@@ -124,12 +130,14 @@ def build_clean_flights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def carrier_completion_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completion and punctuality per carrier and month."""
-    return completion_rates(clean_flight_rows(spark, tables_dir), read_table(spark, tables_dir, "flight_notices"))
+    flights = clean_flight_rows(spark, tables_dir, ["flight_date", "op_carrier", "flight_number", "origin", "arr_delay"])
+    return completion_rates(flights, read_table(spark, tables_dir, "flight_notices"))
 
 
 def taxi_out_by_departure_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxi-out time by scheduled departures nearby, per origin."""
-    return taxi_out_by_load(clean_flight_rows(spark, tables_dir))
+    flights = clean_flight_rows(spark, tables_dir, ["flight_date", "origin", "sched_dep_minute", "taxi_out"])
+    return taxi_out_by_load(flights)
 
 
 # ---------------------------------------------------------------- reference SQL

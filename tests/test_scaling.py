@@ -44,6 +44,12 @@ def test_repeated_lines_are_searched_after_the_shuffle_only(spark):
     assert len(below) == 2 and "Aggregate" not in below[1]
 
 
+def test_repeated_lines_are_searched_without_sorting_them(spark):
+    files = spark.createDataFrame([("a.csv", "e", datetime(2024, 1, 1))], "object_key string, etag string, landed_at timestamp")
+    plan = clean_flights(flight_rows(spark, 100), files)._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_dates_are_parsed_once_however_often_a_query_uses_them(spark):
     files = spark.createDataFrame([("a.csv", "e", datetime(2024, 1, 1))], "object_key string, etag string, landed_at timestamp")
     rows = flight_rows(spark, 100).withColumn("FL_DATE", F.concat(F.lit("2024-01-0"), "ORIGIN"))
