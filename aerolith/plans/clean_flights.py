@@ -72,6 +72,11 @@ def clean_flights(raw: DataFrame, raw_files: DataFrame, columns: list[str] | Non
     return lines.dropDuplicates([*digest, *texts]).select(*columns)
 
 
+def deal(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one of ``tasks`` tasks; by default as many as the session shuffles to."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def completion_rates(flights: DataFrame, notices: DataFrame) -> DataFrame:
     """Per carrier and month: how many flights operated, and their punctuality.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aerolith.plans.clean_flights import CLEAN_FLIGHTS_SQL, DAY_MINUTES, clean_flight_rows
+from aerolith.plans.clean_flights import CLEAN_FLIGHTS_SQL, DAY_MINUTES, clean_flight_rows, deal, task_count
+from aerolith.sources.tables import read_flight_rows
 
 QUIET_MINUTES = 60
 SHORTEST_SPAN = 6
@@ -16,26 +17,38 @@ SPAN_COST = 3.0
 SPAN_SCHEMA = "op_carrier string, first_month date, last_month date, flights long, level double, shift double"
 
 
-def late_spells(flights: DataFrame, quiet: int = QUIET_MINUTES) -> DataFrame:
+def late_spells(flights: DataFrame, quiet: int = QUIET_MINUTES, tasks: int | None = None) -> DataFrame:
     """Spells of late departures per origin; one ends where ``quiet`` minutes pass without another.
 
-    Flights are counted per origin and scheduled minute first, so what a hub
-    brings into its window is bounded by the calendar, not by its traffic.
+    Each day of an airport is split into its own spells first, by ``tasks``
+    tasks.  Only those, a few a day, are then put in order per airport and
+    joined across midnight, so a hub's years of flights don't meet in one task.
     """
     late = F.col("dep_delay") >= 16
     minute = F.unix_date("flight_date").cast("long") * DAY_MINUTES + F.col("sched_dep_minute")
-    slots = (flights.where("flight_date IS NOT NULL AND sched_dep_minute IS NOT NULL AND origin IS NOT NULL")
-             .groupBy("origin", minute.alias("minute"))
-             .agg(F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"), F.sum(F.when(late, F.col("dep_delay"))).alias("delay")))
-    in_order = Window.partitionBy("origin").orderBy("minute")
+    dealt = deal(flights.where("flight_date IS NOT NULL AND sched_dep_minute IS NOT NULL AND origin IS NOT NULL")
+                 .select("origin", "flight_date", minute.alias("minute"), "dep_delay"), tasks, "origin", "flight_date")
+    slots = dealt.groupBy("origin", "flight_date", "minute").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"), F.sum(F.when(late, F.col("dep_delay"))).alias("delay"))
+    # A part runs from the first late minute of a spell to the next spell; what comes before a day's first spell is a part without late flights.
+    late_minute = F.when(F.col("late") > 0, F.col("minute"))
+    day = Window.partitionBy("origin", "flight_date").orderBy("minute")
+    before, so_far = (day.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.currentRow))
+    starts = late_minute.isNotNull() & F.coalesce(F.col("minute") - F.max(late_minute).over(before) >= quiet, F.lit(True))
+    parts = (slots.withColumns({"starts": starts.cast("int"), "departed": F.sum("n").over(so_far)})
+             .withColumn("part", F.sum("starts").over(so_far)).groupBy("origin", "flight_date", "part")
+             .agg(F.min("minute").alias("first"), F.max(late_minute).alias("last"), F.sum("n").alias("n"), F.sum("late").alias("late"),
+                  F.sum("delay").alias("delay"),
+                  (F.max(F.when(F.col("late") > 0, F.col("departed"))) - F.min(F.col("departed") - F.col("n"))).alias("until_last")))
+    in_order = Window.partitionBy("origin").orderBy("first")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = F.col("minute") - F.lag("minute").over(in_order)
-    spells = (slots.withColumn("departed", F.sum("n").over(so_far)).where("late > 0")
+    gap = F.col("first") - F.lag("last").over(in_order)
+    spells = (parts.withColumn("departed", F.sum("n").over(so_far) - F.col("n")).where("late > 0")
               .withColumn("starts", F.when(gap < quiet, 0).otherwise(1))
               .withColumn("spell", F.sum("starts").over(so_far)))
     return spells.groupBy("origin", "spell").agg(
-        F.timestamp_seconds(F.min("minute") * 60).alias("started_at"), F.timestamp_seconds(F.max("minute") * 60).alias("ended_at"),
-        F.sum("late").alias("late_flights"), (F.max("departed") - F.min(F.col("departed") - F.col("n"))).alias("departures"),
+        F.timestamp_seconds(F.min("first") * 60).alias("started_at"), F.timestamp_seconds(F.max("last") * 60).alias("ended_at"),
+        F.sum("late").alias("late_flights"), (F.max(F.col("departed") + F.col("until_last")) - F.min("departed")).alias("departures"),
         F.sum("delay").alias("delay_minutes")).drop("spell")
 
 
@@ -101,12 +114,13 @@ def punctuality_spans(flights: DataFrame) -> DataFrame:
 
 def disruption_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spells of late departures at each airport."""
-    return late_spells(clean_flight_rows(spark, tables_dir))
+    flights = clean_flight_rows(spark, tables_dir, ["flight_date", "origin", "sched_dep_minute", "dep_delay"])
+    return late_spells(flights, tasks=task_count(read_flight_rows(spark, tables_dir)))
 
 
 def punctuality_change_points_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of steady punctuality per carrier and the shifts between them."""
-    return punctuality_spans(clean_flight_rows(spark, tables_dir))
+    return punctuality_spans(clean_flight_rows(spark, tables_dir, ["flight_date", "op_carrier", "arr_delay"]))
 
 
 # ---------------------------------------------------------------- reference SQL

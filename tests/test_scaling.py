@@ -1,7 +1,7 @@
 """Memory and disk that must not grow with the size of a task's input."""
 
 import time
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aerolith.operators import graph
 from aerolith.plans import models
 from aerolith.plans.clean_flights import clean_flights
+from aerolith.plans.disruptions import late_spells
 from aerolith.plans.landing import write_quarantine
 from aerolith.schema import FLIGHT_ROW_COLUMNS
 from aerolith.session import materialize
@@ -50,6 +51,21 @@ def test_repeated_lines_are_searched_without_sorting_them(spark):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+DEPARTURES = "origin string, flight_date date, sched_dep_minute int, dep_delay double, taxi_out double"
+
+
+def test_a_hubs_flights_are_put_in_order_day_by_day(spark):
+    # Late at 23:30 and 00:10, on time in between; then two days without a late flight.
+    rows = [("HUB", date(2024, 1, 1), 60, 0.0, 9.0), ("HUB", date(2024, 1, 1), 1410, 20.0, 9.0), ("HUB", date(2024, 1, 1), 1430, 1.0, 9.0),
+            ("HUB", date(2024, 1, 2), 5, None, 9.0), ("HUB", date(2024, 1, 2), 10, 30.0, 9.0), ("HUB", date(2024, 1, 2), 11, 0.0, 9.0),
+            ("HUB", date(2024, 1, 3), 10, 0.0, 9.0), ("HUB", date(2024, 1, 5), 10, 16.0, 9.0)]
+    spells = late_spells(spark.createDataFrame(rows, DEPARTURES), tasks=3)
+    assert sorted(tuple(r)[1:] for r in spells.collect()) == [
+        (datetime(2024, 1, 1, 23, 30), datetime(2024, 1, 2, 0, 10), 2, 4, 50.0), (datetime(2024, 1, 5, 0, 10), datetime(2024, 1, 5, 0, 10), 1, 1, 16.0)]
+    windows = [line for line in spells._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window [" in line]
+    assert "flight_date" in windows[-1]
+
+
 def test_dates_are_parsed_once_however_often_a_query_uses_them(spark):
     files = spark.createDataFrame([("a.csv", "e", datetime(2024, 1, 1))], "object_key string, etag string, landed_at timestamp")
     rows = flight_rows(spark, 100).withColumn("FL_DATE", F.concat(F.lit("2024-01-0"), "ORIGIN"))
