@@ -97,21 +97,23 @@ def completion_rates(flights: DataFrame, notices: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(measured & (delay < 16)) * 100.0, F.count_if(measured)).alias("on_time_arr_pct"))
 
 
-def taxi_out_by_load(flights: DataFrame, within: int = NEARBY_MINUTES) -> DataFrame:
+def taxi_out_by_load(flights: DataFrame, within: int = NEARBY_MINUTES, tasks: int | None = None) -> DataFrame:
     """Per origin and number of other departures scheduled within ``within`` minutes: mean taxi-out.
 
-    Flights are counted per origin and minute first.  Each day of an airport
-    is a window of its own, which also sees the minutes around midnight of
-    the days beside it, so a hub's years don't meet in one task.
+    Each day of an airport is a window of its own, which also sees the minutes
+    around midnight of the days beside it, so a hub's years don't meet in one
+    task.  Its flights are dealt to ``tasks`` tasks, counted per minute and
+    put in order there.
     """
     minute = F.unix_date("flight_date") * DAY_MINUTES + F.col("sched_dep_minute")
-    slots = (flights.where("flight_date IS NOT NULL AND sched_dep_minute IS NOT NULL AND origin IS NOT NULL")
-             .groupBy("origin", minute.alias("minute"))
-             .agg(F.count(F.lit(1)).alias("n"), F.count("taxi_out").alias("timed"), F.sum("taxi_out").alias("total")))
     days = F.array_distinct(F.transform(F.array(F.lit(0), F.lit(-within), F.lit(within)),
                                         lambda shift: F.floor((F.col("minute") + shift) / DAY_MINUTES)))
+    dealt = (flights.where("flight_date IS NOT NULL AND sched_dep_minute IS NOT NULL AND origin IS NOT NULL")
+             .select("origin", minute.alias("minute"), "taxi_out").withColumn("day", F.explode(days)))
+    slots = deal(dealt, tasks, "origin", "day").groupBy("origin", "day", "minute").agg(
+        F.count(F.lit(1)).alias("n"), F.count("taxi_out").alias("timed"), F.sum("taxi_out").alias("total"))
     around = Window.partitionBy("origin", "day").orderBy("minute").rangeBetween(-within, within)
-    loaded = (slots.withColumn("day", F.explode(days)).withColumn("nearby", F.sum("n").over(around) - 1)
+    loaded = (slots.withColumn("nearby", F.sum("n").over(around) - 1)
               .where((F.col("day") == F.floor(F.col("minute") / DAY_MINUTES)) & (F.col("timed") > 0)))
     return loaded.groupBy("origin", "nearby").agg(
         F.sum("timed").alias("flights"), (F.sum("total") / F.sum("timed")).alias("avg_taxi_out"))
@@ -142,7 +144,7 @@ def carrier_completion_rates_job(spark: SparkSession, tables_dir: str) -> DataFr
 def taxi_out_by_departure_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Taxi-out time by scheduled departures nearby, per origin."""
     flights = clean_flight_rows(spark, tables_dir, ["flight_date", "origin", "sched_dep_minute", "taxi_out"])
-    return taxi_out_by_load(flights)
+    return taxi_out_by_load(flights, tasks=task_count(read_flight_rows(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerolith.operators import graph
 from aerolith.plans import models
-from aerolith.plans.clean_flights import clean_flights
+from aerolith.plans.clean_flights import clean_flights, taxi_out_by_load
 from aerolith.plans.disruptions import late_spells
 from aerolith.plans.landing import write_quarantine
 from aerolith.schema import FLIGHT_ROW_COLUMNS
@@ -66,6 +66,13 @@ def test_a_hubs_flights_are_put_in_order_day_by_day(spark):
     assert "flight_date" in windows[-1]
 
 
+def test_flights_around_a_departure_are_counted_by_as_many_tasks_as_asked(spark):
+    rows = [("HUB", date(2024, 1, 1), 1435, 0.0, 10.0), ("HUB", date(2024, 1, 2), 5, 0.0, 20.0), ("HUB", date(2024, 1, 2), 30, 0.0, None)]
+    load = taxi_out_by_load(spark.createDataFrame(rows, DEPARTURES), tasks=37)
+    assert [tuple(r) for r in load.collect()] == [("HUB", 1, 2, 15.0)]
+    assert ", 37" in load._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_dates_are_parsed_once_however_often_a_query_uses_them(spark):
     files = spark.createDataFrame([("a.csv", "e", datetime(2024, 1, 1))], "object_key string, etag string, landed_at timestamp")
     rows = flight_rows(spark, 100).withColumn("FL_DATE", F.concat(F.lit("2024-01-0"), "ORIGIN"))
